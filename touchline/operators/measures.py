@@ -120,7 +120,8 @@ def top_finding(ftm: DataFrame) -> DataFrame:
     """Per edition, the team furthest above its expected goals, with a title.
 
     Only rows with expected goals count; ties go to the team first in binary
-    order.  The title is ``<team> scored <delta> goals above expected``.
+    order.  The title is ``<team> scored <delta> goals above expected``, the
+    delta written exactly with two decimals (the text of a decimal(18,2)).
     """
     rows = ftm.where(F.col("xg").isNotNull())
     per_team = rows.groupBy("edition_id", "team").agg(
@@ -129,7 +130,7 @@ def top_finding(ftm: DataFrame) -> DataFrame:
     w = Window.partitionBy("edition_id").orderBy(F.col("delta").desc(), F.col("team").asc())
     best = per_team.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
     title = F.concat(
-        F.col("team"), F.lit(" scored "), F.format_string("%.2f", F.col("delta")),
+        F.col("team"), F.lit(" scored "), F.col("delta").cast("string"),
         F.lit(" goals above expected"),
     )
     return best.select("edition_id", "team", "delta", title.alias("title"))

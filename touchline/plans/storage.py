@@ -74,7 +74,11 @@ class VersionedStore:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version string, tables string").json(f"{self.root}/commits")
+            return (
+                self.spark.read.schema("version string, tables string")
+                .option("recursiveFileLookup", True)
+                .json(f"{self.root}/commits")
+            )
         except Exception as e:  # no commit folder yet
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return None

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import clean, measures, model
+from touchline.functions.text import name_key
+from touchline.operators import approx, clean, fit, history, measures, model, quality
+from touchline.plans import dashboard, publish
 from touchline.plans.star import Star
+from touchline.plans.storage import VersionedStore, fresh_dir
 from touchline.sources.readers import Sources
 
 
@@ -32,7 +35,8 @@ def remap_values(spark: SparkSession, root: str) -> DataFrame:
     """Distinct matches with canonical team and stadium names, and cells changed."""
     s = Sources(spark, root)
     out = clean.remap_values(s.unique("fixtures"), s.unique("teams"), s.unique("venues"), with_changes=True)
-    return out.select("match_no", "home_team", "away_team", "winner", "stadium", "changed")
+    cleaned = publish.write_table(spark, out, "fixtures_clean")
+    return cleaned.select("match_no", "home_team", "away_team", "winner", "stadium", "changed")
 
 
 def normalize_case(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +50,8 @@ def normalize_case(spark: SparkSession, root: str) -> DataFrame:
 def patch_misfiled_goals(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct goal's match number before and after the misfiling patch."""
     st = _star(spark, root)
-    return st.goals_patched.select("goal_no", "match_no_before", "match_no", "patched")
+    patched = publish.write_table(spark, st.goals_patched, "goals_patched")
+    return patched.select("goal_no", "match_no_before", "match_no", "patched")
 
 
 # --- model ------------------------------------------------------------------
@@ -65,23 +70,28 @@ def score_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_team_match(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).fact_team_match
+    """Build and write the fact team match table; returns the written rows."""
+    return publish.write_table(spark, _star(spark, root).fact_team_match, "fact_team_match")
 
 
 def dim_players(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dim_players
+    """Build and write the dim players table; returns the written rows."""
+    return publish.write_table(spark, _star(spark, root).dim_players, "dim_players")
 
 
 def fact_player_match(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).fact_player_match
+    """Build and write the fact player match table; returns the written rows."""
+    return publish.write_table(spark, _star(spark, root).fact_player_match, "fact_player_match")
 
 
 def dim_matches(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dim_matches
+    """Build and write the dim matches table; returns the written rows."""
+    return publish.write_table(spark, _star(spark, root).dim_matches, "dim_matches")
 
 
 def fact_goals(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).fact_goals
+    """Build and write the fact goals table; returns the written rows."""
+    return publish.write_table(spark, _star(spark, root).fact_goals, "fact_goals")
 
 
 def bucketize(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +101,8 @@ def bucketize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_podium(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dim_podium
+    """Build and write the dim podium table; returns the written rows."""
+    return publish.write_table(spark, _star(spark, root).dim_podium, "dim_podium")
 
 
 def round_order_corrected(spark: SparkSession, root: str) -> DataFrame:
@@ -178,3 +189,209 @@ def per_match_rates(spark: SparkSession, root: str) -> DataFrame:
 def slice_star(spark: SparkSession, root: str) -> DataFrame:
     st = _star(spark, root)
     return measures.slice_star(st.player_match_by_edition, st.src.raw("players"))
+
+
+# --- checks -----------------------------------------------------------------
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.orphan_rows(s.raw("fixtures"), s.unique("teams"), s.unique("venues"))
+
+
+def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Declared keys of the raw tables, and the player name key over distinct players."""
+    s = Sources(spark, root)
+    return quality.key_uniqueness({
+        "fixtures.match_no": (s.raw("fixtures"), "match_no"),
+        "goals.goal_no": (s.raw("goals"), "goal_no"),
+        "players.player_id": (s.raw("players"), "player_id"),
+        "dim_players.player_key": (s.raw("players").distinct().select(name_key("player_name").alias("k")), "k"),
+    })
+
+
+def orphan_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct goals, and those whose scorer key matches no registered player."""
+    s = Sources(spark, root)
+    goals = s.unique("goals").select(name_key("scored_by").alias("scorer_key"))
+    players = s.raw("players").select(name_key("player_name").alias("player_key"))
+    return quality.orphan_count(goals, players)
+
+
+def join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.join_coverage(_star(spark, root).fact_team_match)
+
+
+def fk_report(spark: SparkSession, root: str) -> DataFrame:
+    st = _star(spark, root)
+    return quality.fk_report({
+        "ftm_bad_match": (st.fact_team_match, "match_no", st.dim_matches, "match_no"),
+        "fpm_bad_match": (st.fact_player_match, "match_no", st.dim_matches, "match_no"),
+        "fpm_bad_player": (st.fact_player_match, "player_key", st.dim_players, "player_key"),
+        "dim_bad_venue": (st.dim_matches, "stadium", st.venues, "stadium_name"),
+    })
+
+
+def _stats_with_edition(st: Star) -> DataFrame:
+    return st.src.unique("match_stats").join(st.match_editions.select("match_no", "edition_id"), "match_no")
+
+
+def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
+    st = _star(spark, root)
+    return quality.reconcile_totals(
+        _stats_with_edition(st), st.src.unique("teamstats"), ["team", "edition_id"], "shots"
+    )
+
+
+def reconcile_totals_full(spark: SparkSession, root: str) -> DataFrame:
+    st = _star(spark, root)
+    return quality.reconcile_totals(
+        _stats_with_edition(st), st.src.unique("teamstats"), ["team", "edition_id"], "shots", how="full"
+    )
+
+
+def reconcile_by_name(spark: SparkSession, root: str) -> DataFrame:
+    st = _star(spark, root)
+    fact = st.fact_player_match.join(st.match_editions.select("match_no", "edition_id"), "match_no")
+    return quality.reconcile_by_name(fact, st.src.unique("playersstats"))
+
+
+def one_sided_rows(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.one_sided_rows(s.raw("attack_stats"), s.raw("defencestats"))
+
+
+def reconcile_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.reconcile_event_counts(s.unique("fixtures"), s.raw("goals"))
+
+
+def player_file_team_orphans(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.player_file_team_orphans(
+        {"attack_stats": s.raw("attack_stats"), "defencestats": s.raw("defencestats")}, s.unique("teams")
+    )
+
+
+def profile_categories(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.profile_categories({
+        "fixtures": (s.raw("fixtures"), ["match_type", "group_name", "result_in", "stadium", "referee"]),
+        "goals": (s.raw("goals"), ["goal_type", "half"]),
+        "players": (s.raw("players"), ["playing_role"]),
+    })
+
+
+def key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.key_collisions(Sources(spark, root).raw("players"))
+
+
+def encoding_check(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.encoding_check(s.unique("teams"), s.raw("fixtures"))
+
+
+def forbidden_values(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.forbidden_values(s.raw("goals"), s.raw("fixtures"), s.unique("teams"))
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    names = ["teams", "venues", "fixtures", "goals", "players", "match_stats", "teamstats"]
+    return quality.constraint_violations({n: s.raw(n) for n in names})
+
+
+def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.row_count_audit(
+        s.raw("fixtures"), s.unique("fixtures"),
+        {n: s.raw(n) for n in ("match_stats", "goals", "players", "teamstats")},
+        {"fixtures": 104, "players": 1248, "teamstats": 48},
+    )
+
+
+# --- history ----------------------------------------------------------------
+
+def period_summary(spark: SparkSession, root: str) -> DataFrame:
+    return history.period_summary(_star(spark, root).fixtures)
+
+
+def _rates(st: Star) -> DataFrame:
+    return history.edition_rates(st.src.unique("fixtures"))
+
+
+def periods_at_or_above(spark: SparkSession, root: str) -> DataFrame:
+    st = _star(spark, root)
+    return history.periods_at_or_above(_rates(st), st.edition_history)
+
+
+def cohort_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return history.cohort_baseline(Sources(spark, root).unique("edition_history"))
+
+
+def overall_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return history.overall_baseline(Sources(spark, root).unique("edition_history"))
+
+
+def history_vs_current(spark: SparkSession, root: str) -> DataFrame:
+    st = _star(spark, root)
+    return history.history_vs_current(_rates(st), st.edition_history)
+
+
+def history_comparison(spark: SparkSession, root: str) -> DataFrame:
+    st = _star(spark, root)
+    return history.history_comparison(_rates(st), st.edition_history)
+
+
+# --- approximate profiles and the possession model ---------------------------
+
+def approx_category_profile(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return approx.approx_category_profile({
+        "fixtures": (s.raw("fixtures"), ["stadium", "referee", "potm"]),
+        "goals": (s.raw("goals"), ["scored_by", "goal_type"]),
+        "attack_stats": (s.raw("attack_stats"), ["player_name"]),
+        "defencestats": (s.raw("defencestats"), ["player_name"]),
+    })
+
+
+def approx_goal_minute_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    goals = Sources(spark, root).unique("goals").select("minute")
+    return approx.approx_quantiles(goals, "minute")
+
+
+def approx_distinct_player_keys(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_by(_star(spark, root).player_match_by_edition, "edition_id", "player_key")
+
+
+def possession_win_model(spark: SparkSession, root: str) -> DataFrame:
+    return fit.possession_win_model(_star(spark, root).fact_team_match, spark)
+
+
+# --- loading, publishing and reloading --------------------------------------
+
+def _store(spark: SparkSession, label: str) -> VersionedStore:
+    return VersionedStore(spark, fresh_dir(spark, label))
+
+
+def load_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Typed copies of all eleven sources, with each table's size and key violations."""
+    _, report = publish.load_sources(spark, root, _store(spark, "sources"))
+    return report
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Repair, model and publish the star; one row per published object with its size."""
+    _, counts = publish.build_star_schema(spark, Sources(spark, root), _store(spark, "star"))
+    return counts
+
+
+def full_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Reload every source, rebuild and check the star; switch only when all checks pass."""
+    _, _, report = publish.full_reload(spark, root, _store(spark, "star"))
+    return report
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Every dashboard measure of the whole star, with each page's headline."""
+    return dashboard.refresh(_star(spark, root))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions import sqltext
 from touchline.functions.text import name_key, title_case
 from touchline.operators.joins import checked_broadcast
 
@@ -173,3 +174,24 @@ def patch_misfiled_goals(goals: DataFrame, fixtures: DataFrame) -> DataFrame:
         F.col("match_no").alias("match_no_before"),
         (new_match != F.col("match_no")).alias("patched"),
     )
+
+
+# --- SQL restatements (DuckDB, over views named as the raw tables) ----------
+
+ADD_NAME_KEY_SQL = f"""
+SELECT player_name, team_name, match_no, {sqltext.key_sql('player_name')} AS name_key FROM attack_stats"""
+
+REMAP_VALUES_SQL = f"""
+WITH {sqltext.CLEAN_FIXTURES}
+SELECT c.match_no, c.home_team, c.away_team, c.winner, c.stadium,
+  CAST((c.home_team IS DISTINCT FROM f.home_team)::INT + (c.away_team IS DISTINCT FROM f.away_team)::INT
+     + (c.winner IS DISTINCT FROM f.winner)::INT + (c.stadium IS DISTINCT FROM f.stadium)::INT AS INT) AS changed
+FROM fxc c JOIN fx f ON f.match_no = c.match_no"""
+
+NORMALIZE_CASE_SQL = f"""
+SELECT goal_no, goal_type AS goal_type_raw, {sqltext.title_sql('goal_type')} AS goal_type
+FROM (SELECT DISTINCT * FROM goals)"""
+
+PATCH_MISFILED_GOALS_SQL = f"""
+WITH {sqltext.FX}, {sqltext.PATCHED}
+SELECT goal_no, match_no_before, new_match_no AS match_no, new_match_no <> match_no_before AS patched FROM patched"""

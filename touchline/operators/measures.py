@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions import sqltext
 from touchline.functions.bands import POSSESSION_BANDS, band_order, range_band
 from touchline.functions.text import name_key
 
@@ -299,3 +300,127 @@ def slice_star(fpm_ed: DataFrame, players: DataFrame, role: str = "Forward", mat
         role_keys(players, role), ["edition_id", "player_key"], "left_semi"
     )
     return kept.select("edition_id", "player_key", "team_name", "match_no", "goals", "assists")
+
+
+# --- SQL restatements (DuckDB, over views named as the raw tables) ----------
+
+_POSSESSION_BAND_SQL = (
+    "CASE WHEN possession < 40 THEN '<40' WHEN possession <= 45 THEN '40-45' WHEN possession <= 54 THEN '46-54' "
+    "WHEN possession <= 60 THEN '55-60' ELSE '>60' END"
+)
+
+WIN_RATE_BY_POSSESSION_SQL = f"""
+WITH {sqltext.FTM}
+SELECT band, decided, wins, CASE WHEN decided = 0 THEN NULL ELSE wins::DOUBLE / decided END AS win_rate
+FROM (SELECT {_POSSESSION_BAND_SQL} AS band, count(*) FILTER (WHERE outcome <> 'Draw') AS decided,
+        count(*) FILTER (WHERE outcome = 'Win') AS wins
+      FROM ftm WHERE possession IS NOT NULL GROUP BY 1)"""
+
+POSSESSION_SLICE_SQL = f"""
+WITH {sqltext.FTM},
+r AS (SELECT band, decided, wins, CASE WHEN decided = 0 THEN NULL ELSE wins::DOUBLE / decided END AS win_rate
+      FROM (SELECT {_POSSESSION_BAND_SQL} AS band, count(*) FILTER (WHERE outcome <> 'Draw') AS decided,
+              count(*) FILTER (WHERE outcome = 'Win') AS wins
+            FROM ftm WHERE possession IS NOT NULL AND match_type = 'Knockouts' GROUP BY 1)),
+o AS (SELECT *, row_number() OVER (ORDER BY win_rate DESC NULLS LAST,
+        CASE band WHEN '<40' THEN 0 WHEN '40-45' THEN 1 WHEN '46-54' THEN 2 WHEN '55-60' THEN 3 ELSE 4 END) AS rn
+      FROM r)
+SELECT band, decided, wins, win_rate, (rn = 1 AND win_rate IS NOT NULL) AS is_top FROM o"""
+
+_TEAM_TOTALS_SQL = f"""
+WITH {sqltext.FTM},
+t AS (SELECT edition_id, team, count(*) AS matches, coalesce(sum(goals_for), 0)::BIGINT AS goals,
+        coalesce(sum(goals_against), 0)::BIGINT AS conceded, coalesce(sum(shots), 0)::BIGINT AS shots,
+        coalesce(sum(fouls), 0)::BIGINT AS fouls, sum(xg) AS xg
+      FROM ftm GROUP BY 1, 2)"""
+
+SHOT_CONVERSION_SQL = f"""{_TEAM_TOTALS_SQL}
+SELECT edition_id, team, goals, shots, CASE WHEN shots = 0 THEN NULL ELSE goals::DOUBLE / shots END AS conversion FROM t"""
+
+TEAM_FINISHING_SQL = f"""{_TEAM_TOTALS_SQL}
+SELECT edition_id, team, goals, CAST(xg AS DECIMAL(18,2)) AS xg, CAST(goals - xg AS DECIMAL(18,2)) AS delta FROM t"""
+
+FOULS_PER_MATCH_SQL = f"""{_TEAM_TOTALS_SQL}
+SELECT edition_id, team, matches, fouls, fouls::DOUBLE / matches AS fouls_per_match FROM t"""
+
+ATTACK_DEFENCE_QUADRANTS_SQL = f"""{_TEAM_TOTALS_SQL}
+SELECT edition_id, team, goals AS scored, conceded,
+  CASE WHEN goals >= avg(goals) OVER (PARTITION BY edition_id) THEN 'high' ELSE 'low' END AS attack,
+  CASE WHEN conceded >= avg(conceded) OVER (PARTITION BY edition_id) THEN 'high' ELSE 'low' END AS defence_load
+FROM t"""
+
+TOP_FINDING_SQL = f"""
+WITH {sqltext.FTM},
+d AS (SELECT edition_id, team, CAST(sum(goals_for) - sum(xg) AS DECIMAL(18,2)) AS delta
+      FROM ftm WHERE xg IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY edition_id ORDER BY delta DESC, team COLLATE "binary" ASC) AS rn FROM d)
+SELECT edition_id, team, delta, team || ' scored ' || CAST(delta AS VARCHAR) || ' goals above expected' AS title
+FROM r WHERE rn = 1"""
+
+HEADLINE_KPIS_SQL = """
+WITH fx AS (SELECT DISTINCT * FROM fixtures)
+SELECT edition_id, matches, goals,
+  CAST(CASE WHEN matches = 0 THEN NULL ELSE round(goals::DECIMAL(20,0) / matches, 2) END AS DECIMAL(10,2)) AS goals_per_match
+FROM (SELECT edition_id, count(*) FILTER (WHERE htg IS NOT NULL AND atg IS NOT NULL) AS matches,
+        coalesce(sum(htg + atg), 0)::BIGINT AS goals FROM fx GROUP BY 1)"""
+
+GOALS_BY_STAGE_SQL = """
+WITH fx AS (SELECT DISTINCT * FROM fixtures WHERE htg IS NOT NULL AND atg IS NOT NULL)
+SELECT edition_id, CASE WHEN match_type = 'Group Stage' THEN 'Group Stage' ELSE group_name END AS stage,
+  count(*) AS matches, avg(htg + atg)::DOUBLE AS avg_goals
+FROM fx GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+GOAL_TIMING_SQL = f"""
+WITH {sqltext.FACT_GOALS},
+b AS (SELECT edition_id, minute_bucket, count(*) AS goals FROM fg_ed GROUP BY 1, 2)
+SELECT edition_id, minute_bucket, goals,
+  goals / (sum(goals) OVER (PARTITION BY edition_id) / 7.0) - 1 AS vs_average FROM b"""
+
+CORRECTED_GOAL_TIMING_SQL = f"""
+WITH {sqltext.FACT_GOALS}
+SELECT edition_id, band, count(*) AS goals FROM (
+  SELECT edition_id, CASE WHEN minute IS NULL THEN 'unknown' WHEN half IN ('ET-1', 'ET-2') THEN 'ET'
+    WHEN half = '1' AND minute > 45 THEN '45+' WHEN half = '2' AND minute > 90 THEN '90+'
+    ELSE {sqltext.band_sql('minute')} END AS band FROM fg_ed) GROUP BY 1, 2"""
+
+_PLAYER_TOTALS_SQL = f"""
+WITH {sqltext.FPM_ED},
+t AS (SELECT edition_id, player_key, count(*) AS appearances, sum(goals)::BIGINT AS goals,
+        sum(assists)::BIGINT AS assists, sum(tackles)::BIGINT AS tackles, sum(recoveries)::BIGINT AS recoveries,
+        sum(xg) AS xg FROM fpm_ed GROUP BY 1, 2)"""
+
+GOAL_CONTRIBUTIONS_SQL = f"""{_PLAYER_TOTALS_SQL},
+r AS (SELECT *, goals + assists AS contributions, row_number() OVER (PARTITION BY edition_id
+        ORDER BY goals + assists DESC, goals DESC, player_key ASC) AS rank FROM t)
+SELECT edition_id, CAST(rank AS INT) AS rank, player_key, goals, assists, contributions FROM r WHERE rank <= 10"""
+
+GOALS_ABOVE_EXPECTED_SQL = f"""{_PLAYER_TOTALS_SQL}
+SELECT edition_id, player_key, goals, CAST(xg AS DECIMAL(18,2)) AS xg, CAST(goals - xg AS DECIMAL(18,2)) AS delta FROM t"""
+
+PER_MATCH_RATES_SQL = f"""{_PLAYER_TOTALS_SQL}
+SELECT edition_id, player_key, appearances, goals::DOUBLE / appearances AS goals_pm,
+  assists::DOUBLE / appearances AS assists_pm, tackles::DOUBLE / appearances AS tackles_pm,
+  recoveries::DOUBLE / appearances AS recoveries_pm FROM t"""
+
+GROUP_VS_KNOCKOUT_SQL = f"""
+WITH {sqltext.FPM_ED}
+SELECT edition_id, player_key,
+  coalesce(sum(goals + assists) FILTER (WHERE match_type = 'Group Stage'), 0)::BIGINT AS group_stage,
+  coalesce(sum(goals + assists) FILTER (WHERE match_type = 'Knockouts'), 0)::BIGINT AS knockouts
+FROM fpm_ed GROUP BY 1, 2"""
+
+GOALKEEPER_SAVES_SQL = f"""
+WITH {sqltext.FPM_ED},
+gk AS (SELECT DISTINCT edition_id, {sqltext.key_sql('player_name')} AS player_key FROM players
+       WHERE playing_role = 'Goalkeeper'),
+s AS (SELECT f.edition_id, f.player_key, sum(f.gk_saves)::BIGINT AS saves FROM fpm_ed f
+      JOIN gk ON gk.edition_id = f.edition_id AND gk.player_key = f.player_key GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY edition_id ORDER BY saves DESC, player_key ASC) AS rank FROM s)
+SELECT edition_id, CAST(rank AS INT) AS rank, player_key, saves FROM r WHERE rank <= 5"""
+
+SLICE_STAR_SQL = f"""
+WITH {sqltext.FPM_ED}
+SELECT edition_id, player_key, team_name, match_no, goals, assists FROM fpm_ed f
+WHERE match_type = 'Knockouts' AND EXISTS (
+  SELECT 1 FROM players p WHERE p.edition_id = f.edition_id AND p.playing_role = 'Forward'
+    AND {sqltext.key_sql('p.player_name')} = f.player_key)"""

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions import sqltext
 from touchline.functions.bands import upper_inclusive_band
 from touchline.functions.text import name_key, title_case
 
@@ -251,3 +252,64 @@ def dim_podium(fixtures_clean: DataFrame, by: Sequence[str] = ("edition_id",)) -
     return deciding.select(*by, F.inline(F.array(places(0), places(1)))).select(
         *by, "position", "team", F.col("pos_order").cast("int").alias("pos_order")
     )
+
+
+# --- SQL restatements (DuckDB, over views named as the raw tables) ----------
+
+UNPIVOT_SIDES_SQL = """
+WITH fx AS (SELECT DISTINCT * FROM fixtures)
+SELECT match_no, home_team AS team, away_team AS opponent, htg AS goals_for, atg AS goals_against, true AS is_home FROM fx
+UNION ALL
+SELECT match_no, away_team, home_team, atg, htg, false FROM fx"""
+
+SCORE_RESULTS_SQL = f"""
+WITH {sqltext.FX}, {sqltext.sides_sql('fx')}
+SELECT match_no, is_home, team, goal_diff, outcome, points, advanced FROM sides"""
+
+FACT_TEAM_MATCH_SQL = f"""
+WITH {sqltext.FTM}
+SELECT * FROM ftm"""
+
+DIM_PLAYERS_SQL = f"""
+SELECT player_id, player_name, {sqltext.key_sql('player_name')} AS player_key, player_age, playing_role,
+  team_name, edition_id
+FROM (SELECT DISTINCT * FROM players)"""
+
+FACT_PLAYER_MATCH_SQL = f"""
+WITH {sqltext.FPM}
+SELECT * FROM fpm"""
+
+DIM_MATCHES_SQL = f"""
+WITH {sqltext.FX}, {sqltext.VENUE_MAP}
+SELECT f.match_no, f.edition_id, f.match_type, f.group_name,
+  CASE WHEN f.match_type = 'Group Stage' THEN 'Group ' || f.group_name ELSE f.group_name END AS round_label,
+  CAST(CASE f.group_name WHEN 'RO32' THEN 2 WHEN 'RO16' THEN 3 WHEN 'QF' THEN 4 WHEN 'SF' THEN 5 ELSE 1 END AS INT)
+    AS round_order,
+  coalesce(v.canonical, f.stadium) AS stadium, f.referee, f.result_in, f.result_in <> 'FT' AS went_to_extra_time,
+  CAST(f.htg + f.atg AS INT) AS total_goals, f.potm AS player_of_the_match
+FROM fx f LEFT JOIN venue_map v ON v.k = lower(f.stadium)"""
+
+FACT_GOALS_SQL = f"""
+WITH {sqltext.FACT_GOALS}
+SELECT goal_no, match_no, team, opponent, scorer_key, scorer_name, assist_key, assist_name, minute, half,
+  is_extra_time, goal_type, is_own_goal, minute_bucket FROM fg"""
+
+BUCKETIZE_SQL = f"""
+SELECT goal_no, minute, {sqltext.band_sql('minute')} AS minute_bucket FROM (SELECT DISTINCT * FROM goals)"""
+
+DIM_PODIUM_SQL = f"""
+WITH {sqltext.CLEAN_FIXTURES},
+last AS (SELECT * FROM fxc WHERE group_name IN ('Final', '3rd Place'))
+SELECT edition_id, CASE WHEN group_name = 'Final' THEN 'Champion' ELSE 'Third' END AS position,
+  winner AS team, CASE WHEN group_name = 'Final' THEN 1 ELSE 3 END AS pos_order FROM last
+UNION ALL
+SELECT edition_id, CASE WHEN group_name = 'Final' THEN 'Runner-up' ELSE 'Fourth' END,
+  CASE WHEN winner = home_team THEN away_team ELSE home_team END,
+  CASE WHEN group_name = 'Final' THEN 2 ELSE 4 END FROM last"""
+
+ROUND_ORDER_CORRECTED_SQL = """
+SELECT match_no, group_name,
+  CASE WHEN match_type = 'Group Stage' THEN 'Group ' || group_name ELSE group_name END AS round_label,
+  CAST(CASE group_name WHEN 'RO32' THEN 2 WHEN 'RO16' THEN 3 WHEN 'QF' THEN 4 WHEN 'SF' THEN 5
+       WHEN '3rd Place' THEN 6 WHEN 'Final' THEN 7 ELSE 1 END AS INT) AS round_order
+FROM (SELECT DISTINCT * FROM fixtures)"""

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions import sqltext
 from touchline.functions.text import fold_accents, has_non_ascii, name_key
 from touchline.operators.clean import canonical_by_key
 from touchline.operators.joins import checked_broadcast
@@ -378,3 +379,169 @@ def row_count_audit(fixtures_raw: DataFrame, fixtures: DataFrame, tables: Mappin
     return actual.join(exp, "table_name").select(
         "table_name", "actual", "expected", (F.col("actual") - F.col("expected")).alias("diff")
     )
+
+
+# --- SQL restatements (DuckDB, over views named as the raw tables) ----------
+
+ORPHAN_ROWS_SQL = """
+SELECT DISTINCT match_no, column_name, value FROM (
+  SELECT match_no, 'home_team' AS column_name, home_team AS value FROM fixtures
+    WHERE home_team IS NOT NULL AND home_team NOT IN (SELECT team_name FROM teams)
+  UNION ALL SELECT match_no, 'away_team', away_team FROM fixtures
+    WHERE away_team IS NOT NULL AND away_team NOT IN (SELECT team_name FROM teams)
+  UNION ALL SELECT match_no, 'stadium', stadium FROM fixtures
+    WHERE stadium IS NOT NULL AND stadium NOT IN (SELECT stadium_name FROM venues))"""
+
+KEY_UNIQUENESS_SQL = f"""
+SELECT key_name, row_count, unique_keys, row_count = unique_keys AS is_unique FROM (
+  SELECT 'fixtures.match_no' AS key_name, count(*) AS row_count, count(DISTINCT match_no) AS unique_keys FROM fixtures
+  UNION ALL SELECT 'goals.goal_no', count(*), count(DISTINCT goal_no) FROM goals
+  UNION ALL SELECT 'players.player_id', count(*), count(DISTINCT player_id) FROM players
+  UNION ALL SELECT 'dim_players.player_key', count(*), count(DISTINCT k)
+    FROM (SELECT {sqltext.key_sql('player_name')} AS k FROM (SELECT DISTINCT * FROM players)))"""
+
+ORPHAN_COUNT_SQL = f"""
+WITH g AS (SELECT {sqltext.key_sql('scored_by')} AS k FROM (SELECT DISTINCT * FROM goals)),
+p AS (SELECT DISTINCT {sqltext.key_sql('player_name')} AS k FROM players)
+SELECT count(*) AS row_count, count(*) FILTER (WHERE p.k IS NULL) AS orphans FROM g LEFT JOIN p ON p.k = g.k"""
+
+JOIN_COVERAGE_SQL = f"""
+WITH {sqltext.FTM}
+SELECT edition_id, count(*) AS row_count, count(*) FILTER (WHERE possession IS NULL) AS unmatched
+FROM ftm GROUP BY 1"""
+
+FK_REPORT_SQL = f"""
+WITH {sqltext.FTM}, {sqltext.FPM},
+dm AS (SELECT f.match_no, coalesce(v.canonical, f.stadium) AS stadium FROM fx f LEFT JOIN venue_map v ON v.k = lower(f.stadium)),
+dp AS (SELECT DISTINCT {sqltext.key_sql('player_name')} AS player_key FROM players)
+SELECT
+  (SELECT count(*) FROM ftm WHERE match_no IS NOT NULL AND match_no NOT IN (SELECT match_no FROM dm)) AS ftm_bad_match,
+  (SELECT count(*) FROM fpm WHERE match_no IS NOT NULL AND match_no NOT IN (SELECT match_no FROM dm)) AS fpm_bad_match,
+  (SELECT count(*) FROM fpm WHERE player_key IS NOT NULL AND player_key NOT IN (SELECT player_key FROM dp))
+    AS fpm_bad_player,
+  (SELECT count(*) FROM dm WHERE stadium IS NOT NULL AND stadium NOT IN (SELECT stadium_name FROM venues))
+    AS dim_bad_venue"""
+
+_SHOTS_BY_TEAM_SQL = """
+WITH fx AS (SELECT DISTINCT match_no, edition_id FROM fixtures),
+c AS (SELECT m.team, x.edition_id, sum(m.shots)::BIGINT AS computed
+      FROM (SELECT DISTINCT * FROM match_stats) m JOIN fx x ON x.match_no = m.match_no GROUP BY 1, 2),
+o AS (SELECT DISTINCT team, edition_id, shots AS official FROM (SELECT DISTINCT * FROM teamstats))"""
+
+RECONCILE_TOTALS_SQL = f"""{_SHOTS_BY_TEAM_SQL}
+SELECT c.team, c.edition_id, c.computed, o.official FROM c JOIN o ON o.team = c.team AND o.edition_id = c.edition_id
+WHERE c.computed <> o.official"""
+
+RECONCILE_TOTALS_FULL_SQL = f"""{_SHOTS_BY_TEAM_SQL}
+SELECT coalesce(c.team, o.team) AS team, coalesce(c.edition_id, o.edition_id) AS edition_id, c.computed, o.official,
+  CASE WHEN o.official IS NULL THEN 'missing_control' WHEN c.computed IS NULL THEN 'missing_detail' ELSE 'mismatch' END
+    AS status
+FROM c FULL OUTER JOIN o ON o.team = c.team AND o.edition_id = c.edition_id
+WHERE c.computed IS DISTINCT FROM o.official"""
+
+RECONCILE_BY_NAME_SQL = f"""
+WITH {sqltext.FX}, {sqltext.FPM},
+f AS (SELECT fpm.*, x.edition_id FROM fpm JOIN (SELECT DISTINCT match_no, edition_id FROM fx) x ON x.match_no = fpm.match_no)
+SELECT p.player, p.edition_id, sum(f.goals)::BIGINT AS computed, p.goals AS official
+FROM (SELECT DISTINCT * FROM playersstats) p
+JOIN f ON f.edition_id = p.edition_id AND f.player_key = {sqltext.key_sql('p.player')}
+GROUP BY p.player, p.edition_id, p.goals HAVING sum(f.goals) <> p.goals"""
+
+ONE_SIDED_ROWS_SQL = f"""
+WITH a AS (SELECT DISTINCT player_name, team_name, match_no, {sqltext.key_sql('player_name')} AS name_key FROM attack_stats),
+d AS (SELECT DISTINCT player_name, team_name, match_no, {sqltext.key_sql('player_name')} AS name_key FROM defencestats)
+SELECT 'attack' AS side, player_name, team_name, match_no, name_key FROM a
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.name_key = a.name_key AND d.match_no = a.match_no)
+UNION ALL
+SELECT 'defence', player_name, team_name, match_no, name_key FROM d
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.name_key = d.name_key AND a.match_no = d.match_no)"""
+
+RECONCILE_EVENT_COUNTS_SQL = """
+WITH fx AS (SELECT DISTINCT * FROM fixtures WHERE htg IS NOT NULL AND atg IS NOT NULL),
+c AS (SELECT match_no, count(DISTINCT goal_no) AS counted FROM goals GROUP BY 1)
+SELECT fx.match_no, coalesce(c.counted, 0) AS counted, (fx.htg + fx.atg)::BIGINT AS declared
+FROM fx LEFT JOIN c ON c.match_no = fx.match_no WHERE coalesce(c.counted, 0) <> fx.htg + fx.atg"""
+
+PLAYER_FILE_TEAM_ORPHANS_SQL = f"""
+WITH {sqltext.TEAM_MAP},
+r AS (SELECT 'attack_stats' AS table_name, team_name FROM attack_stats
+      UNION ALL SELECT 'defencestats', team_name FROM defencestats)
+SELECT r.table_name, r.team_name, count(*) AS rows,
+  CASE WHEN r.team_name IS NULL THEN NULL ELSE min(m.canonical) END AS canonical
+FROM r LEFT JOIN team_map m ON m.k = {sqltext.key_sql('r.team_name')} AND r.team_name IS NOT NULL
+WHERE r.team_name IS NULL OR r.team_name NOT IN (SELECT team_name FROM teams)
+GROUP BY r.table_name, r.team_name"""
+
+PROFILE_CATEGORIES_SQL = f"""
+WITH v AS (
+  SELECT 'fixtures.match_type' AS column_name, match_type AS value FROM fixtures
+  UNION ALL SELECT 'fixtures.group_name', group_name FROM fixtures
+  UNION ALL SELECT 'fixtures.result_in', result_in FROM fixtures
+  UNION ALL SELECT 'fixtures.stadium', stadium FROM fixtures
+  UNION ALL SELECT 'fixtures.referee', referee FROM fixtures
+  UNION ALL SELECT 'goals.goal_type', goal_type FROM goals
+  UNION ALL SELECT 'goals.half', half FROM goals
+  UNION ALL SELECT 'players.playing_role', playing_role FROM players),
+c AS (SELECT column_name, value, count(*) AS rows FROM v GROUP BY 1, 2)
+SELECT column_name, value, rows,
+  count(*) OVER (PARTITION BY column_name, {sqltext.key_sql('value')}) AS variants FROM c"""
+
+KEY_COLLISIONS_SQL = f"""
+SELECT edition_id, team_name, name_key, count(DISTINCT player_name) AS spellings, count(DISTINCT player_id) AS entities,
+  count(*) AS rows
+FROM (SELECT *, {sqltext.key_sql('player_name')} AS name_key FROM players)
+GROUP BY 1, 2, 3 HAVING count(DISTINCT player_id) > 1"""
+
+ENCODING_CHECK_SQL = f"""
+WITH t AS (SELECT team_name, {sqltext.fold_sql('team_name')} AS plain FROM teams
+           WHERE regexp_matches(team_name, '[^\\x00-\\x7F]'))
+SELECT t.team_name, t.plain,
+  (SELECT count(*) FROM fixtures f WHERE f.home_team = t.team_name OR f.away_team = t.team_name) AS accented_rows,
+  (SELECT count(*) FROM fixtures f WHERE f.home_team = t.plain OR f.away_team = t.plain) AS plain_rows,
+  (SELECT count(*) FROM fixtures f WHERE f.home_team = t.plain OR f.away_team = t.plain) = 0 AS ok
+FROM t"""
+
+FORBIDDEN_VALUES_SQL = f"""
+WITH k AS (SELECT DISTINCT {sqltext.key_sql('team_name')} AS k FROM teams),
+cells AS (SELECT match_no, 'home_team' AS column_name, home_team AS value FROM fixtures
+          UNION ALL SELECT match_no, 'away_team', away_team FROM fixtures
+          UNION ALL SELECT match_no, 'winner', winner FROM fixtures)
+SELECT DISTINCT 'goals' AS table_name, goal_no AS id, 'goal_type' AS column_name, goal_type AS value FROM goals
+WHERE goal_type IN ('Own goal', 'Free kick')
+UNION
+SELECT DISTINCT 'fixtures', match_no, column_name, value FROM cells
+WHERE value IS NOT NULL AND value NOT IN (SELECT team_name FROM teams) AND {sqltext.key_sql('value')} IN (SELECT k FROM k)"""
+
+
+def _violations_sql(table: str, key: list[str], required: list[str]) -> str:
+    key_null = " OR ".join(f"{k} IS NULL" for k in key)
+    key_text = " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in key)
+    parts = [
+        f"SELECT '{table}' AS table_name, 'duplicate_key' AS rule, {key_text} AS key_value, count(*) AS rows "
+        f"FROM {table} WHERE NOT ({key_null}) GROUP BY {', '.join(key)} HAVING count(*) > 1",
+        f"SELECT '{table}', 'null_key', NULL, count(*) FROM {table} WHERE {key_null} HAVING count(*) > 0",
+    ]
+    if required:
+        req_null = " OR ".join(f"{r} IS NULL" for r in required)
+        parts.append(
+            f"SELECT '{table}', 'null_required', CASE WHEN {key_null} THEN NULL ELSE {key_text} END, count(*) "
+            f"FROM {table} WHERE {req_null} GROUP BY 3"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL ".join(
+    _violations_sql(t, list(SOURCES[t].key), list(SOURCES[t].required))
+    for t in ("teams", "venues", "fixtures", "goals", "players", "match_stats", "teamstats")
+)
+
+ROW_COUNT_AUDIT_SQL = """
+WITH e AS (SELECT count(DISTINCT edition_id) AS editions FROM fixtures),
+d AS (SELECT count(*) AS matches, coalesce(sum(coalesce(htg, 0) + coalesce(atg, 0)), 0) AS goals
+      FROM (SELECT DISTINCT * FROM fixtures)),
+a AS (SELECT 'fixtures' AS table_name, count(*) AS actual, (SELECT 104 * editions FROM e) AS expected FROM fixtures
+      UNION ALL SELECT 'match_stats', count(*), (SELECT 2 * matches FROM d) FROM match_stats
+      UNION ALL SELECT 'goals', count(*), (SELECT goals FROM d) FROM goals
+      UNION ALL SELECT 'players', count(*), (SELECT 1248 * editions FROM e) FROM players
+      UNION ALL SELECT 'teamstats', count(*), (SELECT 48 * editions FROM e) FROM teamstats)
+SELECT table_name, actual, expected::BIGINT AS expected, (actual - expected)::BIGINT AS diff FROM a"""

@@ -2,7 +2,70 @@
 
 Each statement sits beside its query's code as a top-level constant and
 runs in DuckDB over views named as the raw tables; the tests compare every
-query with its statement.
+query with its statement.  Approximate profiles, the fitted model, the
+dashboard and the streams have no restatement here: their results are
+checked against exact or brute-force versions in the tests instead.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from touchline.operators import clean, history, measures, model, quality
+from touchline.plans import publish
+
+ORACLE_SQL: dict[str, str] = {
+    "add_name_key": clean.ADD_NAME_KEY_SQL,
+    "remap_values": clean.REMAP_VALUES_SQL,
+    "normalize_case": clean.NORMALIZE_CASE_SQL,
+    "patch_misfiled_goals": clean.PATCH_MISFILED_GOALS_SQL,
+    "unpivot_sides": model.UNPIVOT_SIDES_SQL,
+    "score_results": model.SCORE_RESULTS_SQL,
+    "fact_team_match": model.FACT_TEAM_MATCH_SQL,
+    "dim_players": model.DIM_PLAYERS_SQL,
+    "fact_player_match": model.FACT_PLAYER_MATCH_SQL,
+    "dim_matches": model.DIM_MATCHES_SQL,
+    "fact_goals": model.FACT_GOALS_SQL,
+    "bucketize": model.BUCKETIZE_SQL,
+    "dim_podium": model.DIM_PODIUM_SQL,
+    "round_order_corrected": model.ROUND_ORDER_CORRECTED_SQL,
+    "win_rate_by_possession": measures.WIN_RATE_BY_POSSESSION_SQL,
+    "possession_slice": measures.POSSESSION_SLICE_SQL,
+    "shot_conversion": measures.SHOT_CONVERSION_SQL,
+    "team_finishing": measures.TEAM_FINISHING_SQL,
+    "fouls_per_match": measures.FOULS_PER_MATCH_SQL,
+    "attack_defence_quadrants": measures.ATTACK_DEFENCE_QUADRANTS_SQL,
+    "top_finding": measures.TOP_FINDING_SQL,
+    "headline_kpis": measures.HEADLINE_KPIS_SQL,
+    "goals_by_stage": measures.GOALS_BY_STAGE_SQL,
+    "goal_timing": measures.GOAL_TIMING_SQL,
+    "corrected_goal_timing": measures.CORRECTED_GOAL_TIMING_SQL,
+    "goal_contributions": measures.GOAL_CONTRIBUTIONS_SQL,
+    "goals_above_expected": measures.GOALS_ABOVE_EXPECTED_SQL,
+    "group_vs_knockout": measures.GROUP_VS_KNOCKOUT_SQL,
+    "goalkeeper_saves": measures.GOALKEEPER_SAVES_SQL,
+    "per_match_rates": measures.PER_MATCH_RATES_SQL,
+    "slice_star": measures.SLICE_STAR_SQL,
+    "orphan_rows": quality.ORPHAN_ROWS_SQL,
+    "key_uniqueness": quality.KEY_UNIQUENESS_SQL,
+    "orphan_count": quality.ORPHAN_COUNT_SQL,
+    "join_coverage": quality.JOIN_COVERAGE_SQL,
+    "fk_report": quality.FK_REPORT_SQL,
+    "reconcile_totals": quality.RECONCILE_TOTALS_SQL,
+    "reconcile_totals_full": quality.RECONCILE_TOTALS_FULL_SQL,
+    "reconcile_by_name": quality.RECONCILE_BY_NAME_SQL,
+    "one_sided_rows": quality.ONE_SIDED_ROWS_SQL,
+    "reconcile_event_counts": quality.RECONCILE_EVENT_COUNTS_SQL,
+    "player_file_team_orphans": quality.PLAYER_FILE_TEAM_ORPHANS_SQL,
+    "profile_categories": quality.PROFILE_CATEGORIES_SQL,
+    "key_collisions": quality.KEY_COLLISIONS_SQL,
+    "encoding_check": quality.ENCODING_CHECK_SQL,
+    "forbidden_values": quality.FORBIDDEN_VALUES_SQL,
+    "constraint_violations": quality.CONSTRAINT_VIOLATIONS_SQL,
+    "row_count_audit": quality.ROW_COUNT_AUDIT_SQL,
+    "period_summary": history.PERIOD_SUMMARY_SQL,
+    "periods_at_or_above": history.PERIODS_AT_OR_ABOVE_SQL,
+    "cohort_baseline": history.COHORT_BASELINE_SQL,
+    "overall_baseline": history.OVERALL_BASELINE_SQL,
+    "history_vs_current": history.HISTORY_VS_CURRENT_SQL,
+    "history_comparison": history.HISTORY_COMPARISON_SQL,
+    "load_sources": publish.LOAD_SOURCES_SQL,
+    "build_star_schema": publish.BUILD_STAR_SCHEMA_SQL,
+    "full_reload": publish.FULL_RELOAD_SQL,
+}

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions import sqltext
 from touchline.functions.text import has_non_ascii
 from touchline.operators.quality import anti_count
 from touchline.plans.star import PUBLISHED, Star
@@ -253,3 +254,67 @@ def edition_counts(store: VersionedStore) -> DataFrame:
         "edition_id", "matches",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("team_rows", "goal_rows", "player_rows")],
     )
+
+
+# --- SQL restatements (DuckDB, over views named as the raw tables) ----------
+
+def _load_report_sql(table: str) -> str:
+    spec = SOURCES[table]
+    key = list(spec.key or ())
+    req = " OR ".join(f"{r} IS NULL" for r in spec.required) or "false"
+    if not key:
+        return (f"SELECT '{table}' AS table_name, count(*) AS rows, 0 AS duplicate_keys, 0 AS null_keys, "
+                f"count(*) FILTER (WHERE {req}) AS null_required FROM {table}")
+    key_null = " OR ".join(f"{k} IS NULL" for k in key)
+    keys = ", ".join(key)
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows, "
+        f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} WHERE NOT ({key_null}) "
+        f"GROUP BY {keys} HAVING count(*) > 1)) AS duplicate_keys, "
+        f"(SELECT count(*) FROM {table} WHERE {key_null}) AS null_keys, "
+        f"(SELECT count(*) FROM {table} WHERE {req}) AS null_required"
+    )
+
+
+LOAD_SOURCES_SQL = (
+    "SELECT table_name, rows::BIGINT AS rows, duplicate_keys::BIGINT AS duplicate_keys, null_keys::BIGINT AS null_keys,"
+    " null_required::BIGINT AS null_required,"
+    " (duplicate_keys = 0 AND null_keys = 0 AND null_required = 0) AS accepted FROM (\n"
+    + "\nUNION ALL ".join(_load_report_sql(t) for t in SOURCES)
+    + ")"
+)
+
+_STAR_SQL = f"""{sqltext.FTM}, {sqltext.FPM}, {sqltext.PATCHED},
+fg AS (SELECT new_match_no AS match_no, {sqltext.key_sql('scored_by')} AS scorer_key FROM patched),
+dm AS (SELECT f.match_no, coalesce(v.canonical, f.stadium) AS stadium FROM fx f LEFT JOIN venue_map v ON v.k = lower(f.stadium)),
+dp AS (SELECT *, {sqltext.key_sql('player_name')} AS player_key FROM (SELECT DISTINCT * FROM players)),
+pod AS (SELECT edition_id FROM fxc WHERE group_name IN ('Final', '3rd Place'))"""
+
+BUILD_STAR_SCHEMA_SQL = f"""
+WITH {_STAR_SQL}
+SELECT 'dim_players' AS object, (SELECT count(*) FROM dp) AS rows
+UNION ALL SELECT 'dim_matches', (SELECT count(*) FROM dm)
+UNION ALL SELECT 'fact_team_match', (SELECT count(*) FROM ftm)
+UNION ALL SELECT 'fact_player_match', (SELECT count(*) FROM fpm)
+UNION ALL SELECT 'fact_goals', (SELECT count(*) FROM fg)
+UNION ALL SELECT 'dim_podium', (SELECT 2 * count(*) FROM pod)
+UNION ALL SELECT 'teams', (SELECT count(*) FROM teams)
+UNION ALL SELECT 'venues', (SELECT count(*) FROM venues)
+UNION ALL SELECT 'edition_history', (SELECT count(*) FROM edition_history)"""
+
+FULL_RELOAD_SQL = f"""
+WITH {_STAR_SQL},
+c AS (
+  SELECT 'duplicate_match_no' AS check_name, (SELECT count(*) - count(DISTINCT match_no) FROM dm) AS offending
+  UNION ALL SELECT 'duplicate_player_key', (SELECT count(*) - count(DISTINCT player_key) FROM dp)
+  UNION ALL SELECT 'team_rows_without_stats', (SELECT count(*) FROM ftm WHERE possession IS NULL)
+  UNION ALL SELECT 'orphan_scorers', (SELECT count(*) FROM fg WHERE scorer_key NOT IN (SELECT player_key FROM dp))
+  UNION ALL SELECT 'team_fact_bad_match', (SELECT count(*) FROM ftm WHERE match_no NOT IN (SELECT match_no FROM dm))
+  UNION ALL SELECT 'player_fact_bad_match', (SELECT count(*) FROM fpm WHERE match_no NOT IN (SELECT match_no FROM dm))
+  UNION ALL SELECT 'player_fact_bad_player',
+    (SELECT count(*) FROM fpm WHERE player_key IS NOT NULL AND player_key NOT IN (SELECT player_key FROM dp))
+  UNION ALL SELECT 'bad_venue',
+    (SELECT count(*) FROM dm WHERE stadium IS NOT NULL AND stadium NOT IN (SELECT stadium_name FROM venues))
+  UNION ALL SELECT 'encoding',
+    CASE WHEN (SELECT count(*) FROM teams WHERE regexp_matches(team_name, '[^\\x00-\\x7F]')) = 0 THEN 1 ELSE 0 END)
+SELECT check_name, offending::BIGINT AS offending, offending = 0 AS passed FROM c"""

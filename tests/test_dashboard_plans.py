@@ -1,0 +1,55 @@
+"""The dashboard refresh under filters, and physical-plan properties of the queries."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from touchline import queries as jobs
+from touchline.oracles import ORACLE_SQL
+from touchline.plans import dashboard
+from touchline.plans.star import Star
+from touchline.sources.readers import Sources
+
+
+def test_dashboard_has_every_page_and_headline(spark, small):
+    out = dashboard.refresh(Star(Sources(spark, small)))
+    measures = {(r.page, r.measure) for r in out.select("page", "measure").distinct().collect()}
+    for page in ("overview", "teams", "players"):
+        assert (page, "headline") in measures
+    assert len(measures) == 15
+    editions = out.where("measure = 'headline_kpis'").select("edition_id").distinct().count()
+    assert out.where("page = 'teams' AND measure = 'headline'").count() == editions
+
+
+def test_dashboard_filters_flow_to_facts(spark, small):
+    star = Star(Sources(spark, small))
+    team = star.fact_team_match.select("team").first()["team"]
+    out = dashboard.refresh(star, team=team, position="Forward", stage="Knockouts")
+    teams = {r.item for r in out.where("measure IN ('team_finishing', 'fouls_per_match')").select("item").distinct().collect()}
+    assert teams <= {team}
+    fwd = jobs.slice_star(spark, small).where(F.col("team_name") == team).select("edition_id", "player_key").distinct()
+    players = {(r.edition_id, r.item) for r in out.where("measure = 'goals_above_expected'").collect()}
+    assert players == {(r.edition_id, r.player_key) for r in fwd.collect()}
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_no_python_or_unbounded_product(spark, small, name):
+    if name in ("load_sources", "build_star_schema", "full_reload"):
+        pytest.skip("writes tables; its plans are the objects' plans")
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
+        # only the fixed history table may meet the editions without an equi-key
+        assert name in ("history_vs_current", "periods_at_or_above", "history_comparison"), plan
+
+
+def test_scan_reads_only_needed_columns(spark, small):
+    df = jobs.win_rate_by_possession(spark, small)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "kickoff" not in plan and "potm" not in plan and "fouls" not in plan

@@ -232,12 +232,39 @@ def merge_editions(spark: SparkSession, store: VersionedStore, batch: Star) -> s
             keep = old[name].join(old_matches, "match_no", "inner").join(editions, "edition_id", "left_anti")
             add = new[name].join(new_matches, "match_no", "inner").join(editions, "edition_id", "left_semi")
             df = keep.drop("edition_id").unionByName(add.drop("edition_id"))
+        df = df.select(*new[name].columns)
         store.write(version, name, df)
         written[name] = df
     store.commit(version, PUBLISHED)
     return version
 
 
+# Sources whose rows belong to an edition through their match number.
+MATCH_SCOPED_SOURCES = ("goals", "match_stats", "attack_stats", "defencestats")
+
+
+def edition_batch(sources: Sources, keep=None) -> Sources:
+    """The source rows of the editions ``keep`` selects, as a merge batch.
+
+    ``keep`` is a Column condition on ``edition_id`` (all editions when
+    None).  Matches and players belong to their own edition; goals,
+    statistics and appearances to their match's edition; rows of no
+    edition are left out.  Reference tables pass unchanged.
+    """
+    keep = F.lit(True) if keep is None else keep
+    fixtures = sources.raw("fixtures")
+    matches = (
+        fixtures.select("match_no", "edition_id").where(F.col("edition_id").isNotNull() & keep)
+        .select("match_no").distinct()
+    )
+    out = Sources(sources.spark, sources.root)
+    out.override("fixtures", fixtures.join(matches, "match_no", "left_semi"))
+    out.override("players", sources.raw("players").where(F.col("edition_id").isNotNull() & keep))
+    for name in MATCH_SCOPED_SOURCES:
+        out.override(name, sources.raw(name).join(matches, "match_no", "left_semi"))
+    return out
+
+
 def edition_counts(store: VersionedStore) -> DataFrame:
     """Per edition of the published match dimension: matches and fact rows."""
     dm = store.read("dim_matches").select("match_no", "edition_id")

@@ -360,6 +360,11 @@ def approx_goal_minute_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_quantiles(goals, "minute")
 
 
+def player_match_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Player-match fact rows of known matches with a player key, with their edition."""
+    return _star(spark, root).player_match_by_edition
+
+
 def approx_distinct_player_keys(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_by(_star(spark, root).player_match_by_edition, "edition_id", "player_key")
 

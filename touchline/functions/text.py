@@ -52,15 +52,19 @@ def _accent_table() -> tuple[str, str]:
 
 ACCENTED, UNACCENTED = _accent_table()
 
+# Combining diacritical marks (U+0300 to U+036F), left by decomposed input.
+COMBINING_MARKS = "".join(chr(cp) for cp in range(0x0300, 0x0370))
+
 
 def fold_accents(col: Column | str) -> Column:
     """Replace every accented Latin letter by its base letter.
 
-    Precomposed letters go through one ``translate``; combining marks left by
-    decomposed input are removed afterwards.  Case and spacing are kept.
+    One ``translate`` pass: precomposed letters map to their base letter and
+    combining marks, which have no counterpart in the replacement string,
+    are deleted.  Case and spacing are kept.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.translate(c, ACCENTED, UNACCENTED), r"\p{M}+", "")
+    return F.translate(c, ACCENTED + COMBINING_MARKS, UNACCENTED)
 
 
 def name_key(col: Column | str, blank_as_null: bool = False) -> Column:

@@ -132,26 +132,34 @@ def dim_players(players: DataFrame) -> DataFrame:
     )
 
 
-def fact_player_match(attack: DataFrame, defence: DataFrame) -> DataFrame:
+def fact_player_match(attack: DataFrame, defence: DataFrame, distinct: bool = True) -> DataFrame:
     """Merge attacking and defensive player-match rows on (name key, match).
 
     Team is not compared.  Every pairing is kept and rows found on one side
     only are kept with the other side's metrics at 0.  ``player_key`` is the
     attack key unless empty, else the defence key unless empty, else NULL;
     team and match come from the attack row when there is one.
+
+    With ``distinct`` exact repeats count once.  Each side is hash
+    partitioned once on (key, match): the de-duplication and the join both
+    reuse that partitioning, so each side crosses one shuffle.  The match
+    number spreads a name shared by many players (a mononym) over many
+    partitions.
     """
-    a = attack.select(
-        name_key("player_name").alias("__ka"),
-        F.col("team_name").alias("__ta"),
-        F.col("match_no").alias("__ma"),
-        *ATTACK_METRICS,
-    )
-    d = defence.select(
-        name_key("player_name").alias("__kd"),
-        F.col("team_name").alias("__td"),
-        F.col("match_no").alias("__md"),
-        *DEFENCE_METRICS,
-    )
+
+    def side(df: DataFrame, k: str, m: str, cols) -> DataFrame:
+        keyed = df.select(name_key("player_name").alias(k), *cols)
+        keyed = keyed.repartition(k, m)
+        return keyed.distinct() if distinct else keyed
+
+    a = side(
+        attack.withColumnRenamed("team_name", "__ta").withColumnRenamed("match_no", "__ma"),
+        "__ka", "__ma", ["player_name", "__ta", "__ma", *ATTACK_METRICS, "bcm"],
+    ).drop("player_name", "bcm")
+    d = side(
+        defence.withColumnRenamed("team_name", "__td").withColumnRenamed("match_no", "__md"),
+        "__kd", "__md", ["player_name", "__td", "__md", *DEFENCE_METRICS],
+    ).drop("player_name")
     j = a.join(d, (F.col("__ka") == F.col("__kd")) & (F.col("__ma") == F.col("__md")), "full_outer")
     zero_xg = F.lit(0).cast("decimal(5,2)")
     return j.select(

@@ -175,6 +175,27 @@ def fk_report(edges: Mapping[str, tuple[DataFrame, str, DataFrame, str]]) -> Dat
     )
 
 
+def player_reference_resolution(refs: Mapping[str, DataFrame], players: DataFrame) -> DataFrame:
+    """Per role: named references to players, and those no registered player answers.
+
+    ``refs`` maps a role to rows of (edition_id, player_key); a reference
+    resolves when a player of the same edition has that name key.  The
+    distinct (edition, key) pairs of the players are the parent side of one
+    left join, so a hot name key is probed, never multiplied.
+    """
+    known = players.select("edition_id", name_key("player_name").alias("player_key")).distinct()
+    known = known.withColumn("__known", F.lit(True))
+    all_refs = _one_row_per_name(
+        {role: df.select(F.struct("edition_id", "player_key").alias("__r")) for role, df in refs.items()},
+        "role", "__r",
+    ).select("role", "__r.edition_id", "__r.player_key")
+    j = all_refs.join(known, ["edition_id", "player_key"], "left")
+    return j.groupBy("role").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("__known").isNull()).alias("unresolved"),
+    )
+
+
 def join_coverage(ftm: DataFrame, by: str = "edition_id", probe: str = "possession") -> DataFrame:
     """Per group: rows, and rows the statistics join left without a value."""
     return ftm.groupBy(by).agg(
@@ -400,6 +421,16 @@ SELECT key_name, row_count, unique_keys, row_count = unique_keys AS is_unique FR
   UNION ALL SELECT 'dim_players.player_key', count(*), count(DISTINCT k)
     FROM (SELECT {sqltext.key_sql('player_name')} AS k FROM (SELECT DISTINCT * FROM players)))"""
 
+PLAYER_REFERENCE_RESOLUTION_SQL = f"""
+WITH {sqltext.FACT_GOALS},
+dm AS (SELECT DISTINCT match_no, edition_id, potm FROM fx),
+p AS (SELECT DISTINCT edition_id, {sqltext.key_sql('player_name')} AS k FROM players),
+r AS (SELECT 'scorer' AS role, edition_id, scorer_key AS k FROM fg_ed WHERE scorer_name IS NOT NULL
+      UNION ALL SELECT 'assist', edition_id, assist_key FROM fg_ed WHERE assist_key IS NOT NULL
+      UNION ALL SELECT 'player_of_the_match', edition_id, {sqltext.key_sql('potm')} FROM dm WHERE potm IS NOT NULL)
+SELECT role, count(*) AS rows, count(*) FILTER (WHERE p.k IS NULL) AS unresolved
+FROM r LEFT JOIN p ON p.edition_id = r.edition_id AND p.k = r.k GROUP BY role"""
+
 ORPHAN_COUNT_SQL = f"""
 WITH g AS (SELECT {sqltext.key_sql('scored_by')} AS k FROM (SELECT DISTINCT * FROM goals)),
 p AS (SELECT DISTINCT {sqltext.key_sql('player_name')} AS k FROM players)

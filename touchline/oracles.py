@@ -45,6 +45,7 @@ ORACLE_SQL: dict[str, str] = {
     "orphan_rows": quality.ORPHAN_ROWS_SQL,
     "key_uniqueness": quality.KEY_UNIQUENESS_SQL,
     "orphan_count": quality.ORPHAN_COUNT_SQL,
+    "player_reference_resolution": quality.PLAYER_REFERENCE_RESOLUTION_SQL,
     "join_coverage": quality.JOIN_COVERAGE_SQL,
     "fk_report": quality.FK_REPORT_SQL,
     "reconcile_totals": quality.RECONCILE_TOTALS_SQL,

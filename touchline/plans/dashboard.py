@@ -10,11 +10,12 @@ table: page, measure, edition, item, metric and value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import measures
 from touchline.plans.star import Star
+from touchline.plans.storage import shared_dir
 
 LONG_COLUMNS = ("page", "measure", "edition_id", "item", "metric", "value", "text")
 
@@ -43,17 +44,15 @@ def _headline(df: DataFrame, page: str, text) -> DataFrame:
     )
 
 
-def _leader(df: DataFrame, order) -> DataFrame:
-    w = Window.partitionBy("edition_id").orderBy(*order)
-    return df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
-
-
-def refresh(star: Star, team: str | None = None, position: str | None = None, stage: str | None = None) -> DataFrame:
+def refresh(star: Star, team: str | None = None, position: str | None = None, stage: str | None = None,
+            materialize: bool = True) -> DataFrame:
     """All measures of the three pages under the given filters, long format.
 
     ``team`` keeps the team's rows of the team, player and goal facts;
     ``position`` keeps player rows whose key belongs to a registered player
     of that role in the edition; ``stage`` keeps matches of that match type.
+    With ``materialize`` the filtered facts are checkpointed first, which
+    also cuts their lineage.
     """
     ftm = star.fact_team_match
     fpm = star.player_match_by_edition
@@ -72,6 +71,11 @@ def refresh(star: Star, team: str | None = None, position: str | None = None, st
         fixtures = fixtures.where((F.col("home_team") == team) | (F.col("away_team") == team))
     if position is not None:
         fpm = fpm.join(measures.role_keys(star.src.raw("players"), position), ["edition_id", "player_key"], "left_semi")
+    if materialize:
+        # every page reads these three filtered facts; store them once in the
+        # shared checkpoint folder instead of recomputing them per measure
+        shared_dir(ftm.sparkSession)
+        ftm, fpm, goals, fixtures = (df.checkpoint(eager=True) for df in (ftm, fpm, goals, fixtures))
 
     kpis = measures.headline_kpis(fixtures)
     top_team = measures.top_finding(ftm)

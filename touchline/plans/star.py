@@ -78,9 +78,7 @@ class Star:
 
     @cached_property
     def fact_player_match(self) -> DataFrame:
-        return model.fact_player_match(
-            self.src.unique("attack_stats"), self.src.unique("defencestats")
-        )
+        return model.fact_player_match(self.src.raw("attack_stats"), self.src.raw("defencestats"))
 
     @cached_property
     def fact_goals(self) -> DataFrame:

@@ -67,8 +67,8 @@ class VersionedStore:
 
     def commit(self, version: str, names) -> None:
         """Make ``version`` visible; written after every table is complete."""
-        marker = self.spark.createDataFrame(
-            [(version, ",".join(sorted(names)))], "version string, tables string"
+        marker = self.spark.range(1).select(
+            F.lit(version).alias("version"), F.lit(",".join(sorted(names))).alias("tables")
         )
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{version}")
 

@@ -217,6 +217,18 @@ def orphan_count(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_count(goals, players)
 
 
+def player_reference_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Scorers, assisters and players of the match that match no registered player of their edition."""
+    st = _star(spark, root)
+    goals = st.goals_by_edition
+    return quality.player_reference_resolution({
+        "scorer": goals.where(F.col("scorer_name").isNotNull()).select("edition_id", F.col("scorer_key").alias("player_key")),
+        "assist": goals.where(F.col("assist_key").isNotNull()).select("edition_id", F.col("assist_key").alias("player_key")),
+        "player_of_the_match": st.dim_matches.where(F.col("player_of_the_match").isNotNull()).select(
+            "edition_id", name_key("player_of_the_match").alias("player_key")),
+    }, st.src.raw("players"))
+
+
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
     return quality.join_coverage(_star(spark, root).fact_team_match)
 

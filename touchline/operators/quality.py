@@ -143,20 +143,30 @@ def orphan_rows(fixtures: DataFrame, teams: DataFrame, venues: DataFrame) -> Dat
 
 
 def orphan_count(goal_keys: DataFrame, player_keys: DataFrame, key: str = "scorer_key", parent_key: str = "player_key") -> DataFrame:
-    """Rows of ``goal_keys`` and, in the same pass, those whose key has no parent."""
+    """Rows of ``goal_keys`` and, in the same pass, those whose key has no parent.
+
+    Rows are counted per key before the lookup, so a key held by many rows
+    (a common name) crosses the join as one row per partition.
+    """
+    per_key = goal_keys.groupBy(F.col(key).alias("__c")).agg(F.count("*").alias("__n"))
     parents = player_keys.select(F.col(parent_key).alias("__p")).where(F.col("__p").isNotNull()).distinct()
-    flagged = goal_keys.join(parents, goal_keys[key] == parents["__p"], "left")
+    flagged = per_key.join(parents, per_key["__c"] == parents["__p"], "left")
     return flagged.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("__p").isNull()).alias("orphans"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("__p").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("orphans"),
     )
 
 
 def anti_count(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """One-row count of non-NULL child values absent from the parent column."""
+    """One-row count of non-NULL child values absent from the parent column.
+
+    The child is counted per value first, so the anti join meets one row
+    per distinct value however skewed the child is.
+    """
     p = parent.select(F.col(parent_col).alias("__p")).where(F.col("__p").isNotNull()).distinct()
-    c = child.select(F.col(col).alias("__c")).where(F.col("__c").isNotNull())
-    return c.join(p, c["__c"] == p["__p"], "left_anti").agg(F.count("*").alias("n"))
+    c = child.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("__c")).agg(F.count("*").alias("__n"))
+    missing = c.join(p, c["__c"] == p["__p"], "left_anti")
+    return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def fk_report(edges: Mapping[str, tuple[DataFrame, str, DataFrame, str]]) -> DataFrame:
@@ -179,9 +189,9 @@ def player_reference_resolution(refs: Mapping[str, DataFrame], players: DataFram
     """Per role: named references to players, and those no registered player answers.
 
     ``refs`` maps a role to rows of (edition_id, player_key); a reference
-    resolves when a player of the same edition has that name key.  The
-    distinct (edition, key) pairs of the players are the parent side of one
-    left join, so a hot name key is probed, never multiplied.
+    resolves when a player of the same edition has that name key.
+    References are counted per (role, edition, key) before the lookup, so a
+    common name crosses the join once per partition, not once per row.
     """
     known = players.select("edition_id", name_key("player_name").alias("player_key")).distinct()
     known = known.withColumn("__known", F.lit(True))
@@ -189,10 +199,11 @@ def player_reference_resolution(refs: Mapping[str, DataFrame], players: DataFram
         {role: df.select(F.struct("edition_id", "player_key").alias("__r")) for role, df in refs.items()},
         "role", "__r",
     ).select("role", "__r.edition_id", "__r.player_key")
-    j = all_refs.join(known, ["edition_id", "player_key"], "left")
+    counted = all_refs.groupBy("role", "edition_id", "player_key").agg(F.count("*").alias("__n"))
+    j = counted.join(known, ["edition_id", "player_key"], "left")
     return j.groupBy("role").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("__known").isNull()).alias("unresolved"),
+        F.sum("__n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("__known").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("unresolved"),
     )
 
 
@@ -205,15 +216,24 @@ def join_coverage(ftm: DataFrame, by: str = "edition_id", probe: str = "possessi
 
 
 def one_sided_rows(attack: DataFrame, defence: DataFrame) -> DataFrame:
-    """Distinct player-match rows whose (name key, match) the other file lacks."""
-    a = attack.select("player_name", "team_name", "match_no").distinct().withColumn("name_key", name_key("player_name"))
-    d = defence.select("player_name", "team_name", "match_no").distinct().withColumn("name_key", name_key("player_name"))
-    a_pairs = a.select("name_key", "match_no").distinct()
-    d_pairs = d.select("name_key", "match_no").distinct()
-    only_a = a.join(d_pairs, ["name_key", "match_no"], "left_anti").withColumn("side", F.lit("attack"))
-    only_d = d.join(a_pairs, ["name_key", "match_no"], "left_anti").withColumn("side", F.lit("defence"))
-    cols = ["side", "player_name", "team_name", "match_no", "name_key"]
-    return only_a.select(cols).unionByName(only_d.select(cols))
+    """Distinct player-match rows whose (name key, match) the other file lacks.
+
+    Each side is hash partitioned once on (key, match); its de-duplication
+    and the anti join against the other side reuse that partitioning.
+    """
+    cols = ["player_name", "team_name", "match_no"]
+
+    def side(df: DataFrame) -> DataFrame:
+        keyed = df.select(*cols, name_key("player_name").alias("name_key"))
+        return keyed.repartition("name_key", "match_no").distinct()
+
+    a, d = side(attack), side(defence)
+    only_a = a.join(d.select("name_key", "match_no"), ["name_key", "match_no"], "left_anti")
+    only_d = d.join(a.select("name_key", "match_no"), ["name_key", "match_no"], "left_anti")
+    out = ["side", "player_name", "team_name", "match_no", "name_key"]
+    return only_a.withColumn("side", F.lit("attack")).select(out).unionByName(
+        only_d.withColumn("side", F.lit("defence")).select(out)
+    )
 
 
 def player_file_team_orphans(files: Mapping[str, DataFrame], teams: DataFrame) -> DataFrame:

@@ -19,6 +19,22 @@ from touchline.functions.bands import upper_inclusive_band
 from touchline.functions.text import name_key, title_case
 from touchline.sources.schemas import SOURCES
 
+# Keyed state of the streams lives in RocksDB on executor disk (and in the
+# checkpoint), so the set of seen keys is not bounded by executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names another store.
+
+    Set before a query first starts; its checkpoint then keeps that store.
+    """
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 GOAL_FACT_COLUMNS = (
     "goal_no", "match_no", "team", "opponent", "scorer_key", "assist_key", "minute", "half",
     "is_extra_time", "goal_type", "is_own_goal", "minute_bucket", "logged_at",
@@ -61,6 +77,7 @@ def start_goal_feed(spark: SparkSession, feed_dir: str, target: str, checkpoint:
     micro-batches of ``files_per_batch`` files, and stops; otherwise it
     keeps running.  Restarting with the same ``checkpoint`` resumes.
     """
+    use_rocksdb_state(spark)
     writer = (
         goal_feed_stream(spark, feed_dir, files_per_batch).writeStream.format("parquet")
         .option("path", target)

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators.clean import clean_team_names
 from touchline.operators.model import unpivot_sides
 from touchline.sources.schemas import SOURCES
+from touchline.streaming.goal_feed import use_rocksdb_state
 
 TABLE_KEY = ("edition_id", "group_name", "team")
 TABLE_COLUMNS = (
@@ -77,6 +78,7 @@ def _batch_writer(target: str):
 def start_group_tables(spark: SparkSession, feed_dir: str, teams: DataFrame, target: str, checkpoint: str,
                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Start maintaining the group tables of ``feed_dir`` under ``target``."""
+    use_rocksdb_state(spark)
     writer = (
         group_tables_stream(spark, feed_dir, teams, files_per_batch).writeStream
         .outputMode("update")

@@ -76,8 +76,9 @@ class Sources:
 
     ``raw(name)`` is the table as read, repeats included; ``unique(name)``
     drops exact copies.  Where the data promises that rows equal on a key
-    are copies, de-duplication shuffles on that key only, which keeps the
-    hash partitioning on the key for a following join or aggregation.
+    are copies, the rows are hash partitioned on that key and made distinct
+    within it: one shuffle, a hash aggregate, and the partitioning on the key
+    stays for a following join or aggregation on it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -96,7 +97,7 @@ class Sources:
         if spec.rows_unique:
             return df
         if spec.copies_by:
-            return df.dropDuplicates(list(spec.copies_by))
+            return df.repartition(*spec.copies_by).distinct()
         return df.distinct()
 
     def override(self, name: str, df: DataFrame) -> Sources:

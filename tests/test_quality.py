@@ -92,3 +92,31 @@ def test_profile_counts_variants(spark):
                                    enumerate(["Own goal", "Own Goal", "Own Goal", None, ""])])
     rows = {(r.value, r.rows, r.variants) for r in quality.profile_categories({"goals": (goals, ["goal_type"])}).collect()}
     assert rows == {("Own goal", 1, 2), ("Own Goal", 2, 2), (None, 1, 2), ("", 1, 2)}
+
+
+def test_rows_not_in_both_null_modes(spark):
+    child = spark.createDataFrame([(1,), (2,), (None,)], "v int")
+
+    def parent(vals):
+        return spark.createDataFrame([(v,) for v in vals], "p int")
+
+    def got(vals, mode):
+        return sorted((r.v for r in quality.rows_not_in(child, "v", parent(vals), "p", mode).collect()), key=repr)
+
+    assert got([1], "sql") == [2]
+    assert got([1, None], "sql") == []
+    assert got([], "sql") == sorted([1, 2, None], key=repr)
+    assert got([1, 1], "sql") == [2]
+    assert got([1], "strict") == sorted([2, None], key=repr)
+    assert got([1, None], "strict") == sorted([2, None], key=repr)
+
+
+def test_patch_by_key_is_idempotent(spark):
+    from touchline.operators.clean import patch_by_key
+
+    goals = spark.createDataFrame([(187, 62), (188, 62), (189, 63)], "goal_no long, match_no long")
+    patches = spark.createDataFrame([(188, 64)], "goal_no long, match_no long")
+    once = patch_by_key(goals, "goal_no", "match_no", patches)
+    assert sorted(tuple(r) for r in once.collect()) == [(187, 62), (188, 64), (189, 63)]
+    twice = patch_by_key(once, "goal_no", "match_no", patches)
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())

@@ -116,6 +116,21 @@ def normalize_case(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out
 
 
+def patch_by_key(df: DataFrame, key: str, column: str, patches: DataFrame) -> DataFrame:
+    """Overwrite ``column`` on the rows whose ``key`` a patch table names.
+
+    ``patches`` holds (key, value) rows with unique keys, e.g. one goal
+    moved to another match.  It is joined once (broadcast when its size
+    allows); rows it does not name keep their value, and applying the same
+    patches twice changes nothing.
+    """
+    p = checked_broadcast(
+        patches.select(F.col(key).alias("__pk"), F.col(column).alias("__pv"), F.lit(True).alias("__hit"))
+    )
+    out = df.join(p, df[key] == p["__pk"], "left")
+    return out.withColumn(column, F.when(F.col("__hit"), F.col("__pv")).otherwise(F.col(column))).select(*df.columns)
+
+
 def patch_misfiled_goals(goals: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Move each goal filed under the wrong match to the neighbour it belongs to.
 

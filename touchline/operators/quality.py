@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from touchline.functions import sqltext
 from touchline.functions.text import fold_accents, has_non_ascii, name_key
 from touchline.operators.clean import canonical_by_key
-from touchline.operators.joins import checked_broadcast
+from touchline.operators.joins import checked_broadcast, not_in_flag
 from touchline.sources.schemas import SOURCES
 
 
@@ -142,6 +142,31 @@ def orphan_rows(fixtures: DataFrame, teams: DataFrame, venues: DataFrame) -> Dat
     return orphans.select("match_no", "column_name", "value").distinct()
 
 
+def rows_not_in(child: DataFrame, col: str, parent: DataFrame, parent_col: str, nulls: str = "sql") -> DataFrame:
+    """Child rows whose ``col`` is missing from the parent column.
+
+    ``nulls='sql'`` follows SQL ``NOT IN``: against an empty parent every
+    row qualifies; otherwise a NULL child value, or any NULL in the parent,
+    makes the test unknown and the row is not reported.  ``nulls='strict'``
+    reports every row whose value has no equal parent value, NULL included.
+    Both are an equi left join against the distinct parent values (never the
+    nested-loop plan ``NOT IN`` produces); the parent's row and NULL counts
+    are two numbers read once.
+    """
+    values = parent.select(F.col(parent_col).alias("__p"))
+    keys = values.where(F.col("__p").isNotNull()).distinct().withColumn("__member", F.lit(True))
+    flagged = child.join(keys, child[col] == keys["__p"], "left").withColumn(
+        "__member", F.coalesce(F.col("__member"), F.lit(False))
+    )
+    if nulls == "strict":
+        return flagged.where(~F.col("__member")).drop("__p", "__member")
+    if nulls != "sql":
+        raise ValueError("nulls must be 'sql' or 'strict'")
+    summary = values.agg(F.count("*").alias("rows"), F.count_if(F.col("__p").isNull()).alias("nulls")).first()
+    cond = not_in_flag(F.col("__member"), F.lit(summary["rows"]), F.lit(summary["nulls"]), F.col(col))
+    return flagged.where(cond).drop("__p", "__member")
+
+
 def orphan_count(goal_keys: DataFrame, player_keys: DataFrame, key: str = "scorer_key", parent_key: str = "player_key") -> DataFrame:
     """Rows of ``goal_keys`` and, in the same pass, those whose key has no parent.
 

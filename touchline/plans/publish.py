@@ -16,7 +16,7 @@ from touchline.functions import sqltext
 from touchline.functions.text import has_non_ascii
 from touchline.operators.quality import anti_count
 from touchline.plans.star import PUBLISHED, Star
-from touchline.plans.storage import VersionedStore, fresh_dir, new_version
+from touchline.plans.storage import VersionedStore, fresh_dir, new_version, shared_dir
 from touchline.sources.readers import Sources, read_source
 from touchline.sources.schemas import SOURCES
 
@@ -212,11 +212,13 @@ def merge_editions(spark: SparkSession, store: VersionedStore, batch: Star) -> s
         raise FileNotFoundError("merge needs a published star")
     old = {n: store.read(n, old_version) for n in PUBLISHED}
     new = batch.objects()
+    # the batch's editions are read by every object's merge: compute them once
+    shared_dir(spark)
     editions = (
         new["dim_matches"].select("edition_id")
         .unionByName(new["dim_players"].select("edition_id"))
         .where(F.col("edition_id").isNotNull()).distinct()
-    )
+    ).checkpoint(eager=True)
     old_matches = old["dim_matches"].select("match_no", "edition_id")
     new_matches = new["dim_matches"].select("match_no", "edition_id")
     version = new_version()

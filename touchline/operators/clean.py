@@ -142,8 +142,8 @@ def patch_misfiled_goals(goals: DataFrame, fixtures: DataFrame) -> DataFrame:
 
     Each fixture is offered to the goals of its own and its two neighbouring
     match numbers, so one equi-join on the goal's match number finds every
-    candidate, and the per-goal decision groups on (match_no, goal_no)
-    within the join's partitioning without another shuffle.
+    candidate (adaptive execution may split a match number holding very many
+    goals); the per-goal decision then groups on the goal number.
     """
     fx = fixtures.select(
         "match_no",
@@ -167,8 +167,8 @@ def patch_misfiled_goals(goals: DataFrame, fixtures: DataFrame) -> DataFrame:
             c = c & cond
         return F.max(F.coalesce(c, F.lit(False)))
 
-    rest = [c for c in goals.columns if c not in ("match_no", "goal_no")]
-    decided = joined.groupBy("match_no", "goal_no").agg(
+    rest = [c for c in goals.columns if c != "goal_no"]
+    decided = joined.groupBy("goal_no").agg(
         *[F.any_value(c).alias(c) for c in rest],
         any_at(0).alias("__own_exists"),
         any_at(0, fits).alias("__fit_own"),

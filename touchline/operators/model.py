@@ -140,17 +140,17 @@ def fact_player_match(attack: DataFrame, defence: DataFrame, distinct: bool = Tr
     attack key unless empty, else the defence key unless empty, else NULL;
     team and match come from the attack row when there is one.
 
-    With ``distinct`` exact repeats count once.  Each side is hash
-    partitioned once on (key, match): the de-duplication and the join both
-    reuse that partitioning, so each side crosses one shuffle.  The match
-    number spreads a name shared by many players (a mononym) over many
-    partitions.
+    With ``distinct`` exact repeats count once; the copies collapse in the
+    partial aggregate before any shuffle, so a large group of copies never
+    lands whole in one task.  The join then hashes on (key, match): the
+    match number spreads a name shared by many players (a mononym) over
+    many partitions.
     """
 
     def side(df: DataFrame, k: str, m: str, cols) -> DataFrame:
-        keyed = df.select(name_key("player_name").alias(k), *cols)
-        keyed = keyed.repartition(k, m)
-        return keyed.distinct() if distinct else keyed
+        rows = df.select(*cols)
+        rows = rows.distinct() if distinct else rows
+        return rows.withColumn(k, name_key("player_name"))
 
     a = side(
         attack.withColumnRenamed("team_name", "__ta").withColumnRenamed("match_no", "__ma"),

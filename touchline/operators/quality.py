@@ -243,14 +243,14 @@ def join_coverage(ftm: DataFrame, by: str = "edition_id", probe: str = "possessi
 def one_sided_rows(attack: DataFrame, defence: DataFrame) -> DataFrame:
     """Distinct player-match rows whose (name key, match) the other file lacks.
 
-    Each side is hash partitioned once on (key, match); its de-duplication
-    and the anti join against the other side reuse that partitioning.
+    Copies collapse in the partial aggregate of ``distinct`` before the
+    shuffle; each side's (key, match) pairs then meet the other side in an
+    anti join.
     """
     cols = ["player_name", "team_name", "match_no"]
 
     def side(df: DataFrame) -> DataFrame:
-        keyed = df.select(*cols, name_key("player_name").alias("name_key"))
-        return keyed.repartition("name_key", "match_no").distinct()
+        return df.select(*cols).distinct().withColumn("name_key", name_key("player_name"))
 
     a, d = side(attack), side(defence)
     only_a = a.join(d.select("name_key", "match_no"), ["name_key", "match_no"], "left_anti")

@@ -76,9 +76,10 @@ class Sources:
 
     ``raw(name)`` is the table as read, repeats included; ``unique(name)``
     drops exact copies.  Where the data promises that rows equal on a key
-    are copies, the rows are hash partitioned on that key and made distinct
-    within it: one shuffle, a hash aggregate, and the partitioning on the key
-    stays for a following join or aggregation on it.
+    are copies, ``dropDuplicates`` on that key keeps the first row per key:
+    its partial aggregate runs before the shuffle (a large group of copies
+    leaves each map task as one row) and columns a query never reads are
+    pruned from the scan.  Tables without such a key use ``distinct``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -97,7 +98,7 @@ class Sources:
         if spec.rows_unique:
             return df
         if spec.copies_by:
-            return df.repartition(*spec.copies_by).distinct()
+            return df.dropDuplicates(list(spec.copies_by))
         return df.distinct()
 
     def override(self, name: str, df: DataFrame) -> Sources:

@@ -53,3 +53,27 @@ def test_scan_reads_only_needed_columns(spark, small):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "kickoff" not in plan and "potm" not in plan and "fouls" not in plan
+
+
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("table", ["fixtures", "goals", "match_stats", "players", "attack_stats"])
+def test_copies_collapse_before_the_shuffle(spark, small, table):
+    plan = _physical(Sources(spark, small).unique(table))
+    # the tree prints children below parents: an aggregate below the first
+    # exchange is the map-side step that collapses copies before the shuffle
+    below = plan[plan.index("Exchange"):]
+    assert "Aggregate" in below
+
+
+def test_player_merge_deduplicates_each_side_map_side(spark, small):
+    plan = _physical(Star(Sources(spark, small)).fact_player_match)
+    assert plan.count("HashAggregate") >= 4
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+
+
+def test_goal_patch_groups_by_goal(spark, small):
+    plan = _physical(Star(Sources(spark, small)).goals_patched)
+    assert "hashpartitioning(goal_no" in plan

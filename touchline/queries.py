@@ -118,75 +118,92 @@ def round_order_corrected(spark: SparkSession, root: str) -> DataFrame:
 # --- team measures ----------------------------------------------------------
 
 def win_rate_by_possession(spark: SparkSession, root: str) -> DataFrame:
+    """Does possession win matches: share of decided team-matches won in each of five possession bands."""
     return measures.win_rate_by_possession(_star(spark, root).fact_team_match)
 
 
 def possession_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Possession win rates of knockout matches only, with the leading band marked."""
     return measures.possession_slice(_star(spark, root).fact_team_match)
 
 
 def shot_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Goals over shots for every team in every edition (NULL without shots)."""
     return measures.shot_conversion(_star(spark, root).fact_team_match)
 
 
 def team_finishing(spark: SparkSession, root: str) -> DataFrame:
+    """Goals minus expected goals for every team in every edition, in exact decimals."""
     return measures.team_finishing(_star(spark, root).fact_team_match)
 
 
 def fouls_per_match(spark: SparkSession, root: str) -> DataFrame:
+    """Fouls committed per match for every team in every edition."""
     return measures.fouls_per_match(_star(spark, root).fact_team_match)
 
 
 def attack_defence_quadrants(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's goals scored and conceded against its edition's team means: high or low on each axis."""
     return measures.attack_defence_quadrants(_star(spark, root).fact_team_match)
 
 
 def top_finding(spark: SparkSession, root: str) -> DataFrame:
+    """Per edition, the team furthest above its expected goals, with a one-line dashboard title."""
     return measures.top_finding(_star(spark, root).fact_team_match)
 
 
 # --- match and goal measures ------------------------------------------------
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Matches played, goals and goals per match of every edition."""
     return measures.headline_kpis(Sources(spark, root).unique("fixtures"))
 
 
 def goals_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Mean goals per match by stage (groups pooled) of every edition, single-match stages left out."""
     return measures.goals_by_stage(Sources(spark, root).unique("fixtures"))
 
 
 def goal_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Goals per fifteen-minute band of every edition, each band against the edition's mean band."""
     return measures.goal_timing(_star(spark, root).goals_by_edition)
 
 
 def corrected_goal_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Goals per band of every edition with first-half stoppage time, second-half stoppage time and extra time in bands of their own."""
     return measures.corrected_goal_timing(_star(spark, root).goals_by_edition)
 
 
 # --- player measures --------------------------------------------------------
 
 def goal_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten players of every edition by goals plus assists."""
     return measures.goal_contributions(_star(spark, root).player_match_by_edition)
 
 
 def goals_above_expected(spark: SparkSession, root: str) -> DataFrame:
+    """Goals minus expected goals for every player in every edition."""
     return measures.goals_above_expected(_star(spark, root).player_match_by_edition)
 
 
 def group_vs_knockout(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's goal contributions per edition, group stage against knockouts."""
     return measures.group_vs_knockout(_star(spark, root).player_match_by_edition)
 
 
 def goalkeeper_saves(spark: SparkSession, root: str) -> DataFrame:
+    """Top five goalkeepers of every edition by saves."""
     st = _star(spark, root)
     return measures.goalkeeper_saves(st.player_match_by_edition, st.src.raw("players"))
 
 
 def per_match_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Goals, assists, tackles and recoveries per appearance for every player in every edition."""
     return measures.per_match_rates(_star(spark, root).player_match_by_edition)
 
 
 def slice_star(spark: SparkSession, root: str) -> DataFrame:
+    """Forwards' appearances in knockout matches: the player-match fact filtered through its dimensions."""
     st = _star(spark, root)
     return measures.slice_star(st.player_match_by_edition, st.src.raw("players"))
 
@@ -194,6 +211,7 @@ def slice_star(spark: SparkSession, root: str) -> DataFrame:
 # --- checks -----------------------------------------------------------------
 
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw match cells naming a team or stadium that the team and venue tables lack."""
     s = Sources(spark, root)
     return quality.orphan_rows(s.raw("fixtures"), s.unique("teams"), s.unique("venues"))
 
@@ -230,10 +248,12 @@ def player_reference_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per edition, team-match rows and those the match statistics left without values."""
     return quality.join_coverage(_star(spark, root).fact_team_match)
 
 
 def fk_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row: unresolved child rows on each of the star's four foreign keys."""
     st = _star(spark, root)
     return quality.fk_report({
         "ftm_bad_match": (st.fact_team_match, "match_no", st.dim_matches, "match_no"),
@@ -248,6 +268,7 @@ def _stats_with_edition(st: Star) -> DataFrame:
 
 
 def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Team-editions whose summed match shots differ from the official team total."""
     st = _star(spark, root)
     return quality.reconcile_totals(
         _stats_with_edition(st), st.src.unique("teamstats"), ["team", "edition_id"], "shots"
@@ -255,6 +276,7 @@ def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_totals_full(spark: SparkSession, root: str) -> DataFrame:
+    """Shot reconciliation without blind spots: mismatches and team-editions missing on either side."""
     st = _star(spark, root)
     return quality.reconcile_totals(
         _stats_with_edition(st), st.src.unique("teamstats"), ["team", "edition_id"], "shots", how="full"
@@ -262,22 +284,26 @@ def reconcile_totals_full(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Control-table players whose official goals differ from the goals summed under their name key."""
     st = _star(spark, root)
     fact = st.fact_player_match.join(st.match_editions.select("match_no", "edition_id"), "match_no")
     return quality.reconcile_by_name(fact, st.src.unique("playersstats"))
 
 
 def one_sided_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Player-match rows found in only one of the attacking and defensive statistics files."""
     s = Sources(spark, root)
     return quality.one_sided_rows(s.raw("attack_stats"), s.raw("defencestats"))
 
 
 def reconcile_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Matches whose recorded goals differ from their final score: the evidence for misfiled goals."""
     s = Sources(spark, root)
     return quality.reconcile_event_counts(s.unique("fixtures"), s.raw("goals"))
 
 
 def player_file_team_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Player-file rows whose team name is NULL or not a team, per file and name, with the team it should be."""
     s = Sources(spark, root)
     return quality.player_file_team_orphans(
         {"attack_stats": s.raw("attack_stats"), "defencestats": s.raw("defencestats")}, s.unique("teams")
@@ -285,6 +311,7 @@ def player_file_team_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of the categorical columns with its row count and the spellings sharing its key."""
     s = Sources(spark, root)
     return quality.profile_categories({
         "fixtures": (s.raw("fixtures"), ["match_type", "group_name", "result_in", "stadium", "referee"]),
@@ -294,26 +321,31 @@ def profile_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Name keys shared by different players of one squad, where keying by name would merge people."""
     return quality.key_collisions(Sources(spark, root).raw("players"))
 
 
 def encoding_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per accented team name, match rows naming it with and without its accents."""
     s = Sources(spark, root)
     return quality.encoding_check(s.unique("teams"), s.raw("fixtures"))
 
 
 def forbidden_values(spark: SparkSession, root: str) -> DataFrame:
+    """Raw cells still holding a spelling the cleaning must remove."""
     s = Sources(spark, root)
     return quality.forbidden_values(s.raw("goals"), s.raw("fixtures"), s.unique("teams"))
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every key value that breaks a primary key or NOT NULL rule of the raw tables."""
     s = Sources(spark, root)
     names = ["teams", "venues", "fixtures", "goals", "players", "match_stats", "teamstats"]
     return quality.constraint_violations({n: s.raw(n) for n in names})
 
 
 def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw table's row count against the size the tournament format implies."""
     s = Sources(spark, root)
     return quality.row_count_audit(
         s.raw("fixtures"), s.unique("fixtures"),
@@ -325,6 +357,7 @@ def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
 # --- history ----------------------------------------------------------------
 
 def period_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per edition: season, champion, teams, matches, goals, goals per match and draw share."""
     return history.period_summary(_star(spark, root).fixtures)
 
 
@@ -333,24 +366,29 @@ def _rates(st: Star) -> DataFrame:
 
 
 def periods_at_or_above(spark: SparkSession, root: str) -> DataFrame:
+    """Per edition, the past editions that scored at least as freely, newest first."""
     st = _star(spark, root)
     return history.periods_at_or_above(_rates(st), st.edition_history)
 
 
 def cohort_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring and draw baselines of past editions per tournament size, as ratios of sums."""
     return history.cohort_baseline(Sources(spark, root).unique("edition_history"))
 
 
 def overall_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """All-time scoring rate of the past editions."""
     return history.overall_baseline(Sources(spark, root).unique("edition_history"))
 
 
 def history_vs_current(spark: SparkSession, root: str) -> DataFrame:
+    """Every past edition's scoring rate beside each edition's rate, with the difference."""
     st = _star(spark, root)
     return history.history_vs_current(_rates(st), st.edition_history)
 
 
 def history_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each edition's rate, the last past edition as high, and the 32-team and all-time baselines."""
     st = _star(spark, root)
     return history.history_comparison(_rates(st), st.edition_history)
 
@@ -358,6 +396,7 @@ def history_comparison(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate profiles and the possession model ---------------------------
 
 def approx_category_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, non-NULL rows and approximate distinct values of the categorical and name columns."""
     s = Sources(spark, root)
     return approx.approx_category_profile({
         "fixtures": (s.raw("fixtures"), ["stadium", "referee", "potm"]),
@@ -368,6 +407,7 @@ def approx_category_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_goal_minute_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate deciles and quartiles of the minute goals are scored in."""
     goals = Sources(spark, root).unique("goals").select("minute")
     return approx.approx_quantiles(goals, "minute")
 
@@ -378,10 +418,12 @@ def player_match_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_player_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per edition, player-match rows and the approximate number of distinct players."""
     return approx.approx_distinct_by(_star(spark, root).player_match_by_edition, "edition_id", "player_key")
 
 
 def possession_win_model(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic fit of winning a decided match on possession: intercept and slope."""
     return fit.possession_win_model(_star(spark, root).fact_team_match, spark)
 
 

@@ -69,3 +69,17 @@ def test_normalize_case_merges_variants(spark):
     df = spark.createDataFrame([("Own goal",), ("Own Goal",), ("free-kick",), (None,)], "goal_type string")
     got = [r.goal_type for r in clean.normalize_case(df, ["goal_type"]).collect()]
     assert got == ["Own Goal", "Own Goal", "Free-Kick", None]
+
+
+def test_cleaning_restores_statistics_join(spark):
+    # the match file drops the accent; the statistics file keeps it
+    fx = frame(spark, "fixtures", [match(1, "Turkiye", "Spain", 2, 1, winner="Turkiye")])
+    stats = frame(spark, "match_stats", [dict(match_no=1, team="Türkiye", possession=52),
+                                         dict(match_no=1, team="Spain", possession=48)])
+    from touchline.operators import model
+
+    before = quality.join_coverage(model.fact_team_match(fx, stats)).collect()[0]
+    assert (before.row_count, before.unmatched) == (2, 1)
+    cleaned = clean.remap_values(fx, _teams(spark), _venues(spark))
+    after = quality.join_coverage(model.fact_team_match(cleaned, stats)).collect()[0]
+    assert (after.row_count, after.unmatched) == (2, 0)

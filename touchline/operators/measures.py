@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from touchline.functions import sqltext
 from touchline.functions.bands import POSSESSION_BANDS, band_order, range_band
 from touchline.functions.text import name_key
+from touchline.operators.model import CORRECTED_ROUND_ORDER, round_order
 
 
 def _sum0(col: str, cast: str = "bigint"):
@@ -137,6 +138,51 @@ def top_finding(ftm: DataFrame) -> DataFrame:
     return best.select("edition_id", "team", "delta", title.alias("title"))
 
 
+def knockout_path(ftm: DataFrame) -> DataFrame:
+    """Per team and edition: matches played, furthest round and how it ended.
+
+    Rounds follow their true playing order (third place and final last);
+    the last match is the one of the highest round, the later match number
+    on ties.  ``won_last`` is whether the team went through (or won the
+    final); ``decided_in`` is that match's FT, AET or Pen.  ``max_by`` picks
+    the last match inside the aggregation, so no window is needed.
+    """
+    rows = ftm.withColumn("__order", round_order(CORRECTED_ROUND_ORDER))
+    last = rows.groupBy("edition_id", "team").agg(
+        F.count("*").alias("matches"),
+        F.max_by(
+            F.struct("__order", "match_type", "group_name", "advanced", "result_in"),
+            F.struct("__order", "match_no"),
+        ).alias("__last"),
+    )
+    return last.select(
+        "edition_id", "team", "matches",
+        F.when(F.col("__last.match_type") == "Group Stage", F.lit("Group Stage"))
+        .otherwise(F.col("__last.group_name")).alias("last_round"),
+        F.col("__last.__order").alias("round_order"),
+        F.col("__last.advanced").alias("won_last"),
+        F.col("__last.result_in").alias("decided_in"),
+    )
+
+
+def team_form(sides: DataFrame) -> DataFrame:
+    """Each team's matches of an edition in kickoff order, with running totals.
+
+    ``sides`` are scored team-perspective rows carrying ``kickoff``.  The
+    window is partitioned by edition and team, so each partition holds one
+    team's few matches of one edition.
+    """
+    w = Window.partitionBy("edition_id", "team").orderBy("kickoff", "match_no")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sides.select(
+        "edition_id", "team", "match_no", "kickoff",
+        F.row_number().over(w).cast("int").alias("game"),
+        "outcome", "points",
+        F.sum("points").over(running).cast("bigint").alias("running_points"),
+        F.coalesce(F.sum("goal_diff").over(running), F.lit(0)).cast("bigint").alias("running_goal_diff"),
+    )
+
+
 # --- match measures over distinct fixtures --------------------------------
 
 def scored_matches(fixtures: DataFrame) -> DataFrame:
@@ -424,3 +470,27 @@ SELECT edition_id, player_key, team_name, match_no, goals, assists FROM fpm_ed f
 WHERE match_type = 'Knockouts' AND EXISTS (
   SELECT 1 FROM players p WHERE p.edition_id = f.edition_id AND p.playing_role = 'Forward'
     AND {sqltext.key_sql('p.player_name')} = f.player_key)"""
+
+KNOCKOUT_PATH_SQL = f"""
+WITH {sqltext.FTM},
+o AS (SELECT *, CASE group_name WHEN 'RO32' THEN 2 WHEN 'RO16' THEN 3 WHEN 'QF' THEN 4 WHEN 'SF' THEN 5
+        WHEN '3rd Place' THEN 6 WHEN 'Final' THEN 7 ELSE 1 END AS ord FROM ftm),
+r AS (SELECT *, row_number() OVER (PARTITION BY edition_id, team ORDER BY ord DESC, match_no DESC) AS rn,
+        count(*) OVER (PARTITION BY edition_id, team) AS matches FROM o)
+SELECT edition_id, team, matches,
+  CASE WHEN match_type = 'Group Stage' THEN 'Group Stage' ELSE group_name END AS last_round,
+  CAST(ord AS INT) AS round_order, advanced AS won_last, result_in AS decided_in
+FROM r WHERE rn = 1"""
+
+TEAM_FORM_SQL = f"""
+WITH {sqltext.CLEAN_FIXTURES},
+s AS (SELECT edition_id, home_team AS team, match_no, kickoff, htg AS gf, atg AS ga FROM fxc
+      UNION ALL SELECT edition_id, away_team, match_no, kickoff, atg, htg FROM fxc),
+p AS (SELECT *, CASE WHEN gf > ga THEN 'Win' WHEN gf = ga THEN 'Draw' ELSE 'Loss' END AS outcome,
+        CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS points, gf - ga AS goal_diff FROM s)
+SELECT edition_id, team, match_no, kickoff,
+  CAST(row_number() OVER w AS INT) AS game, outcome, points,
+  CAST(sum(points) OVER w AS BIGINT) AS running_points,
+  CAST(coalesce(sum(goal_diff) OVER w, 0) AS BIGINT) AS running_goal_diff
+FROM p WINDOW w AS (PARTITION BY edition_id, team ORDER BY kickoff, match_no
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

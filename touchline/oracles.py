@@ -32,6 +32,8 @@ ORACLE_SQL: dict[str, str] = {
     "fouls_per_match": measures.FOULS_PER_MATCH_SQL,
     "attack_defence_quadrants": measures.ATTACK_DEFENCE_QUADRANTS_SQL,
     "top_finding": measures.TOP_FINDING_SQL,
+    "knockout_path": measures.KNOCKOUT_PATH_SQL,
+    "team_form": measures.TEAM_FORM_SQL,
     "headline_kpis": measures.HEADLINE_KPIS_SQL,
     "goals_by_stage": measures.GOALS_BY_STAGE_SQL,
     "goal_timing": measures.GOAL_TIMING_SQL,

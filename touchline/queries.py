@@ -152,6 +152,18 @@ def top_finding(spark: SparkSession, root: str) -> DataFrame:
     return measures.top_finding(_star(spark, root).fact_team_match)
 
 
+def knockout_path(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and edition: matches, furthest round, and whether and how its last match was won."""
+    return measures.knockout_path(_star(spark, root).fact_team_match)
+
+
+def team_form(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's matches of an edition in kickoff order with running points and goal difference."""
+    st = _star(spark, root)
+    sides = model.score_results(model.unpivot_sides(st.fixtures, ["edition_id", "match_no", "kickoff", "winner"]))
+    return measures.team_form(sides)
+
+
 # --- match and goal measures ------------------------------------------------
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -127,3 +127,17 @@ def test_merge_replaces_whole_editions(spark, small, scratch):
     full = Star(edition_sources(spark, small, even_only=False))
     for n in once:
         assert once[n] == _rows(getattr(full, n))
+
+
+def test_load_sources_from_csv_matches_parquet(spark, small, scratch):
+    import os
+
+    csv_root = os.path.join(scratch, "csv")
+    for name in SOURCES:
+        read_source(spark, small, name).write.option("header", True).csv(f"{csv_root}/{name}.csv")
+    v_csv, from_csv = publish.load_sources(spark, csv_root, VersionedStore(spark, os.path.join(scratch, "a")), fmt="csv")
+    v_pq, from_pq = publish.load_sources(spark, small, VersionedStore(spark, os.path.join(scratch, "b")))
+    assert _rows(from_csv) == _rows(from_pq)
+    a = VersionedStore(spark, os.path.join(scratch, "a")).read("sources/goals", v_csv)
+    b = VersionedStore(spark, os.path.join(scratch, "b")).read("sources/goals", v_pq)
+    assert _rows(a) == _rows(b)

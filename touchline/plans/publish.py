@@ -70,16 +70,17 @@ def source_report(name: str, df: DataFrame) -> DataFrame:
 
 
 def load_sources(spark: SparkSession, root: str, store: VersionedStore, version: str | None = None,
-                 names: Sequence[str] = tuple(SOURCES)) -> tuple[str, DataFrame]:
+                 names: Sequence[str] = tuple(SOURCES), fmt: str = "parquet") -> tuple[str, DataFrame]:
     """Read each source against its declared schema and write it as a typed table.
 
     A missing or wrongly typed column fails the job before anything is
-    written.  Every row read is written unchanged; the report counts each
-    table's rows and key and NOT NULL violations from the written copy.
-    Returns the version written to and the report.
+    written (for CSV, a value that does not parse fails the write).  Every
+    row read is written unchanged; the report counts each table's rows and
+    key and NOT NULL violations from the written copy.  Returns the version
+    written to and the report.
     """
     version = version or new_version()
-    frames = {n: read_source(spark, root, n, verify=True) for n in names}
+    frames = {n: read_source(spark, root, n, verify=True, fmt=fmt) for n in names}
     for n, df in frames.items():
         store.write(version, f"sources/{n}", df)
     report = None

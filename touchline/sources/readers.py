@@ -17,8 +17,8 @@ class SchemaMismatch(ValueError):
     """A source file lacks a declared column or stores it with another type."""
 
 
-def source_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def source_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def check_schema(actual: T.StructType, spec: TableSpec) -> None:
@@ -37,15 +37,20 @@ def check_schema(actual: T.StructType, spec: TableSpec) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
-def read_source(spark: SparkSession, root: str, name: str, verify: bool = False) -> DataFrame:
+def read_source(spark: SparkSession, root: str, name: str, verify: bool = False, fmt: str = "parquet") -> DataFrame:
     """One raw table, typed by its declaration.
 
-    With ``verify`` the file's own schema is compared with the declaration
-    first and a mismatch raises ``SchemaMismatch``; without it the declared
-    schema is applied directly (a type conflict still fails at scan time).
+    Parquet: with ``verify`` the file's own schema is compared with the
+    declaration first and a mismatch raises ``SchemaMismatch``; without it
+    the declared schema is applied directly (a type conflict still fails at
+    scan time).  CSV (``fmt='csv'``, a file or folder ``<name>.csv`` with a
+    header): columns bind by position and a value that does not parse fails
+    the read.
     """
     spec = SOURCES[name]
-    path = source_path(root, name)
+    path = source_path(root, name, fmt)
+    if fmt == "csv":
+        return load_csv_typed(spark, path, spec.schema)
     if verify:
         check_schema(spark.read.parquet(path).schema, spec)
     return spark.read.schema(spec.schema).parquet(path)

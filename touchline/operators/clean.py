@@ -55,14 +55,15 @@ def canonical_ignoring_case(reference: DataFrame, name_col: str) -> DataFrame:
     )
 
 
-def remap_columns(df: DataFrame, cols: Sequence[str], mapping: DataFrame, key_fn) -> DataFrame:
+def remap_columns(df: DataFrame, cols: Sequence[str], mapping: DataFrame, key_fn, checked: bool = False) -> DataFrame:
     """Replace each value of ``cols`` whose ``key_fn`` matches a map key.
 
     ``mapping`` holds ``(map_key, canonical)`` with unique keys; it is joined
-    once per column (broadcast when its size allows), and values without a
-    match are kept as read.
+    once per column (broadcast when its size allows; pass ``checked`` when
+    that decision was already made, as by ``team_map``), and values without
+    a match are kept as read.
     """
-    small = checked_broadcast(mapping)
+    small = mapping if checked else checked_broadcast(mapping)
     out = df
     for c in cols:
         m = small.select(F.col("map_key").alias(f"__k_{c}"), F.col("canonical").alias(f"__v_{c}"))
@@ -77,17 +78,33 @@ def remap_columns(df: DataFrame, cols: Sequence[str], mapping: DataFrame, key_fn
 TEAM_COLUMNS = ("home_team", "away_team", "winner")
 
 
-def clean_team_names(df: DataFrame, teams: DataFrame, cols: Sequence[str] = TEAM_COLUMNS) -> DataFrame:
-    """Spell team names as the team table does, matching on the name key."""
-    return remap_columns(df, cols, canonical_by_key(teams, "team_name"), name_key)
+def team_map(teams: DataFrame) -> DataFrame:
+    """Name key -> team spelling, size-checked for broadcasting once."""
+    return checked_broadcast(canonical_by_key(teams, "team_name"))
 
 
-def clean_stadiums(df: DataFrame, venues: DataFrame, cols: Sequence[str] = ("stadium",)) -> DataFrame:
+def venue_map(venues: DataFrame) -> DataFrame:
+    """Lower-cased name -> venue spelling, size-checked for broadcasting once."""
+    return checked_broadcast(canonical_ignoring_case(venues, "stadium_name"))
+
+
+def clean_team_names(df: DataFrame, teams: DataFrame, cols: Sequence[str] = TEAM_COLUMNS,
+                     mapping: DataFrame | None = None) -> DataFrame:
+    """Spell team names as the team table does, matching on the name key.
+
+    ``mapping`` may be a prepared ``team_map(teams)`` shared by several calls.
+    """
+    return remap_columns(df, cols, team_map(teams) if mapping is None else mapping, name_key, checked=True)
+
+
+def clean_stadiums(df: DataFrame, venues: DataFrame, cols: Sequence[str] = ("stadium",),
+                   mapping: DataFrame | None = None) -> DataFrame:
     """Spell stadiums as the venue table does, matching while ignoring case."""
-    return remap_columns(df, cols, canonical_ignoring_case(venues, "stadium_name"), F.lower)
+    return remap_columns(df, cols, venue_map(venues) if mapping is None else mapping, F.lower, checked=True)
 
 
-def remap_values(fixtures: DataFrame, teams: DataFrame, venues: DataFrame, with_changes: bool = False) -> DataFrame:
+def remap_values(fixtures: DataFrame, teams: DataFrame, venues: DataFrame, with_changes: bool = False,
+                 teams_map: DataFrame | None = None, venues_map: DataFrame | None = None) -> DataFrame:
     """Canonical team and stadium names in the match table.
 
     Team names (home, away, winner) take the team table's spelling with the
@@ -99,7 +116,7 @@ def remap_values(fixtures: DataFrame, teams: DataFrame, venues: DataFrame, with_
     raw = fixtures
     if with_changes:
         raw = fixtures.select("*", *[F.col(c).alias(f"__raw_{c}") for c in cols])
-    out = clean_stadiums(clean_team_names(raw, teams), venues)
+    out = clean_stadiums(clean_team_names(raw, teams, mapping=teams_map), venues, mapping=venues_map)
     if not with_changes:
         return out
     changed = sum(

@@ -48,10 +48,20 @@ class Star:
     def edition_history(self) -> DataFrame:
         return self.src.unique("edition_history")
 
+    @cached_property
+    def team_map(self) -> DataFrame:
+        return clean.team_map(self.teams)
+
+    @cached_property
+    def venue_map(self) -> DataFrame:
+        return clean.venue_map(self.venues)
+
     @cached_property
     def fixtures(self) -> DataFrame:
         """Distinct matches with canonical team and stadium names."""
-        return clean.remap_values(self.src.unique("fixtures"), self.teams, self.venues)
+        return clean.remap_values(
+            self.src.unique("fixtures"), self.teams, self.venues, teams_map=self.team_map, venues_map=self.venue_map
+        )
 
     @cached_property
     def match_editions(self) -> DataFrame:
@@ -69,7 +79,7 @@ class Star:
 
     @cached_property
     def dim_matches(self) -> DataFrame:
-        fx = clean.clean_stadiums(self.src.unique("fixtures"), self.venues)
+        fx = clean.clean_stadiums(self.src.unique("fixtures"), self.venues, mapping=self.venue_map)
         return model.dim_matches(fx)
 
     @cached_property

@@ -118,6 +118,18 @@ def attack_defence_quadrants(ftm: DataFrame) -> DataFrame:
     )
 
 
+def leader(df: DataFrame, label: str, value: str, by=("edition_id",), title=None) -> DataFrame:
+    """The row with the largest ``value`` in each ``by`` group, ties to the smallest ``label``.
+
+    ``title`` (a Column over the row) adds a headline naming the leader.
+    The window keeps one row per group before its final sort, so a group's
+    whole ranking is never materialised.
+    """
+    w = Window.partitionBy(*by).orderBy(F.col(value).desc(), F.col(label).asc())
+    best = df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
+    return best if title is None else best.withColumn("title", title)
+
+
 def top_finding(ftm: DataFrame) -> DataFrame:
     """Per edition, the team furthest above its expected goals, with a title.
 
@@ -129,13 +141,10 @@ def top_finding(ftm: DataFrame) -> DataFrame:
     per_team = rows.groupBy("edition_id", "team").agg(
         (F.sum(F.col("goals_for")).cast("decimal(18,0)") - F.sum("xg")).cast("decimal(18,2)").alias("delta")
     )
-    w = Window.partitionBy("edition_id").orderBy(F.col("delta").desc(), F.col("team").asc())
-    best = per_team.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
     title = F.concat(
-        F.col("team"), F.lit(" scored "), F.col("delta").cast("string"),
-        F.lit(" goals above expected"),
+        F.col("team"), F.lit(" scored "), F.col("delta").cast("string"), F.lit(" goals above expected"),
     )
-    return best.select("edition_id", "team", "delta", title.alias("title"))
+    return leader(per_team, "team", "delta", title=title).select("edition_id", "team", "delta", "title")
 
 
 def knockout_path(ftm: DataFrame) -> DataFrame:

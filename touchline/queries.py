@@ -123,8 +123,13 @@ def win_rate_by_possession(spark: SparkSession, root: str) -> DataFrame:
 
 
 def possession_slice(spark: SparkSession, root: str) -> DataFrame:
-    """Possession win rates of knockout matches only, with the leading band marked."""
-    return measures.possession_slice(_star(spark, root).fact_team_match)
+    """Possession win rates of knockout matches only, with the leading band marked.
+
+    The match type filter is applied to the raw match rows, so it reaches the
+    Parquet scan and the fact is built for knockout matches only.
+    """
+    src = Sources(spark, root).restrict("fixtures", F.col("match_type") == "Knockouts")
+    return measures.possession_slice(Star(src).fact_team_match)
 
 
 def shot_conversion(spark: SparkSession, root: str) -> DataFrame:

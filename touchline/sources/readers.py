@@ -106,6 +106,15 @@ class Sources:
             return df.dropDuplicates(list(spec.copies_by))
         return df.distinct()
 
+    def restrict(self, name: str, condition) -> Sources:
+        """Keep only rows of ``name`` meeting ``condition`` (pushed into the scan).
+
+        Valid before de-duplication when the condition reads columns that
+        copies share, which holds for every column since copies are exact.
+        """
+        self._raw[name] = self.raw(name).where(condition)
+        return self
+
     def override(self, name: str, df: DataFrame) -> Sources:
         """Use ``df`` in place of the file for ``name`` (for built inputs)."""
         self._raw[name] = df

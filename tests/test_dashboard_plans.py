@@ -43,9 +43,7 @@ def test_no_python_or_unbounded_product(spark, small, name):
         pytest.skip("writes tables; its plans are the objects' plans")
     plan = _plan(getattr(jobs, name)(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
-        # only the fixed history table may meet the editions without an equi-key
-        assert name in ("history_vs_current", "periods_at_or_above", "history_comparison"), plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
 
 
 def test_scan_reads_only_needed_columns(spark, small):

@@ -10,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "touchline",
+def build_session(master: str | None = None, shuffle_partitions: int = 8, app: str = "touchline",
                   driver_memory: str | None = None) -> SparkSession:
-    """Session for local runs; ``driver_memory`` sizes the one JVM of local mode.
+    """A session with these settings; ``master`` None keeps the launcher's choice.
 
-    On a cluster the memory settings come from the submit command instead.
+    ``driver_memory`` sizes the one JVM of local mode; on a cluster the
+    memory settings and the master come from the submit command instead.
     """
     builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        builder.master(master)
+        builder
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -13,14 +13,15 @@ MINUTE_BOUNDS = (15, 30, 45, 60, 75, 90)
 MINUTE_LABELS = ("1-15", "16-30", "31-45", "46-60", "61-75", "76-90")
 MINUTE_OVERFLOW = "90+"
 
-# Possession bands in percent, edges inclusive as written: below 40, 40-45,
-# 46-54, 55-60, above 60.  Listed as (label, low, high); None is open.
+# Possession bands in percent: below 40, 40-45, 46-54, 55-60, above 60, the
+# inner edges inclusive as written.  Listed as (label, low, high): a missing
+# low means "below high", a missing high means "above low" (both strict).
 POSSESSION_BANDS = (
-    ("<40", None, 39),
+    ("<40", None, 40),
     ("40-45", 40, 45),
     ("46-54", 46, 54),
     ("55-60", 55, 60),
-    (">60", 61, None),
+    (">60", 60, None),
 )
 
 
@@ -45,15 +46,20 @@ def upper_inclusive_band(
 
 
 def range_band(col: Column | str, bands=POSSESSION_BANDS) -> Column:
-    """Label of the closed range holding the value; NULL when none does."""
+    """Label of the band holding the value; NULL when none does.
+
+    A band with both edges is closed; an open-ended band compares strictly
+    against its one edge.
+    """
     c = F.col(col) if isinstance(col, str) else col
     expr = None
     for label, lo, hi in bands:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (c >= lo)
-        if hi is not None:
-            cond = cond & (c <= hi)
+        if lo is None:
+            cond = c < hi
+        elif hi is None:
+            cond = c > lo
+        else:
+            cond = (c >= lo) & (c <= hi)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr
 

@@ -70,7 +70,6 @@ def team_totals(ftm: DataFrame) -> DataFrame:
         _sum0("shots").alias("shots"),
         _sum0("fouls").alias("fouls"),
         F.sum("xg").cast("decimal(18,2)").alias("xg"),
-        F.sum(F.when(F.col("xg").isNotNull(), F.col("goals_for"))).cast("bigint").alias("goals_with_xg"),
     )
 
 

@@ -1,7 +1,7 @@
 """Cleaning: name keys, canonical spellings, category case and key-based patches.
 
 Each operator is a ``DataFrame -> DataFrame`` function.  Lookups against the
-small reference tables (teams, venues) are joins against a size-checked
+small lookup tables (teams, venues) are joins against a size-checked
 broadcast of a key -> canonical map, so the large side is never shuffled for
 them; every repair is idempotent.
 """

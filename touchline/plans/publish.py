@@ -252,7 +252,7 @@ def edition_batch(sources: Sources, keep=None) -> Sources:
     ``keep`` is a Column condition on ``edition_id`` (all editions when
     None).  Matches and players belong to their own edition; goals,
     statistics and appearances to their match's edition; rows of no
-    edition are left out.  Reference tables pass unchanged.
+    edition are left out.  Lookup tables pass unchanged.
     """
     keep = F.lit(True) if keep is None else keep
     fixtures = sources.raw("fixtures")

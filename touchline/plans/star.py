@@ -17,7 +17,7 @@ from touchline.operators import clean, model
 from touchline.sources.readers import Sources
 
 # The nine objects a published star holds: three dimensions, three facts,
-# the podium and the three reference tables readers join to.
+# the podium and the three lookup tables readers join to.
 PUBLISHED = (
     "dim_players",
     "dim_matches",

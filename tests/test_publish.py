@@ -141,3 +141,41 @@ def test_load_sources_from_csv_matches_parquet(spark, small, scratch):
     a = VersionedStore(spark, os.path.join(scratch, "a")).read("sources/goals", v_csv)
     b = VersionedStore(spark, os.path.join(scratch, "b")).read("sources/goals", v_pq)
     assert _rows(a) == _rows(b)
+
+
+def test_stopped_reload_leaves_previous_version(spark, small, scratch):
+    import os
+
+    store = VersionedStore(spark, os.path.join(scratch, "star"))
+    good, _ = publish.build_star_schema(spark, Sources(spark, small), store)
+    before = _rows(store.read("dim_matches"))
+    # a landing folder whose last table arrives with a wrongly typed column
+    bad_root = os.path.join(scratch, "landing")
+    for name in SOURCES:
+        df = read_source(spark, small, name)
+        if name == "playersstats":
+            df = df.withColumn("goals", F.col("goals").cast("string"))
+        df.write.parquet(f"{bad_root}/{name}.parquet")
+    with pytest.raises(SchemaMismatch):
+        publish.full_reload(spark, bad_root, store)
+    assert store.current() == good
+    assert _rows(store.read("dim_matches")) == before
+
+
+def test_reload_failing_midway_leaves_previous_version(spark, small, scratch):
+    import os
+
+    store = VersionedStore(spark, os.path.join(scratch, "star"))
+    good, _ = publish.build_star_schema(spark, Sources(spark, small), store)
+    # made-up landing files: every table is fine except one unparsable goal total in the last one
+    landing = os.path.join(scratch, "landing")
+    for name in SOURCES:
+        df = read_source(spark, small, name)
+        if name == "playersstats":
+            df = df.withColumn("goals", F.when(F.monotonically_increasing_id() == 0, F.lit("n/a"))
+                               .otherwise(F.col("goals").cast("string")))
+        df.write.option("header", True).csv(f"{landing}/{name}.csv")
+    with pytest.raises(Exception):
+        publish.full_reload(spark, landing, store, fmt="csv")
+    assert store.current() == good
+    assert sorted(store.tables()) == sorted(PUBLISHED)

@@ -164,7 +164,7 @@ def star_checks(objects: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("offending") == 0)
 
 
-def full_reload(spark: SparkSession, root: str, store: VersionedStore) -> tuple[str, bool, DataFrame]:
+def full_reload(spark: SparkSession, root: str, store: VersionedStore, fmt: str = "parquet") -> tuple[str, bool, DataFrame]:
     """Replace all sources from ``root``, rebuild and check the star, switch if all pass.
 
     The typed sources and the star are written as a new version; the checks
@@ -172,7 +172,7 @@ def full_reload(spark: SparkSession, root: str, store: VersionedStore) -> tuple[
     committed, so a failure or a stop leaves readers on the previous one.
     Returns (version, switched, report).
     """
-    version, _ = load_sources(spark, root, store)
+    version, _ = load_sources(spark, root, store, fmt=fmt)
     star = Star(StoredSources(spark, store, version))
     objects = write_star(star, store, version)
     report = star_checks(objects)

@@ -27,27 +27,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def flag_membership(
-    child: DataFrame,
-    child_col: str,
-    parent: DataFrame,
-    parent_col: str,
-    flag: str,
-) -> DataFrame:
-    """Add boolean ``flag``: the child's value occurs among the parent's values.
-
-    Uses an equi left join against the parent's distinct values, so it
-    shuffles (or broadcasts when small) instead of the nested-loop plan that
-    ``NOT IN`` under ``OR`` produces.  A NULL child value gets NULL.
-    """
-    keys = parent.select(F.col(parent_col).alias("__member")).where(F.col("__member").isNotNull())
-    keys = keys.distinct().withColumn(flag, F.lit(True))
-    joined = child.join(keys, child[child_col] == keys["__member"], "left").drop("__member")
-    return joined.withColumn(
-        flag, F.when(F.col(child_col).isNull(), F.lit(None)).otherwise(F.coalesce(flag, F.lit(False)))
-    )
-
-
 def not_in_flag(member: Column, parent_rows: Column, parent_nulls: Column, value: Column) -> Column:
     """SQL ``value NOT IN (parent)`` from a membership flag and parent summary.
 

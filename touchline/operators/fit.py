@@ -31,7 +31,9 @@ def possession_win_model(ftm: DataFrame, spark: SparkSession | None = None) -> D
     equals the share of wins.
     """
     spark = spark or ftm.sparkSession
-    counts = decided_possession_counts(ftm)
+    # at most two rows per possession value (a whole percentage), so one
+    # partition holds them and each optimiser step is a single small task
+    counts = decided_possession_counts(ftm).coalesce(1)
     data = VectorAssembler(inputCols=["possession"], outputCol="features").transform(counts)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="weight",

@@ -8,23 +8,23 @@ from touchline.operators import clean, quality
 
 
 def _teams(spark):
-    return frame(spark, "teams", [dict(team_id=1, team_name="Türkiye"), dict(team_id=2, team_name="Spain"),
-                                  dict(team_id=3, team_name="Uruguay"), dict(team_id=4, team_name="Iraq")])
+    return frame(spark, "teams", [dict(team_id=1, team_name="Ösland"), dict(team_id=2, team_name="Varnia"),
+                                  dict(team_id=3, team_name="Dorvia"), dict(team_id=4, team_name="Kelmar")])
 
 
 def _venues(spark):
-    return frame(spark, "venues", [dict(stadium_id=1, stadium_name="MetLife Stadium", country="X")])
+    return frame(spark, "venues", [dict(stadium_id=1, stadium_name="Harbour Park", country="X")])
 
 
 def test_remap_values_and_idempotence(spark):
     fx = frame(spark, "fixtures", [
-        match(1, "Turkiye", "Spain", 2, 1, winner="Turkiye", stadium="Metlife Stadium"),
-        match(2, "Spain", "Türkiye", 0, 0, winner="Draw", stadium="MetLife Stadium"),
-        match(3, "Nowhere", "Spain", 0, 1, stadium="Other Ground"),
+        match(1, "Osland", "Varnia", 2, 1, winner="Osland", stadium="Harbour park"),
+        match(2, "Varnia", "Ösland", 0, 0, winner="Draw", stadium="Harbour Park"),
+        match(3, "Nowhere", "Varnia", 0, 1, stadium="Other Ground"),
     ])
     out = clean.remap_values(fx, _teams(spark), _venues(spark), with_changes=True)
     rows = {r.match_no: r for r in out.collect()}
-    assert (rows[1].home_team, rows[1].winner, rows[1].stadium, rows[1].changed) == ("Türkiye", "Türkiye", "MetLife Stadium", 3)
+    assert (rows[1].home_team, rows[1].winner, rows[1].stadium, rows[1].changed) == ("Ösland", "Ösland", "Harbour Park", 3)
     assert (rows[2].winner, rows[2].changed) == ("Draw", 0)
     assert (rows[3].home_team, rows[3].stadium, rows[3].changed) == ("Nowhere", "Other Ground", 0)
     again = clean.remap_values(out.drop("changed"), _teams(spark), _venues(spark), with_changes=True)
@@ -39,13 +39,13 @@ def test_ambiguous_canonical_key_is_left_alone(spark):
 
 
 def test_patch_misfiled_goal_and_event_counts(spark):
-    # a made-up goal of Uruguay 0-1 Spain filed under the neighbouring Iraq 0-2 Türkiye match
-    fx = frame(spark, "fixtures", [match(62, "Iraq", "Turkiye", 0, 2), match(63, "Uruguay", "Spain", 0, 1)])
+    # made-up matches: a goal of Dorvia 0-1 Varnia filed under the neighbouring Kelmar 0-2 Ösland match
+    fx = frame(spark, "fixtures", [match(62, "Kelmar", "Osland", 0, 2), match(63, "Dorvia", "Varnia", 0, 1)])
     goals = frame(spark, "goals", [
-        dict(goal_no=1, scored_for="Türkiye", scored_ag="Iraq", match_no=62, half="1", goal_type="Regular"),
-        dict(goal_no=2, scored_for="Turkiye", scored_ag="Iraq", match_no=62, half="2", goal_type="Regular"),
-        dict(goal_no=3, scored_for="Spain", scored_ag="Uruguay", match_no=62, half="1", goal_type="Regular"),
-        dict(goal_no=4, scored_for="Spain", scored_ag="Uruguay", match_no=99, half="1", goal_type="Regular"),
+        dict(goal_no=1, scored_for="Ösland", scored_ag="Kelmar", match_no=62, half="1", goal_type="Regular"),
+        dict(goal_no=2, scored_for="Osland", scored_ag="Kelmar", match_no=62, half="2", goal_type="Regular"),
+        dict(goal_no=3, scored_for="Varnia", scored_ag="Dorvia", match_no=62, half="1", goal_type="Regular"),
+        dict(goal_no=4, scored_for="Varnia", scored_ag="Dorvia", match_no=99, half="1", goal_type="Regular"),
     ])
     before = quality.reconcile_event_counts(fx, goals).collect()
     assert sorted((r.match_no, r.counted, r.declared) for r in before) == [(62, 3, 2), (63, 0, 1)]
@@ -73,9 +73,9 @@ def test_normalize_case_merges_variants(spark):
 
 def test_cleaning_restores_statistics_join(spark):
     # the match file drops the accent; the statistics file keeps it
-    fx = frame(spark, "fixtures", [match(1, "Turkiye", "Spain", 2, 1, winner="Turkiye")])
-    stats = frame(spark, "match_stats", [dict(match_no=1, team="Türkiye", possession=52),
-                                         dict(match_no=1, team="Spain", possession=48)])
+    fx = frame(spark, "fixtures", [match(1, "Osland", "Varnia", 2, 1, winner="Osland")])
+    stats = frame(spark, "match_stats", [dict(match_no=1, team="Ösland", possession=52),
+                                         dict(match_no=1, team="Varnia", possession=48)])
     from touchline.operators import model
 
     before = quality.join_coverage(model.fact_team_match(fx, stats)).collect()[0]

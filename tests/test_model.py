@@ -43,19 +43,19 @@ def test_fact_team_match_keeps_sides_without_stats(spark):
 def test_fact_player_match_full_outer(spark):
     # made-up players: one shared with an accent variant, one per side only, two unnamed in one match
     attack = frame(spark, "attack_stats", [
-        dict(player_name="Rubén Vargo", team_name="A", match_no=1, goals=1, assists=0, xg=0.5, dribbles=1, chances_created=0),
+        dict(player_name="Tomás Brell", team_name="A", match_no=1, goals=1, assists=0, xg=0.5, dribbles=1, chances_created=0),
         dict(player_name="Only Attack", team_name="A", match_no=1, goals=0, assists=1, xg=0.1, dribbles=0, chances_created=2),
         dict(player_name=None, team_name="A", match_no=2, goals=0, assists=0, xg=0, dribbles=0, chances_created=0),
     ])
     defence = frame(spark, "defencestats", [
-        dict(player_name="Ruben Vargo", team_name="B", match_no=1, tackles=3, recoveries=4, gk_saves=0),
+        dict(player_name="Tomas Brell", team_name="B", match_no=1, tackles=3, recoveries=4, gk_saves=0),
         dict(player_name="Only Defence", team_name="A", match_no=1, tackles=1, recoveries=1, gk_saves=0),
         dict(player_name=None, team_name="A", match_no=2, tackles=2, recoveries=0, gk_saves=0),
     ])
     rows = model.fact_player_match(attack, defence).collect()
     assert len(rows) == 4
     by_key = {r.player_key: r for r in rows}
-    shared = by_key["RUBEN VARGO"]
+    shared = by_key["TOMAS BRELL"]
     assert (shared.goals, shared.tackles, shared.team_name) == (1, 3, "A")
     assert by_key["ONLY DEFENCE"].goals == 0 and by_key["ONLY DEFENCE"].tackles == 1
     assert by_key["ONLY ATTACK"].tackles == 0
@@ -112,9 +112,9 @@ def test_dim_podium_losers(spark):
 
 def test_dim_players_keeps_namesakes(spark):
     players = frame(spark, "players", [
-        dict(player_id=1, player_name="Ederso", team_name="A", edition_id=1),
-        dict(player_id=2, player_name="Ederso", team_name="A", edition_id=1),
+        dict(player_id=1, player_name="Lenno", team_name="A", edition_id=1),
+        dict(player_id=2, player_name="Lenno", team_name="A", edition_id=1),
     ])
     rows = model.dim_players(players).collect()
-    assert len(rows) == 2 and {r.player_key for r in rows} == {"EDERSO"}
-    assert model.dim_players(players).where(F.col("player_key") == "EDERSO").count() == 2
+    assert len(rows) == 2 and {r.player_key for r in rows} == {"LENNO"}
+    assert model.dim_players(players).where(F.col("player_key") == "LENNO").count() == 2

@@ -87,21 +87,21 @@ def test_reload_switches_when_checks_pass(spark, scratch):
     import os
 
     src = os.path.join(scratch, "src")
-    teams = frame(spark, "teams", [dict(team_id=1, team_name="Türkiye"), dict(team_id=2, team_name="Spain")])
+    teams = frame(spark, "teams", [dict(team_id=1, team_name="Ösland"), dict(team_id=2, team_name="Varnia")])
     tables = {
         "teams": teams,
         "venues": frame(spark, "venues", [dict(stadium_id=1, stadium_name="Arena", country="X")]),
         "edition_history": frame(spark, "edition_history", [dict(year=2000, teams=32, matches=64, goals=160)]),
-        "fixtures": frame(spark, "fixtures", [match(1, "Turkiye", "Spain", 1, 0, stadium="ARENA")]),
-        "match_stats": frame(spark, "match_stats", [dict(match_no=1, team="Türkiye", possession=55),
-                                                     dict(match_no=1, team="Spain", possession=45)]),
-        "goals": frame(spark, "goals", [dict(goal_no=1, scored_for="Türkiye", scored_by="Ana", match_no=1,
-                                             half="1", goal_type="Regular", scored_ag="Spain")]),
-        "players": frame(spark, "players", [dict(player_id=1, player_name="Ana", team_name="Türkiye", edition_id=1)]),
-        "attack_stats": frame(spark, "attack_stats", [dict(player_name="Ana", team_name="Türkiye", match_no=1, goals=1)]),
-        "defencestats": frame(spark, "defencestats", [dict(player_name="Ána", team_name="Türkiye", match_no=1)]),
-        "teamstats": frame(spark, "teamstats", [dict(team="Türkiye", edition_id=1)]),
-        "playersstats": frame(spark, "playersstats", [dict(player="Ana", team="Türkiye", edition_id=1)]),
+        "fixtures": frame(spark, "fixtures", [match(1, "Osland", "Varnia", 1, 0, stadium="ARENA")]),
+        "match_stats": frame(spark, "match_stats", [dict(match_no=1, team="Ösland", possession=55),
+                                                     dict(match_no=1, team="Varnia", possession=45)]),
+        "goals": frame(spark, "goals", [dict(goal_no=1, scored_for="Ösland", scored_by="Ana", match_no=1,
+                                             half="1", goal_type="Regular", scored_ag="Varnia")]),
+        "players": frame(spark, "players", [dict(player_id=1, player_name="Ana", team_name="Ösland", edition_id=1)]),
+        "attack_stats": frame(spark, "attack_stats", [dict(player_name="Ana", team_name="Ösland", match_no=1, goals=1)]),
+        "defencestats": frame(spark, "defencestats", [dict(player_name="Ána", team_name="Ösland", match_no=1)]),
+        "teamstats": frame(spark, "teamstats", [dict(team="Ösland", edition_id=1)]),
+        "playersstats": frame(spark, "playersstats", [dict(player="Ana", team="Ösland", edition_id=1)]),
     }
     for name, df in tables.items():
         df.write.parquet(f"{src}/{name}.parquet")
@@ -109,7 +109,7 @@ def test_reload_switches_when_checks_pass(spark, scratch):
     version, switched, report = publish.full_reload(spark, src, store)
     assert switched and store.current() == version
     assert all(r.passed for r in report.collect())
-    assert store.read("fact_team_match").where("team = 'Türkiye'").count() == 1
+    assert store.read("fact_team_match").where("team = 'Ösland'").count() == 1
 
 
 def test_merge_replaces_whole_editions(spark, small, scratch):

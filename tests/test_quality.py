@@ -23,15 +23,15 @@ def test_constraint_violations(spark):
 
 
 def test_orphan_rows_exact_match(spark):
-    teams = frame(spark, "teams", [dict(team_id=1, team_name="Türkiye"), dict(team_id=2, team_name="Spain")])
-    venues = frame(spark, "venues", [dict(stadium_id=1, stadium_name="MetLife Stadium", country="X")])
+    teams = frame(spark, "teams", [dict(team_id=1, team_name="Ösland"), dict(team_id=2, team_name="Varnia")])
+    venues = frame(spark, "venues", [dict(stadium_id=1, stadium_name="Harbour Park", country="X")])
     fx = frame(spark, "fixtures", [
-        match(1, "Turkiye", "Spain", 1, 0, stadium="Metlife Stadium"),
-        match(1, "Turkiye", "Spain", 1, 0, stadium="Metlife Stadium"),
-        match(2, "Spain", "Türkiye", 1, 0, stadium="MetLife Stadium"),
+        match(1, "Osland", "Varnia", 1, 0, stadium="Harbour park"),
+        match(1, "Osland", "Varnia", 1, 0, stadium="Harbour park"),
+        match(2, "Varnia", "Ösland", 1, 0, stadium="Harbour Park"),
     ])
     rows = sorted(tuple(r) for r in quality.orphan_rows(fx, teams, venues).collect())
-    assert rows == [(1, "home_team", "Turkiye"), (1, "stadium", "Metlife Stadium")]
+    assert rows == [(1, "home_team", "Osland"), (1, "stadium", "Harbour park")]
 
 
 def test_not_in_semantics(spark):
@@ -73,11 +73,12 @@ def test_key_collisions_only_for_different_players(spark):
 
 
 def test_encoding_check(spark):
-    teams = frame(spark, "teams", [dict(team_id=1, team_name="Türkiye"), dict(team_id=2, team_name="Spain")])
-    fx = frame(spark, "fixtures", [match(1, "Türkiye", "Spain", 1, 0), match(2, "Turkiye", "Spain", 1, 0),
-                                   match(3, "TÃ¼rkiye", "Spain", 1, 0)])
+    teams = frame(spark, "teams", [dict(team_id=1, team_name="Ösland"), dict(team_id=2, team_name="Varnia")])
+    # made-up rows; the third spells the name as mis-decoded UTF-8 on purpose
+    fx = frame(spark, "fixtures", [match(1, "Ösland", "Varnia", 1, 0), match(2, "Osland", "Varnia", 1, 0),
+                                   match(3, "Ã–sland", "Varnia", 1, 0)])
     rows = [tuple(r) for r in quality.encoding_check(teams, fx).collect()]
-    assert rows == [("Türkiye", "Turkiye", 1, 1, False)]
+    assert rows == [("Ösland", "Osland", 1, 1, False)]
 
 
 def test_one_sided_rows(spark):

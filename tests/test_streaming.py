@@ -57,8 +57,8 @@ def test_group_tables_stream_equals_batch(spark, small, scratch):
 
 
 def test_group_tables_count_missing_scores_as_losses(spark):
-    teams = frame(spark, "teams", [dict(team_id=1, team_name="Türkiye")])
-    fx = frame(spark, "fixtures", [match(1, "Turkiye", "B", None, None), match(2, "B", "Türkiye", 1, 1)])
+    teams = frame(spark, "teams", [dict(team_id=1, team_name="Ösland")])
+    fx = frame(spark, "fixtures", [match(1, "Osland", "B", None, None), match(2, "B", "Ösland", 1, 1)])
     rows = {r.team: r for r in group_table_totals(clean_team_names(fx, teams)).collect()}
-    t = rows["Türkiye"]
+    t = rows["Ösland"]
     assert (t.played, t.won, t.drawn, t.lost, t.goals_for, t.goals_against, t.points) == (2, 0, 1, 1, 1, 1, 1)

@@ -47,7 +47,7 @@ def test_accent_table_is_one_to_one():
 
 
 def test_fold_keeps_case(spark):
-    assert _eval(spark, fold_accents, ["Türkiye", "ØRN"]) == ["Turkiye", "ORN"]
+    assert _eval(spark, fold_accents, ["Ösland", "ØRN"]) == ["Osland", "ORN"]
 
 
 latin = st.text(alphabet=st.sampled_from(list("aAbBzZ áÉñØøłŁüÜ-'")), max_size=12)

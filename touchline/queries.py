@@ -220,8 +220,13 @@ def per_match_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slice_star(spark: SparkSession, root: str) -> DataFrame:
-    """Forwards' appearances in knockout matches: the player-match fact filtered through its dimensions."""
-    st = _star(spark, root)
+    """Forwards' appearances in knockout matches: the player-match fact filtered through its dimensions.
+
+    The stage filter is applied to the raw match rows, so it reaches the
+    scan; fact rows of other matches find no match and drop out at the join.
+    """
+    src = Sources(spark, root).restrict("fixtures", F.col("match_type") == "Knockouts")
+    st = Star(src)
     return measures.slice_star(st.player_match_by_edition, st.src.raw("players"))
 
 

@@ -75,3 +75,10 @@ def test_player_merge_deduplicates_each_side_map_side(spark, small):
 def test_goal_patch_groups_by_goal(spark, small):
     plan = _physical(Star(Sources(spark, small)).goals_patched)
     assert "hashpartitioning(goal_no" in plan
+
+
+@pytest.mark.parametrize("name", ["possession_slice", "slice_star"])
+def test_stage_filter_reaches_the_scan(spark, small, name):
+    df = getattr(jobs, name)(spark, small)
+    df.collect()
+    assert "EqualTo(match_type,Knockouts)" in _physical(df)

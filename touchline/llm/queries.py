@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.bpe import decode_ids, encode_texts, tokenizer_file
+from touchline.llm.line_dedup import build_index, remove_repeated_lines
 from touchline.llm.near_duplicates import near_duplicate_groups
 
 
@@ -17,3 +19,27 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     groups = near_duplicate_groups(_documents(spark, root), shingle_words=3, threshold=0.85)
     kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", kept.alias("kept"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the long lines that five or more documents share."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    cleaned = remove_repeated_lines(docs, build_index(docs))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def token_digests(docs: DataFrame, definition: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the text they decode to."""
+    made = decode_ids(encode_texts(docs.select("doc_id", "text"), definition), definition)
+    return made.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again."""
+    return token_digests(_documents(spark, root), tokenizer_file())

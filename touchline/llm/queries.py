@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.bpe import decode_ids, encode_texts, tokenizer_file
+from touchline.llm.decontaminate import benchmark_matches
+from touchline.llm.language_id import held_out, identify_language, train_language_model, vocabulary
 from touchline.llm.line_dedup import build_index, remove_repeated_lines
 from touchline.llm.near_duplicates import near_duplicate_groups
 
@@ -43,3 +45,17 @@ def token_digests(docs: DataFrame, definition: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again."""
     return token_digests(_documents(spark, root), tokenizer_file())
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of each document; a fifth of them is held out of training."""
+    docs = _documents(spark, root)
+    model = train_language_model(docs.where(~held_out()), vocabulary())
+    made = identify_language(docs.select("doc_id", "text"), model)
+    return made.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, one row for each document and item."""
+    found = benchmark_matches(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.withColumnRenamed("id", "doc_id")

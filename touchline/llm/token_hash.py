@@ -12,6 +12,7 @@ and is dropped.  A-Z and a-z hash alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,14 @@ def word_and_mark_classes() -> np.ndarray:
     return classes
 
 
+def letter_classes() -> np.ndarray:
+    """Words are runs of ASCII letters and of bytes beyond ASCII."""
+    classes = np.zeros(256, dtype=np.uint8)
+    classes[128:] = 1
+    classes[[b for b in range(128) if chr(b).isalpha()]] = 1
+    return classes
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows; NULL rows are empty."""
     if column.null_count:
@@ -78,18 +87,35 @@ def row_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[i
         first = last
 
 
+@dataclass
+class Tokens:
+    """The tokens of a few rows: where each stands in ``data``, its hash, and each row's bounds."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    hashes: np.ndarray
+    rows: np.ndarray
+
+
+def tokens(column: pa.Array, classes: np.ndarray, size: int = SLICE_BYTES) -> Iterator[Tokens]:
+    """The tokens of all rows in order, for slices of about ``size`` bytes."""
+    data, offsets = text_bytes(column)
+    for first, last in row_slices(offsets, size):
+        yield _tokens_of(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], classes)
+
+
 def token_hashes(column: pa.Array, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per slice of rows: token hashes in text order, and where each row's tokens begin and end."""
-    data, offsets = text_bytes(column)
-    for first, last in row_slices(offsets):
-        part = data[offsets[first]:offsets[last]]
-        yield _hash_slice(part, offsets[first:last + 1] - offsets[first], classes)
+    for found in tokens(column, classes):
+        yield found.hashes, found.rows
 
 
-def _hash_slice(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _tokens_of(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Tokens:
     n = len(data)
     if not n:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+        none = np.zeros(0, dtype=np.int64)
+        return Tokens(data, none, none, none.astype(np.uint64), np.zeros(len(offsets), dtype=np.int64))
     kind = classes[data]
     begins = np.empty(n + 1, dtype=bool)
     begins[0] = True
@@ -101,8 +127,8 @@ def _hash_slice(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> t
     place = np.arange(n) - np.repeat(bounds, lengths)
     sums = np.add.reduceat(BYTE_VALUES[data] * powers[place], bounds)
     keep = kind[bounds] != 0
-    bounds, hashes = bounds[keep], _mix(sums[keep])
-    return hashes, np.searchsorted(bounds, offsets)
+    bounds = bounds[keep]
+    return Tokens(data, bounds, lengths[keep], _mix(sums[keep]), np.searchsorted(bounds, offsets))
 
 
 def shingle_hashes(tokens: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.bpe import decode_ids, encode_texts, tokenizer_file
@@ -10,6 +10,8 @@ from touchline.llm.decontaminate import benchmark_matches
 from touchline.llm.language_id import held_out, identify_language, train_language_model, vocabulary
 from touchline.llm.line_dedup import build_index, remove_repeated_lines
 from touchline.llm.near_duplicates import near_duplicate_groups
+from touchline.llm.personal_data import KINDS, TERM, disclosing_spans
+from touchline.llm.quality import score_quality, train_quality_model
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +61,29 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of benchmark items, one row for each document and item."""
     found = benchmark_matches(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def _span_text(kind: Column, span: Column) -> Column:
+    return F.concat_ws(":", kind, span["start"].cast("string"), span["end"].cast("string"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data, and terms that disclose it."""
+    found = disclosing_spans(_documents(spark, root))
+    base = F.transform("spans", lambda s: _span_text(s["kind"], s))
+    terms = F.transform("terms", lambda s: _span_text(F.lit(TERM), s))
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select(
+        F.col("id").alias("doc_id"), *counts,
+        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(base, terms), ",").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of each document; a fifth of them is held out of training."""
+    docs, labels = _documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    weights = train_quality_model(docs, labels.where(~held_out()))
+    scored = score_quality(docs.select("doc_id", "text"), weights)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

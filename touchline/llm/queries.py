@@ -9,6 +9,7 @@ from touchline.llm.bpe import decode_ids, encode_texts, tokenizer_file
 from touchline.llm.decontaminate import benchmark_matches
 from touchline.llm.language_id import held_out, identify_language, train_language_model, vocabulary
 from touchline.llm.line_dedup import build_index, remove_repeated_lines
+from touchline.llm.main_text import main_text
 from touchline.llm.near_duplicates import near_duplicate_groups
 from touchline.llm.personal_data import KINDS, TERM, disclosing_spans
 from touchline.llm.quality import score_quality, train_quality_model
@@ -87,3 +88,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     weights = train_quality_model(docs, labels.where(~held_out()))
     scored = score_quality(docs.select("doc_id", "text"), weights)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = main_text(spark.read.parquet(f"{root}/pages.parquet"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))

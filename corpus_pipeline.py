@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.bpe import decode_ids, encode_texts, tokenizer_file
+from touchline.llm.bpe import encode_texts, tokenizer_file
 from touchline.llm.decontaminate import without_benchmark
 from touchline.llm.language_id import held_out, identify_language, train_language_model, vocabulary
 from touchline.llm.line_dedup import build_index, remove_repeated_lines
@@ -52,8 +52,7 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded): the token ids of each text, and the text they stand for."""
-    definition = tokenizer_file()
-    made = decode_ids(encode_texts(docs.select("doc_id", "text"), definition), definition)
+    made = encode_texts(docs.select("doc_id", "text"), tokenizer_file(), decoded_col="decoded")
     return made.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 

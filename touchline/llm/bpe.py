@@ -26,13 +26,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from touchline.llm.token_hash import row_slices
+from touchline.llm.token_hash import row_slices, text_bytes
 from touchline.plans.publish import write_table
 
-CACHED_WORDS = 300_000
-SLICE_BYTES = 4 << 20
+CACHED_WORDS = 200_000
+WORDS_AT_ONCE = 10_000
+SLICE_BYTES = 2 << 20
 PIECE_CHARS = 50_000
 GAP = re.compile("[ \n]")
 
@@ -79,7 +81,10 @@ class WordEncoder:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         distinct = list(set().union(*split))
         new = [w for w in distinct if w not in self.known]
-        own = dict(zip(new, self._encode_words(new), strict=True)) if new else {}
+        own: dict[str, bytes] = {}
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start:start + WORDS_AT_ONCE]
+            own.update(zip(part, self._encode_words(part), strict=True))
         stored = [self.known[w] if w in self.known else own[w] for w in distinct]
         for word in new[:max(0, CACHED_WORDS - len(self.known))]:
             self.known[word] = own[word]
@@ -225,27 +230,50 @@ def _encode_long(docs: DataFrame, text_col: str, ids_col: str, definition: str,
     return docs.join(joined, "_row").drop("_row")
 
 
-def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "ids", piece_chars: int = PIECE_CHARS) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None, piece_chars: int = PIECE_CHARS,
+) -> DataFrame:
     """``docs`` with the token ids of every whole text; a NULL or empty text has none.
 
-    ``definition`` is the text of a tokenizer file.  A column already named
-    ``ids_col`` is replaced.
+    ``definition`` is the text of a tokenizer file.  With ``decoded_col`` the
+    text that the ids decode to is added in the same pass.  Columns that
+    already have these names are replaced.
     """
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        words, parts = encoder(definition), []
-        texts = texts.cast(pa.large_string()).fill_null("")
-        sizes = np.concatenate([[0], np.cumsum(pa.compute.binary_length(texts).to_numpy())])
-        for first, last in row_slices(sizes, SLICE_BYTES):
-            ids, bounds = words.encode(texts.slice(first, last - first).to_pylist())
-            parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    docs = docs.drop(ids_col)
+    docs = docs.drop(ids_col, *filter(None, [decoded_col]))
     long = F.coalesce(F.length(text_col) > piece_chars, F.lit(False))
-    short = docs.where(~long).withColumn(ids_col, encode(text_col))
-    return short.unionByName(_encode_long(docs.where(long), text_col, ids_col, definition, piece_chars))
+    place = docs.columns.index(text_col)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = encoder(definition)
+        for batch in batches:
+            _, sizes = text_bytes(batch.column(place))
+            for first, last in row_slices(sizes, SLICE_BYTES):
+                rows = batch.slice(first, last - first)
+                ids, bounds = words.encode(rows.column(place).to_pylist())
+                yield _with_tokens(rows, words, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), ids_col, decoded_col)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _with_tokens(batch.drop_columns([ids_col]), encoder(definition), batch.column(ids_col), ids_col, decoded_col)
+
+    schema = docs.schema.add(ids_col, T.ArrayType(T.IntegerType()))
+    in_pieces = _encode_long(docs.where(long), text_col, ids_col, definition, piece_chars).select(schema.names)
+    if decoded_col:
+        schema = schema.add(decoded_col, "string")
+        in_pieces = in_pieces.mapInArrow(decode, schema)
+    return docs.where(~long).mapInArrow(encode, schema).unionByName(in_pieces)
+
+
+def _with_tokens(rows: pa.RecordBatch, words: WordEncoder, ids: pa.ListArray, ids_col: str, decoded_col: str | None) -> pa.RecordBatch:
+    columns, names = [*rows.columns, ids], [*rows.schema.names, ids_col]
+    if decoded_col:
+        columns.append(_decoded(words, ids))
+        names.append(decoded_col)
+    return pa.RecordBatch.from_arrays(columns, names=names)
+
+
+def _decoded(words: WordEncoder, ids: pa.ListArray) -> pa.Array:
+    return pa.array((words.decode(row.values.to_numpy()) if row.is_valid else "" for row in ids), pa.string())
 
 
 def decode_ids(docs: DataFrame, definition: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -253,12 +281,6 @@ def decode_ids(docs: DataFrame, definition: str, ids_col: str = "ids", text_col:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        words = encoder(definition)
-
-        def texts() -> Iterator[str]:
-            for row in ids:
-                yield words.decode(row.values.to_numpy()) if row.is_valid else ""
-
-        return pa.array(texts(), pa.string())
+        return _decoded(encoder(definition), ids)
 
     return docs.withColumn(text_col, decode(ids_col))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.bpe import decode_ids, encode_texts, tokenizer_file
+from touchline.llm.bpe import encode_texts, tokenizer_file
 from touchline.llm.decontaminate import benchmark_matches
 from touchline.llm.language_id import held_out, identify_language, train_language_model, vocabulary
 from touchline.llm.line_dedup import build_index, remove_repeated_lines
@@ -36,7 +36,7 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text they decode to."""
-    made = decode_ids(encode_texts(docs.select("doc_id", "text"), definition), definition)
+    made = encode_texts(docs.select("doc_id", "text"), definition, decoded_col="decoded")
     return made.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

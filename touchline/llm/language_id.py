@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ WORD_BYTES = 32
 PIECE_BYTES = 12
 START = 1  # the byte that stands for the vocabulary's word-start mark
 UNSEEN = 1e-6  # probability of a byte that no piece covers
-SLICE_BYTES = 8 << 20
-SAMPLE_DOCS = 2_000
+SLICE_BYTES = 2 << 20
+WORDS_AT_ONCE = 20_000
+SAMPLE_DOCS = 1_000
 BASE = 0x5851F42D4C957F2D | 1
 SLOT_BITS = 20
 
@@ -134,6 +136,16 @@ class Words:
         return uses
 
 
+@lru_cache(maxsize=2)
+def _lookup(pieces: tuple[bytes, ...]) -> Pieces:
+    """One lookup table for each vocabulary and Python process."""
+    return Pieces(list(pieces))
+
+
+def _in_parts(count: int) -> list[slice]:
+    return [slice(i, i + WORDS_AT_ONCE) for i in range(0, count, WORDS_AT_ONCE)]
+
+
 def _distinct_words(texts: pa.Array):
     """Per slice of rows: distinct words as byte rows, their lengths, each word's place, rows' bounds."""
     for found in tokens(pc.utf8_lower(texts.cast(pa.large_string())), letter_classes(), SLICE_BYTES):
@@ -176,14 +188,17 @@ def train_language_model(
     of the id, so it is the same in every run.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id")).where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("n") < F.lit(sample_docs) * 1_000_000
-    sample = labelled.join(sizes, "lang").where(share).select("lang", "text")
+    # One row for each language, so that the texts left out are never shuffled.
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample_docs * 1_000_000 // n)])
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < (shares[F.col("lang")] if sizes else F.lit(0))
+    sample = labelled.where(drawn).select("lang", "text")
 
     def fit(key: tuple, rows: pa.Table) -> pa.Table:
-        lookup, parts = Pieces(pieces), []
+        lookup, parts = _lookup(tuple(pieces)), []
         for found, lengths, place, _ in _distinct_words(rows.column("text").combine_chunks()):
-            parts.append((Words(found, lengths, lookup), np.bincount(place, minlength=len(found)).astype(float)))
+            counts = np.bincount(place, minlength=len(found)).astype(float)
+            parts += [(Words(found[part], lengths[part], lookup), counts[part]) for part in _in_parts(len(found))]
         chances = np.full(lookup.size, 1 / lookup.size)
         for _ in range(rounds):
             uses = sum((words.expected(chances, counts) for words, counts in parts if words.count), np.zeros(lookup.size)) + 0.01
@@ -206,9 +221,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(texts: pa.Array) -> pa.Array:
-        lookup, scores = Pieces(model.pieces), []
+        lookup, scores = _lookup(tuple(model.pieces)), []
         for rows, lengths, place, bounds in _distinct_words(texts):
-            logs = Words(rows, lengths, lookup).totals(model.chances)[place]
+            logs = [Words(rows[part], lengths[part], lookup).totals(model.chances) for part in _in_parts(len(rows))]
+            logs = np.concatenate([*logs, np.zeros((0, len(model.languages)))])[place]
             sums = np.vstack([np.zeros(logs.shape[1]), np.cumsum(logs, axis=0)])
             scores.append(sums[bounds[1:]] - sums[bounds[:-1]])
         logs = np.vstack(scores) if scores else np.zeros((0, len(model.languages)))

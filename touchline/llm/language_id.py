@@ -24,14 +24,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.token_hash import letter_classes, tokens
+from touchline.llm.token_hash import letter_classes, row_slices, text_bytes, tokens
 
 WORD_BYTES = 32
 PIECE_BYTES = 12
 START = 1  # the byte that stands for the vocabulary's word-start mark
 UNSEEN = 1e-6  # probability of a byte that no piece covers
-SLICE_BYTES = 2 << 20
-WORDS_AT_ONCE = 20_000
+SLICE_BYTES = 1 << 20
+WORDS_AT_ONCE = 10_000
 SAMPLE_DOCS = 1_000
 BASE = 0x5851F42D4C957F2D | 1
 SLOT_BITS = 20
@@ -148,7 +148,9 @@ def _in_parts(count: int) -> list[slice]:
 
 def _distinct_words(texts: pa.Array):
     """Per slice of rows: distinct words as byte rows, their lengths, each word's place, rows' bounds."""
-    for found in tokens(pc.utf8_lower(texts.cast(pa.large_string())), letter_classes(), SLICE_BYTES):
+    _, sizes = text_bytes(texts)
+    slices = (pc.utf8_lower(texts.slice(first, last - first)) for first, last in row_slices(sizes, SLICE_BYTES))
+    for found in (found for rows in slices for found in tokens(rows, letter_classes(), 2 * SLICE_BYTES)):
         parts = -(-found.lengths // (WORD_BYTES - 1))
         first = np.cumsum(parts) - parts
         step = np.arange(parts.sum()) - np.repeat(first, parts)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def _mix(h: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline import queries as jobs
+from touchline.functions.text import name_key
 from touchline.oracles import ORACLE_SQL
 from touchline.plans import dashboard
 from touchline.plans.star import Star
@@ -28,11 +29,23 @@ def test_dashboard_filters_flow_to_facts(spark, small):
     out = dashboard.refresh(star, team=team, position="Forward", stage="Knockouts")
     teams = {r.item for r in out.where("measure IN ('team_finishing', 'fouls_per_match')").select("item").distinct().collect()}
     assert teams <= {team}
-    fwd = jobs.slice_star(spark, small).where(F.col("team_name") == team).select("edition_id", "player_key").distinct()
+    fwd = jobs.slice_star(spark, small).where(name_key("team_name") == name_key(F.lit(team))).select("edition_id", "player_key").distinct()
     players = {(r.edition_id, r.item) for r in out.where("measure = 'goals_above_expected'").collect()}
     assert players == {(r.edition_id, r.player_key) for r in fwd.collect()}
 
 
+def test_team_filter_keeps_quadrants_and_all_spellings(spark, small):
+    star = Star(Sources(spark, small))
+    team = star.fact_team_match.where(F.col("team").rlike(r"[^\\x00-\\x7F]")).select("team").first()["team"]
+    everything = dashboard.refresh(star).where((F.col("metric") == "quadrant") & (F.col("item") == team))
+    filtered = dashboard.refresh(star, team=team)
+    quadrants = filtered.where("metric = 'quadrant'")
+    assert sorted(map(tuple, quadrants.collect())) == sorted(map(tuple, everything.collect()))
+    goals = filtered.where("measure = 'goals_above_expected' AND metric = 'goals'").agg(F.sum("value")).first()[0]
+    rows = star.player_match_by_edition.where(name_key("team_name") == name_key(F.lit(team)))
+    assert goals == rows.where("player_key IS NOT NULL").agg(F.sum("goals")).first()[0]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

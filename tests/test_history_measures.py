@@ -62,3 +62,12 @@ def test_top_k_per_edition(spark):
     assert len(top) == 20
     first = [r for r in top if r.edition_id == 1 and r.rank == 1][0]
     assert (first.player_key, first.contributions) == ("P11", 3)
+
+
+def test_history_of_any_length_is_compared_whole(spark):
+    """Made-up history of 12,000 years, one goal per match more each year."""
+    years = spark.range(12_000).selectExpr("cast(id AS int) AS year", "cast(id AS decimal(8,3)) AS goals_per_match")
+    rates = spark.createDataFrame([(1, 11_990), (2, 0)], "edition_id long, rate int").selectExpr("edition_id", "cast(rate AS decimal(10,2)) AS rate")
+    above = history.periods_at_or_above(rates, years)
+    assert {r.edition_id: r["count"] for r in above.groupBy("edition_id").count().collect()} == {1: 10, 2: 12_000}
+    assert history.history_vs_current(rates, years).count() == 24_000

@@ -129,6 +129,16 @@ def test_merge_replaces_whole_editions(spark, small, scratch):
         assert once[n] == _rows(getattr(full, n))
 
 
+def test_merge_keeps_rows_of_no_known_match(spark, small, scratch):
+    first = publish.edition_batch(Sources(spark, small), F.col("edition_id") <= 1)
+    lost = first.raw("goals").limit(1).withColumns({"match_no": F.lit(-99).cast("long"), "goal_no": F.lit(-1).cast("long")})
+    first.override("goals", first.raw("goals").unionByName(lost))
+    store = VersionedStore(spark, scratch)
+    publish.build_star_schema(spark, first, store)
+    publish.merge_editions(spark, store, Star(publish.edition_batch(Sources(spark, small), F.col("edition_id") == 1)))
+    assert store.read("fact_goals").where("match_no = -99").count() == 1
+
+
 def test_load_sources_from_csv_matches_parquet(spark, small, scratch):
     import os
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import string
+import unicodedata
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,7 +41,19 @@ def test_decomposed_marks_are_removed(spark):
 def test_accent_table_is_one_to_one():
     assert len(ACCENTED) == len(UNACCENTED)
     assert len(set(ACCENTED)) == len(ACCENTED)
-    assert all(c in string.ascii_letters for c in UNACCENTED)
+    assert all(" WITH " not in unicodedata.name(c).replace(" WITH SMALL LETTER", "") for c in UNACCENTED)
+
+
+def test_every_marked_latin_letter_has_its_base():
+    bases = dict(zip(ACCENTED, UNACCENTED, strict=True))
+    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
+        name, first = unicodedata.name(chr(cp), ""), unicodedata.normalize("NFD", chr(cp))[0]
+        latin = name.startswith(("LATIN SMALL", "LATIN CAPITAL")) and "LAMBDA" not in name
+        if latin and " WITH " in name.replace(" WITH SMALL LETTER", ""):
+            assert bases[chr(cp)] not in bases, name  # applying the map again changes nothing
+            if first.isascii():
+                assert bases[chr(cp)] == first
+    assert "".join(bases[c] for c in "ǿǾƶƗȺǥǽøŁđ") == "oOzIAgæoLd"
     for ch in "ÁÉËÍÑÖØÚáéëíñöøúüŁł":
         assert ch in ACCENTED
 

@@ -8,20 +8,20 @@ restatements from them; the tests run both and compare.
 
 from __future__ import annotations
 
-from touchline.functions.text import STROKED_BASES, STROKED_LETTERS
+from touchline.functions.text import ACCENTED, UNACCENTED
 
 
 def key_sql(x: str) -> str:
     """Name key: NULL as '', accents removed, spaces trimmed, upper case."""
     return (
         f"upper(trim(translate(strip_accents(coalesce({x}, '')), "
-        f"'{STROKED_LETTERS}', '{STROKED_BASES}'), ' '))"
+        f"'{ACCENTED}', '{UNACCENTED}'), ' '))"
     )
 
 
 def fold_sql(x: str) -> str:
     """Accents removed, case and spacing kept."""
-    return f"translate(strip_accents({x}), '{STROKED_LETTERS}', '{STROKED_BASES}')"
+    return f"translate(strip_accents({x}), '{ACCENTED}', '{UNACCENTED}')"
 
 
 def title_sql(x: str) -> str:

@@ -9,44 +9,41 @@ added); the name key erases exactly those differences and nothing else.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin letters whose mark is part of the letter itself, so Unicode
-# decomposition does not separate it: stroked O, L, D, H, T, dotless i and
-# middle-dot L, each with its base letter, in the same order.
-STROKED_LETTERS = "ØøŁłĐđĦħŦŧıĿŀ"
-STROKED_BASES = "OoLlDdHhTtiLl"
+# Code point ranges that hold accented Latin letters: Latin-1 Supplement,
+# Latin Extended-A and -B with the phonetic letters, Latin Extended Additional,
+# -C and -D.
+_LATIN_RANGES = ((0x00C0, 0x02B0), (0x1E00, 0x1F00), (0x2C60, 0x2C80), (0xA720, 0xA800))
 
-# Code point ranges scanned for accented Latin letters: Latin-1 Supplement,
-# Latin Extended-A and -B, and Latin Extended Additional.
-_LATIN_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
+# Unicode names an accented letter after its base letter and its marks.
+_MARKED_LETTER = re.compile(r"(LATIN (?:SMALL|CAPITAL) LETTER .+?) WITH (?!SMALL LETTER)")
+
+LATIN_LETTERS = {
+    unicodedata.name(chr(cp), ""): chr(cp) for lo, hi in ((0x0041, 0x007B), *_LATIN_RANGES) for cp in range(lo, hi)
+}
 
 
 def _accent_table() -> tuple[str, str]:
-    """Build the one-to-one accent map by rule rather than by hand.
+    """Build the one-to-one accent map from the letters' Unicode names.
 
-    A letter maps to its base when its canonical decomposition is an ASCII
-    letter followed only by combining marks.  The stroked letters, which do
-    not decompose, are appended from the short list above.
+    A letter "with" any mark maps to the letter named before it, whether the
+    mark can be separated (as in e acute) or belongs to the letter (as in the
+    stroked o); so the ae with acute maps to the plain ae.  The dotless i is
+    named otherwise and added by hand.
     """
-    src, dst = [], []
+    src, dst = ["ı"], ["i"]
     for lo, hi in _LATIN_RANGES:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            parts = unicodedata.normalize("NFD", ch)
-            if (
-                len(parts) > 1
-                and parts[0].isascii()
-                and parts[0].isalpha()
-                and all(unicodedata.combining(c) for c in parts[1:])
-            ):
+        for ch in map(chr, range(lo, hi)):
+            marked = _MARKED_LETTER.match(unicodedata.name(ch, ""))
+            base = marked and LATIN_LETTERS.get(marked[1].replace("LETTER SMALL", "LETTER"))
+            if base:
                 src.append(ch)
-                dst.append(parts[0])
-    src.extend(STROKED_LETTERS)
-    dst.extend(STROKED_BASES)
+                dst.append(base)
     return "".join(src), "".join(dst)
 
 

@@ -1,7 +1,7 @@
 """Cleaning: name keys, canonical spellings, category case and key-based patches.
 
 Each operator is a ``DataFrame -> DataFrame`` function.  Lookups against the
-small lookup tables (teams, venues) are joins against a size-checked
+small lookup tables (teams, venues) are joins against a
 broadcast of a key -> canonical map, so the large side is never shuffled for
 them; every repair is idempotent.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions import sqltext
 from touchline.functions.text import name_key, title_case
-from touchline.operators.joins import checked_broadcast
 
 
 def add_name_key(df: DataFrame, col: str, out: str = "name_key", blank_as_null: bool = False) -> DataFrame:
@@ -55,18 +54,15 @@ def canonical_ignoring_case(reference: DataFrame, name_col: str) -> DataFrame:
     )
 
 
-def remap_columns(df: DataFrame, cols: Sequence[str], mapping: DataFrame, key_fn, checked: bool = False) -> DataFrame:
+def remap_columns(df: DataFrame, cols: Sequence[str], mapping: DataFrame, key_fn) -> DataFrame:
     """Replace each value of ``cols`` whose ``key_fn`` matches a map key.
 
     ``mapping`` holds ``(map_key, canonical)`` with unique keys; it is joined
-    once per column (broadcast when its size allows; pass ``checked`` when
-    that decision was already made, as by ``team_map``), and values without
-    a match are kept as read.
+    once per column, and values without a match are kept as read.
     """
-    small = mapping if checked else checked_broadcast(mapping)
     out = df
     for c in cols:
-        m = small.select(F.col("map_key").alias(f"__k_{c}"), F.col("canonical").alias(f"__v_{c}"))
+        m = mapping.select(F.col("map_key").alias(f"__k_{c}"), F.col("canonical").alias(f"__v_{c}"))
         out = (
             out.join(m, key_fn(F.col(c)) == F.col(f"__k_{c}"), "left")
             .withColumn(c, F.coalesce(F.col(f"__v_{c}"), F.col(c)))
@@ -79,13 +75,13 @@ TEAM_COLUMNS = ("home_team", "away_team", "winner")
 
 
 def team_map(teams: DataFrame) -> DataFrame:
-    """Name key -> team spelling, size-checked for broadcasting once."""
-    return checked_broadcast(canonical_by_key(teams, "team_name"))
+    """Name key -> team spelling."""
+    return canonical_by_key(teams, "team_name")
 
 
 def venue_map(venues: DataFrame) -> DataFrame:
-    """Lower-cased name -> venue spelling, size-checked for broadcasting once."""
-    return checked_broadcast(canonical_ignoring_case(venues, "stadium_name"))
+    """Lower-cased name -> venue spelling."""
+    return canonical_ignoring_case(venues, "stadium_name")
 
 
 def clean_team_names(df: DataFrame, teams: DataFrame, cols: Sequence[str] = TEAM_COLUMNS,
@@ -94,13 +90,13 @@ def clean_team_names(df: DataFrame, teams: DataFrame, cols: Sequence[str] = TEAM
 
     ``mapping`` may be a prepared ``team_map(teams)`` shared by several calls.
     """
-    return remap_columns(df, cols, team_map(teams) if mapping is None else mapping, name_key, checked=True)
+    return remap_columns(df, cols, team_map(teams) if mapping is None else mapping, name_key)
 
 
 def clean_stadiums(df: DataFrame, venues: DataFrame, cols: Sequence[str] = ("stadium",),
                    mapping: DataFrame | None = None) -> DataFrame:
     """Spell stadiums as the venue table does, matching while ignoring case."""
-    return remap_columns(df, cols, venue_map(venues) if mapping is None else mapping, F.lower, checked=True)
+    return remap_columns(df, cols, venue_map(venues) if mapping is None else mapping, F.lower)
 
 
 def remap_values(fixtures: DataFrame, teams: DataFrame, venues: DataFrame, with_changes: bool = False,
@@ -137,13 +133,10 @@ def patch_by_key(df: DataFrame, key: str, column: str, patches: DataFrame) -> Da
     """Overwrite ``column`` on the rows whose ``key`` a patch table names.
 
     ``patches`` holds (key, value) rows with unique keys, e.g. one goal
-    moved to another match.  It is joined once (broadcast when its size
-    allows); rows it does not name keep their value, and applying the same
+    moved to another match.  It is joined once; rows it does not name keep their value, and applying the same
     patches twice changes nothing.
     """
-    p = checked_broadcast(
-        patches.select(F.col(key).alias("__pk"), F.col(column).alias("__pv"), F.lit(True).alias("__hit"))
-    )
+    p = patches.select(F.col(key).alias("__pk"), F.col(column).alias("__pv"), F.lit(True).alias("__hit"))
     out = df.join(p, df[key] == p["__pk"], "left")
     return out.withColumn(column, F.when(F.col("__hit"), F.col("__pv")).otherwise(F.col(column))).select(*df.columns)
 

@@ -1,31 +1,10 @@
-"""Join helpers: size-checked broadcast and SQL ``NOT IN`` semantics.
-
-A side is broadcast only after its row count has been measured against a
-bound; beyond the bound the plain join is used and Spark picks a shuffle
-join (adaptive execution may still turn it into a broadcast at run time
-from the real shuffle sizes).
-"""
+"""Join helpers: SQL ``NOT IN`` semantics over equi-joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Row bound for broadcasting a lookup side.  Name maps and dimension
-# lookups of the fixed tables hold a few hundred rows.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
-
-    The count runs one small job over the (small) side; at most
-    ``max_rows + 1`` rows are counted, so an unexpectedly large side costs
-    no more than a bounded scan before falling back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def not_in_flag(member: Column, parent_rows: Column, parent_nulls: Column, value: Column) -> Column:
     """SQL ``value NOT IN (parent)`` from a membership flag and parent summary.

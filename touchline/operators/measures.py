@@ -178,7 +178,8 @@ def team_form(sides: DataFrame) -> DataFrame:
 
     ``sides`` are scored team-perspective rows carrying ``kickoff``.  The
     window is partitioned by edition and team, so each partition holds one
-    team's few matches of one edition.
+    team's few matches of one edition.  Points count in the group stage only,
+    so ``running_points`` is NULL after it.
     """
     w = Window.partitionBy("edition_id", "team").orderBy("kickoff", "match_no")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -186,7 +187,7 @@ def team_form(sides: DataFrame) -> DataFrame:
         "edition_id", "team", "match_no", "kickoff",
         F.row_number().over(w).cast("int").alias("game"),
         "outcome", "points",
-        F.sum("points").over(running).cast("bigint").alias("running_points"),
+        F.when(F.col("match_type") == "Group Stage", F.sum("points").over(running).cast("bigint")).alias("running_points"),
         F.coalesce(F.sum("goal_diff").over(running), F.lit(0)).cast("bigint").alias("running_goal_diff"),
     )
 
@@ -492,13 +493,13 @@ FROM r WHERE rn = 1"""
 
 TEAM_FORM_SQL = f"""
 WITH {sqltext.CLEAN_FIXTURES},
-s AS (SELECT edition_id, home_team AS team, match_no, kickoff, htg AS gf, atg AS ga FROM fxc
-      UNION ALL SELECT edition_id, away_team, match_no, kickoff, atg, htg FROM fxc),
+s AS (SELECT edition_id, home_team AS team, match_no, match_type, kickoff, htg AS gf, atg AS ga FROM fxc
+      UNION ALL SELECT edition_id, away_team, match_no, match_type, kickoff, atg, htg FROM fxc),
 p AS (SELECT *, CASE WHEN gf > ga THEN 'Win' WHEN gf = ga THEN 'Draw' ELSE 'Loss' END AS outcome,
         CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS points, gf - ga AS goal_diff FROM s)
 SELECT edition_id, team, match_no, kickoff,
   CAST(row_number() OVER w AS INT) AS game, outcome, points,
-  CAST(sum(points) OVER w AS BIGINT) AS running_points,
+  CASE WHEN match_type = 'Group Stage' THEN CAST(sum(points) OVER w AS BIGINT) END AS running_points,
   CAST(coalesce(sum(goal_diff) OVER w, 0) AS BIGINT) AS running_goal_diff
 FROM p WINDOW w AS (PARTITION BY edition_id, team ORDER BY kickoff, match_no
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

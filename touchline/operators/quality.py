@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from touchline.functions import sqltext
 from touchline.functions.text import fold_accents, has_non_ascii, name_key
 from touchline.operators.clean import canonical_by_key
-from touchline.operators.joins import checked_broadcast, not_in_flag
+from touchline.operators.joins import not_in_flag
 from touchline.sources.schemas import SOURCES
 
 
@@ -138,7 +138,7 @@ def orphan_rows(fixtures: DataFrame, teams: DataFrame, venues: DataFrame) -> Dat
     parents = teams.select(F.lit("team").alias("__kind"), F.col("team_name").alias("value")).unionByName(
         venues.select(F.lit("stadium").alias("__kind"), F.col("stadium_name").alias("value"))
     ).where(F.col("value").isNotNull()).distinct()
-    orphans = cells.join(checked_broadcast(parents), ["__kind", "value"], "left_anti")
+    orphans = cells.join(parents, ["__kind", "value"], "left_anti")
     return orphans.select("match_no", "column_name", "value").distinct()
 
 
@@ -271,10 +271,10 @@ def player_file_team_orphans(files: Mapping[str, DataFrame], teams: DataFrame) -
     counted = _one_row_per_name(files, "table_name", "team_name").groupBy("table_name", "team_name").agg(
         F.count("*").alias("rows")
     )
-    names = checked_broadcast(teams.select(F.col("team_name").alias("__t")).distinct())
+    names = teams.select(F.col("team_name").alias("__t")).distinct()
     with_member = counted.join(names, counted["team_name"] == names["__t"], "left")
     orphans = with_member.where(F.col("__t").isNull()).drop("__t")
-    canon = checked_broadcast(canonical_by_key(teams, "team_name"))
+    canon = canonical_by_key(teams, "team_name")
     out = orphans.join(
         canon, F.when(F.col("team_name").isNotNull(), name_key("team_name")) == canon["map_key"], "left"
     )
@@ -296,7 +296,7 @@ def encoding_check(teams: DataFrame, fixtures: DataFrame) -> DataFrame:
     )
     values = fixtures.select(F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("value"))
     per_value = values.where(F.col("value").isNotNull()).groupBy("value").agg(F.count("*").alias("n"))
-    hits = per_value.join(checked_broadcast(lookup), "value").groupBy("team_name").agg(
+    hits = per_value.join(lookup, "value").groupBy("team_name").agg(
         F.sum(F.when(F.col("__acc"), F.col("n"))).alias("acc"),
         F.sum(F.when(~F.col("__acc"), F.col("n"))).alias("pln"),
     )
@@ -319,8 +319,8 @@ def forbidden_values(goals: DataFrame, fixtures: DataFrame, teams: DataFrame, go
         F.lit("goal_type").alias("column_name"), F.col("goal_type").alias("value"),
     )
     cells = unpivot_columns(fixtures, ["home_team", "away_team", "winner"], keep=["match_no"])
-    names = checked_broadcast(teams.select(F.col("team_name").alias("__t")).distinct())
-    keys = checked_broadcast(teams.select(name_key("team_name").alias("__k")).distinct())
+    names = teams.select(F.col("team_name").alias("__t")).distinct()
+    keys = teams.select(name_key("team_name").alias("__k")).distinct()
     f = (
         cells.where(F.col("value").isNotNull())
         .join(names, F.col("value") == F.col("__t"), "left_anti")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.text import name_key
 from touchline.operators import measures
 from touchline.plans.star import Star
 from touchline.plans.storage import shared_dir
@@ -64,11 +65,18 @@ def refresh(star: Star, team: str | None = None, position: str | None = None, st
         fpm = fpm.where(F.col("match_type") == stage)
         goals = goals.join(stage_matches, "match_no", "left_semi")
         fixtures = fixtures.where(F.col("match_type") == stage)
+    # a quadrant compares a team with its whole edition, so the team filter comes after it
+    quadrants = measures.attack_defence_quadrants(ftm)
     if team is not None:
-        ftm = ftm.where(F.col("team") == team)
-        fpm = fpm.where(F.col("team_name") == team)
-        goals = goals.where(F.col("team") == team)
-        fixtures = fixtures.where((F.col("home_team") == team) | (F.col("away_team") == team))
+        # the player and goal files spell teams in several ways; the name key is the same for all
+        def of_team(column: str):
+            return name_key(column) == name_key(F.lit(team))
+
+        ftm = ftm.where(of_team("team"))
+        quadrants = quadrants.where(of_team("team"))
+        fpm = fpm.where(of_team("team_name"))
+        goals = goals.where(of_team("team"))
+        fixtures = fixtures.where(of_team("home_team") | of_team("away_team"))
     if position is not None:
         fpm = fpm.join(measures.role_keys(star.src.raw("players"), position), ["edition_id", "player_key"], "left_semi")
     if materialize:
@@ -93,8 +101,12 @@ def refresh(star: Star, team: str | None = None, position: str | None = None, st
         _long(measures.team_finishing(ftm), "teams", "team_finishing", "team", ["goals", "xg", "delta"]),
         _long(measures.win_rate_by_possession(ftm), "teams", "win_rate_by_possession", "band",
               ["decided", "wins", "win_rate"]),
-        _long(measures.attack_defence_quadrants(ftm).withColumn("quadrant", F.concat_ws("/", "attack", "defence_load")),
-              "teams", "attack_defence_quadrants", "team", ["scored", "conceded"]),
+        _long(quadrants, "teams", "attack_defence_quadrants", "team", ["scored", "conceded"]),
+        quadrants.select(
+            F.lit("teams").alias("page"), F.lit("attack_defence_quadrants").alias("measure"), "edition_id",
+            F.col("team").alias("item"), F.lit("quadrant").alias("metric"), F.lit(None).cast("double").alias("value"),
+            F.concat_ws("/", "attack", "defence_load").alias("text"),
+        ),
         _long(measures.fouls_per_match(ftm), "teams", "fouls_per_match", "team", ["matches", "fouls", "fouls_per_match"]),
         _headline(top_team, "teams", F.col("title")),
         # page 3: player performance

@@ -204,8 +204,8 @@ def merge_editions(spark: SparkSession, store: VersionedStore, batch: Star) -> s
     Editions are those of the batch's matches and players.  In every
     edition-scoped object the rows of those editions are removed (an anti
     join on edition_id, or on match_no through the old match dimension) and
-    the batch's rows of the same editions are added; other editions are
-    untouched.  The result is committed as a new version, so repeating a
+    the batch's rows of the same editions are added; all other rows, those
+    of no known edition included, are kept.  The result is committed as a new version, so repeating a
     merge gives the same rows and a stopped merge leaves the old version.
     """
     old_version = store.current()
@@ -220,8 +220,8 @@ def merge_editions(spark: SparkSession, store: VersionedStore, batch: Star) -> s
         .unionByName(new["dim_players"].select("edition_id"))
         .where(F.col("edition_id").isNotNull()).distinct()
     ).checkpoint(eager=True)
-    old_matches = old["dim_matches"].select("match_no", "edition_id")
-    new_matches = new["dim_matches"].select("match_no", "edition_id")
+    old_matches = old["dim_matches"].join(editions, "edition_id", "left_semi").select("match_no")
+    new_matches = new["dim_matches"].join(editions, "edition_id", "left_semi").select("match_no")
     version = new_version()
     written = {}
     for name in PUBLISHED:
@@ -232,9 +232,8 @@ def merge_editions(spark: SparkSession, store: VersionedStore, batch: Star) -> s
             keep = old[name].join(editions, "edition_id", "left_anti")
             df = keep.unionByName(new[name].join(editions, "edition_id", "left_semi"))
         else:
-            keep = old[name].join(old_matches, "match_no", "inner").join(editions, "edition_id", "left_anti")
-            add = new[name].join(new_matches, "match_no", "inner").join(editions, "edition_id", "left_semi")
-            df = keep.drop("edition_id").unionByName(add.drop("edition_id"))
+            keep = old[name].join(old_matches, "match_no", "left_anti")
+            df = keep.unionByName(new[name].join(new_matches, "match_no", "left_semi"))
         df = df.select(*new[name].columns)
         store.write(version, name, df)
         written[name] = df

@@ -165,7 +165,7 @@ def knockout_path(spark: SparkSession, root: str) -> DataFrame:
 def team_form(spark: SparkSession, root: str) -> DataFrame:
     """Each team's matches of an edition in kickoff order with running points and goal difference."""
     st = _star(spark, root)
-    sides = model.score_results(model.unpivot_sides(st.fixtures, ["edition_id", "match_no", "kickoff", "winner"]))
+    sides = model.score_results(model.unpivot_sides(st.fixtures, ["edition_id", "match_no", "match_type", "kickoff", "winner"]))
     return measures.team_form(sides)
 
 

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.token_hash import letter_classes, tokens
@@ -152,16 +152,22 @@ def _document_counts(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFr
 
 def disclosures(docs: DataFrame, observed: DataFrame, text_col: str = "text", least: float = GENERALISE_FROM) -> DataFrame:
     """(entity, term, disclosure) for terms that disclose at least that share of an entity."""
-    near = observed.select(F.explode("near").alias("n")).select("n.entity", "n.context", "n.term").distinct()
+    placed = observed.select("id", F.explode("near").alias("n")).select("id", "n.entity", "n.context", "n.term")
+    near = placed.drop("id").distinct()
     entities = near.groupBy("entity").agg(F.count_distinct("context").alias("seen")).where(F.col("seen") >= LEAST_OBSERVATIONS)
     together = near.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_OBSERVATIONS)
-    pairs = together.join(entities, "entity").withColumn("hash", _term_hash("term"))
-    pairs = write_table(docs.sparkSession, pairs, "term-pairs")
+    beside = placed.select("id", "term").distinct().groupBy("term").agg(F.count("*").alias("beside"))
     total = F.lit(float(max(observed.count(), 2)))
-    counted = pairs.join(_document_counts(docs, text_col, pairs), "hash")
-    texts = F.greatest("docs", "both")
-    shared = F.log(total * F.col("both") / (F.col("seen") * texts)) / F.log(F.greatest(total / F.col("seen"), F.lit(2.0)))
-    return counted.select("entity", "term", shared.alias("disclosure")).where(F.col("disclosure") >= least)
+
+    def share(texts: Column) -> Column:
+        return F.log(total * F.col("both") / (F.col("seen") * texts)) / F.log(F.greatest(total / F.col("seen"), F.lit(2.0)))
+
+    # A term is in at least as many texts as it is seen in beside any entity, which already rules out common words.
+    pairs = together.join(entities, "entity").join(beside, "term").where(share(F.greatest("both", "beside")) >= least)
+    pairs = write_table(docs.sparkSession, pairs.withColumn("hash", _term_hash("term")), "term-pairs")
+    counted = pairs.join(_document_counts(docs, text_col, pairs), "hash", "left")
+    disclosure = share(F.greatest("both", "beside", "docs")).alias("disclosure")
+    return counted.select("entity", "term", disclosure).where(F.col("disclosure") >= least)
 
 
 def disclosing_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

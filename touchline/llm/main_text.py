@@ -17,6 +17,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -49,38 +50,37 @@ class Element:
     skipped: bool
     region: int  # 0 body, 1 main, 2 article
     counted: bool  # whether its subtree may prove to be a template
-    blocks: list[int] = field(default_factory=list)
+    first: int  # the first text block inside it
 
 
 @dataclass
-class Block:
-    text: str
-    region: int
-    parts: list[int] = field(default_factory=list)
+class Page:
+    """The text blocks of a page's main part, and (hash, first block, end) of the containers around them."""
 
+    texts: list[str] = field(default_factory=list)
+    subtrees: list[tuple[int, int, int]] = field(default_factory=list)
 
-def page_blocks(page: str) -> list[Block]:
-    """The text blocks of a page's main part, each with the hashes of the containers around it."""
-    blocks: list[Block] = []
+
+def parse_page(page: str) -> Page:
+    texts: list[str] = []
+    regions: list[int] = []
+    subtrees: list[tuple[int, int, int]] = []
     words: list[str] = []
-    open_elements = [Element("", False, 0, False)]
+    open_elements = [Element("", False, 0, False, 0)]
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            for element in open_elements:
-                if element.counted:
-                    element.blocks.append(len(blocks))
-            blocks.append(Block(text, open_elements[-1].region))
+            texts.append(text)
+            regions.append(open_elements[-1].region)
 
     def close(depth: int) -> None:
         while len(open_elements) > depth:
             element = open_elements.pop()
-            if element.counted and element.blocks:
-                name = xxhash.xxh3_64_intdigest("\n".join([element.tag, *(blocks[i].text for i in element.blocks)]).encode("utf-8", "replace"))
-                for i in element.blocks:
-                    blocks[i].parts.append(name - (1 << 63))
+            if element.counted and element.first < len(texts):
+                name = xxhash.xxh3_64_intdigest("\n".join([element.tag, *texts[element.first:]]).encode("utf-8", "replace"))
+                subtrees.append((name - (1 << 63), element.first, len(texts)))
 
     at, end = 0, len(page)
     while at < end:
@@ -117,11 +117,13 @@ def page_blocks(page: str) -> list[Block]:
         region = max(top.region, 2 if tag == "article" else 1 if tag == "main" or "main" in marks else 0)
         skipped = top.skipped or tag in NOT_TEXT or bool(marks & NOT_TEXT_MARKS) or tag == "header" and region < 2
         plain = tag in TEXT_BLOCKS and region == 2 or tag in ("html", "body", "main", "article")
-        open_elements.append(Element(tag, skipped, region, not skipped and not plain))
+        open_elements.append(Element(tag, skipped, region, not skipped and not plain, len(texts)))
     end_block()
     close(1)
-    best = max((b.region for b in blocks), default=0)
-    return [b for b in blocks if b.region == best]
+    best = max(regions, default=0)
+    before = [0, *accumulate(r == best for r in regions)]
+    inside = [(name, before[first], before[end]) for name, first, end in subtrees if before[first] < before[end]]
+    return Page([t for t, r in zip(texts, regions, strict=True) if r == best], inside)
 
 
 def host(url_col: str):
@@ -137,19 +139,27 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     have an empty text.  Pages without a URL count as one host.
     """
 
-    @F.arrow_udf("array<struct<text: string, parts: array<long>>>")
-    def blocks(pages: pa.Array) -> pa.Array:
-        def rows() -> Iterator[list[dict]]:
+    @F.arrow_udf("struct<texts: array<string>, subtrees: array<struct<name: long, first: int, end: int>>>")
+    def parse(pages: pa.Array) -> pa.Array:
+        def rows() -> Iterator[dict]:
             for page in pages:
-                yield [{"text": b.text, "parts": b.parts} for b in page_blocks(page.as_py() or "")]
-
-        return pa.array(rows(), pa.list_(pa.struct([("text", pa.string()), ("parts", pa.list_(pa.int64()))])))
-
-    parsed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host(url_col).alias("host"), blocks(html_col).alias("blocks"))
-    parsed = write_table(pages.sparkSession, parsed, "page-blocks")
-    parts = parsed.select("id", "host", F.explode(F.array_distinct(F.flatten("blocks.parts"))).alias("part"))
-    templates = parts.groupBy("host", "part").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
-    found = parts.join(templates, ["host", "part"]).groupBy("id").agg(F.collect_set("part").alias("gone"))
-    kept = F.when(F.col("gone").isNull(), F.col("blocks.text")).otherwise(
-        F.filter("blocks", lambda b: ~F.arrays_overlap(b["parts"], "gone"))["text"])
-    return parsed.join(found, "id", "left").select("id", "url", F.array_join(kept, "\n").alias("text"))
+                found = parse_page(page.as_py() or "")
+                yield {"texts": found.texts, "subtrees": [dict(zip(("name", "first", "end"), t, strict=True)) for t in found.subtrees]}
+
+        subtree = pa.struct([("name", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
+        return pa.array(rows(), pa.struct([("texts", pa.list_(pa.string())), ("subtrees", pa.list_(subtree))]))
+
+    spark = pages.sparkSession
+    parsed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host(url_col).alias("host"), parse(html_col).alias("page"))
+    parsed = parsed.select(F.monotonically_increasing_id().alias("row"), "id", "url", "host", "page.texts", "page.subtrees")
+    parsed = write_table(spark, parsed, "page-blocks")
+
+    names = parsed.select("host", F.explode(F.array_distinct("subtrees.name")).alias("name"))
+    templates = names.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    placed = parsed.select("row", "host", F.inline("subtrees")).join(templates, ["host", "name"])
+    # Written first, so that Spark knows its size and moves the texts only if many pages have templates.
+    gone = write_table(spark, placed.groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("gone")), "page-templates")
+
+    own = F.filter("texts", lambda _, at: ~F.exists("gone", lambda g: (g["first"] <= at) & (at < g["end"])))
+    kept = F.when(F.col("gone").isNull(), F.col("texts")).otherwise(own)
+    return parsed.select("row", "id", "url", "texts").join(gone, "row", "left").select("id", "url", F.array_join(kept, "\n").alias("text"))

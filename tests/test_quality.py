@@ -5,7 +5,7 @@ from __future__ import annotations
 from builders import frame, match
 from pyspark.sql import functions as F
 
-from touchline.operators import quality
+from touchline.operators import model, quality
 from touchline.operators.joins import not_in_flag
 
 
@@ -115,9 +115,55 @@ def test_rows_not_in_both_null_modes(spark):
 def test_patch_by_key_is_idempotent(spark):
     from touchline.operators.clean import patch_by_key
 
-    goals = spark.createDataFrame([(187, 62), (188, 62), (189, 63)], "goal_no long, match_no long")
-    patches = spark.createDataFrame([(188, 64)], "goal_no long, match_no long")
+    goals = spark.createDataFrame([(501, 71), (502, 71), (503, 72)], "goal_no long, match_no long")
+    patches = spark.createDataFrame([(502, 75)], "goal_no long, match_no long")
     once = patch_by_key(goals, "goal_no", "match_no", patches)
-    assert sorted(tuple(r) for r in once.collect()) == [(187, 62), (188, 64), (189, 63)]
+    assert sorted(tuple(r) for r in once.collect()) == [(501, 71), (502, 75), (503, 72)]
     twice = patch_by_key(once, "goal_no", "match_no", patches)
     assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_fk_report_counts_rows_without_parent(spark):
+    children = spark.createDataFrame([(1, "x"), (1, "y"), (2, None), (3, "x"), (3, "x"), (None, "z")], "m long, p string")
+    matches = spark.createDataFrame([(1,), (2,), (None,)], "m long")
+    people = spark.createDataFrame([("x",), ("x",), ("Z",)], "p string")
+    got = quality.fk_report({"match": (children, "m", matches, "m"), "person": (children, "p", people, "p"), "none": (children.limit(0), "m", matches, "m")})
+    assert got.first().asDict() == {"match": 2, "person": 2, "none": 0}
+
+
+def test_star_relationships(spark):
+    fact = spark.createDataFrame([(1, "A"), (1, ""), (2, None), (4, "b"), (4, "B")], "m long, k string")
+    objects = {
+        "fact": fact, "empty": fact.limit(0),
+        "matches": spark.createDataFrame([(1,), (2,), (3,)], "m long"),
+        "people": spark.createDataFrame([("A",), ("A",), ("B",), (None,), (None,)], "k string"),
+    }
+    links = {"fact.m": "matches.m", "fact.k": "people.k", "empty.m": "matches.m"}
+    got = {r.child: tuple(r)[1:] for r in quality.star_relationships(objects, links).collect()}
+    assert got == {
+        "fact.m": ("matches.m", 5, 0, 2, 0, False),
+        "fact.k": ("people.k", 5, 1, 2, 1, False),
+        "empty.m": ("matches.m", 0, 0, 0, 0, True),
+    }
+
+
+def test_goal_team_orphans(spark):
+    teams = spark.createDataFrame([("Élan",), ("Boro",), ("Twin",), ("TWIN",)], "team_name string")
+    goals = spark.createDataFrame([("Elan", "Boro"), ("Elan", "twin"), ("Élan", "Nowhere"), ("Boro", "Elan"), (None, "Boro")], "scored_for string, scored_ag string")
+    got = {tuple(r) for r in quality.goal_team_orphans(goals, teams).collect()}
+    assert got == {("scored_for", "Elan", "Élan", 2), ("scored_ag", "twin", None, 1), ("scored_ag", "Nowhere", None, 1), ("scored_ag", "Elan", "Élan", 1)}
+
+
+def test_repaired_team_statistics(spark):
+    fixtures = frame(spark, "fixtures", [match(1, "Élan", "Boro", 1, 0), match(2, "Élan", "Twin", 0, 0), match(3, "Boro", "Twin", 2, 2)])
+    stats = frame(spark, "match_stats", [
+        dict(match_no=1, team="Elan", possession=60, shots=9), dict(match_no=1, team="ELAN", possession=61), dict(match_no=1, team="Boro", possession=40),
+        dict(match_no=2, team="ELAN", possession=11), dict(match_no=2, team="Élan", possession=55), dict(match_no=3, team="Élan", possession=1),
+    ])
+    fact = model.fact_team_match_repaired(fixtures, stats)
+    got = {(r.match_no, r.team): (r.possession, r.shots, r.repaired) for r in fact.collect()}
+    assert got == {
+        (1, "Élan"): (61, None, True), (1, "Boro"): (40, None, False), (2, "Élan"): (55, None, False),
+        (2, "Twin"): (None, None, False), (3, "Boro"): (None, None, False), (3, "Twin"): (None, None, False),
+    }
+    assert [tuple(r) for r in model.repair_coverage(fact).collect()] == [(1, 6, 4, 3)]

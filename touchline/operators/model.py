@@ -124,6 +124,35 @@ def fact_team_match(fixtures_clean: DataFrame, match_stats: DataFrame) -> DataFr
     )
 
 
+def fact_team_match_repaired(fixtures_clean: DataFrame, match_stats: DataFrame) -> DataFrame:
+    """The team-match fact, with statistics also found under another spelling of the team.
+
+    Names are compared by name key.  Of several spellings in one match the
+    side's own wins, else the first in code point order; values of different
+    rows are never mixed.  ``repaired`` marks sides whose statistics stand
+    under another spelling.
+    """
+    fact = fact_team_match(fixtures_clean, match_stats).drop(*MATCH_STAT_COLUMNS)
+    stats = match_stats.select(
+        F.col("match_no").alias("__match"), name_key("team").alias("__key"), F.col("team").alias("__spelling"), *MATCH_STAT_COLUMNS)
+    sides = fact.select("match_no", F.col("team").alias("__side")).withColumn("__side_key", name_key("__side"))
+    found = sides.join(stats, (F.col("match_no") == F.col("__match")) & (F.col("__side_key") == F.col("__key")))
+    differs = F.coalesce(F.col("__spelling") != F.col("__side"), F.lit(True)).alias("repaired")
+    best = found.groupBy("__match", "__side").agg(F.min(F.struct(differs, "__spelling", *MATCH_STAT_COLUMNS)).alias("__best"))
+    joined = fact.join(best, (fact["match_no"] == best["__match"]) & fact["team"].eqNullSafe(best["__side"]), "left")
+    return joined.select(
+        *[fact[c] for c in fact.columns], *[F.col(f"__best.{c}").alias(c) for c in MATCH_STAT_COLUMNS],
+        F.coalesce("__best.repaired", F.lit(False)).alias("repaired"),
+    )
+
+
+def repair_coverage(repaired: DataFrame) -> DataFrame:
+    """Per edition, sides without statistics before and after the repair of team names."""
+    empty = F.size(F.array_compact(F.array(*[F.col(c).cast("double") for c in MATCH_STAT_COLUMNS]))) == 0
+    return repaired.groupBy("edition_id").agg(
+        F.count("*").alias("sides"), F.count_if(empty | F.col("repaired")).alias("empty_before"), F.count_if(empty).alias("empty_after"))
+
+
 def dim_players(players: DataFrame) -> DataFrame:
     """Player dimension with ``player_key``; namesakes keep separate rows."""
     return players.select(

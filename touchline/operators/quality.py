@@ -9,7 +9,8 @@ aggregated to the control table's grain before they are joined to it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -210,6 +211,52 @@ def fk_report(edges: Mapping[str, tuple[DataFrame, str, DataFrame, str]]) -> Dat
     )
 
 
+def star_relationships(objects: Mapping[str, DataFrame], links: Mapping[str, str]) -> DataFrame:
+    """One row per link: unresolved children, and parents that are not unique.
+
+    ``links`` maps a child ``object.column`` to its parent ``object.column``.
+    NULL children are counted apart and are no orphans.  Every object is
+    read once and counted per value, so a value held by many rows crosses the
+    lookup as one row.
+    """
+    def counted(ends: Iterable[str], end: str) -> DataFrame:
+        columns: dict[str, list[str]] = {}
+        for name, column in (e.split(".") for e in dict.fromkeys(ends)):
+            columns.setdefault(name, []).append(column)
+        parts = []
+        for name, cols in columns.items():
+            cells = [F.struct(F.lit(f"{name}.{c}").alias(end), F.col(c).cast("string").alias("value")) for c in cols]
+            parts.append(objects[name].select(F.inline(F.array(*cells))).groupBy(end, "value").agg(F.count("*").alias(f"{end}_rows")))
+        return reduce(DataFrame.unionByName, parts)
+
+    children, parents = counted(links, "child"), counted(links.values(), "parent").where("value IS NOT NULL")
+    named = children.sparkSession.createDataFrame(list(links.items()), "child string, parent string")
+    met = children.join(named, "child").join(parents, ["parent", "value"], "left")
+    per_link = met.groupBy("child").agg(
+        F.sum("child_rows").alias("child_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("child_rows"))).alias("null_children"),
+        F.sum(F.when(F.col("value").isNotNull() & F.col("parent_rows").isNull(), F.col("child_rows"))).alias("orphans"),
+    )
+    repeated = parents.groupBy("parent").agg(F.count_if(F.col("parent_rows") > 1).alias("duplicate_parents"))
+    counts = ("child_rows", "null_children", "orphans", "duplicate_parents")
+    out = named.join(per_link, "child", "left").join(repeated, "parent", "left")
+    out = out.select("child", "parent", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return out.withColumn("valid", (F.col("orphans") == 0) & (F.col("duplicate_parents") == 0))
+
+
+def goal_team_orphans(goals: DataFrame, teams: DataFrame) -> DataFrame:
+    """Team names of ``goals`` that the team table does not hold, with the spelling it has for them.
+
+    ``goals`` holds distinct goals.  ``canonical`` is NULL if no team, or more
+    than one, has the name key.  NULL names are left out.
+    """
+    named = unpivot_columns(goals, ["scored_for", "scored_ag"]).where("value IS NOT NULL")
+    counted = named.groupBy("column_name", "value").agg(F.count("*").alias("goals"))
+    missing = counted.join(teams.select(F.col("team_name").alias("value")), "value", "left_anti")
+    known = missing.withColumn("map_key", name_key("value")).join(canonical_by_key(teams, "team_name"), "map_key", "left")
+    return known.select("column_name", "value", "canonical", "goals")
+
+
 def player_reference_resolution(refs: Mapping[str, DataFrame], players: DataFrame) -> DataFrame:
     """Per role: named references to players, and those no registered player answers.
 
@@ -486,18 +533,6 @@ WITH {sqltext.FTM}
 SELECT edition_id, count(*) AS row_count, count(*) FILTER (WHERE possession IS NULL) AS unmatched
 FROM ftm GROUP BY 1"""
 
-FK_REPORT_SQL = f"""
-WITH {sqltext.FTM}, {sqltext.FPM},
-dm AS (SELECT f.match_no, coalesce(v.canonical, f.stadium) AS stadium FROM fx f LEFT JOIN venue_map v ON v.k = lower(f.stadium)),
-dp AS (SELECT DISTINCT {sqltext.key_sql('player_name')} AS player_key FROM players)
-SELECT
-  (SELECT count(*) FROM ftm WHERE match_no IS NOT NULL AND match_no NOT IN (SELECT match_no FROM dm)) AS ftm_bad_match,
-  (SELECT count(*) FROM fpm WHERE match_no IS NOT NULL AND match_no NOT IN (SELECT match_no FROM dm)) AS fpm_bad_match,
-  (SELECT count(*) FROM fpm WHERE player_key IS NOT NULL AND player_key NOT IN (SELECT player_key FROM dp))
-    AS fpm_bad_player,
-  (SELECT count(*) FROM dm WHERE stadium IS NOT NULL AND stadium NOT IN (SELECT stadium_name FROM venues))
-    AS dim_bad_venue"""
-
 _SHOTS_BY_TEAM_SQL = """
 WITH fx AS (SELECT DISTINCT match_no, edition_id FROM fixtures),
 c AS (SELECT m.team, x.edition_id, sum(m.shots)::BIGINT AS computed

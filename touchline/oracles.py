@@ -49,7 +49,6 @@ ORACLE_SQL: dict[str, str] = {
     "orphan_count": quality.ORPHAN_COUNT_SQL,
     "player_reference_resolution": quality.PLAYER_REFERENCE_RESOLUTION_SQL,
     "join_coverage": quality.JOIN_COVERAGE_SQL,
-    "fk_report": quality.FK_REPORT_SQL,
     "reconcile_totals": quality.RECONCILE_TOTALS_SQL,
     "reconcile_totals_full": quality.RECONCILE_TOTALS_FULL_SQL,
     "reconcile_by_name": quality.RECONCILE_BY_NAME_SQL,

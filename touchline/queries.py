@@ -285,6 +285,42 @@ def fk_report(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+STAR_LINKS = {
+    "fact_team_match.match_no": "dim_matches.match_no",
+    "fact_player_match.match_no": "dim_matches.match_no",
+    "fact_goals.match_no": "dim_matches.match_no",
+    "fact_player_match.player_key": "dim_players.player_key",
+    "fact_goals.scorer_key": "dim_players.player_key",
+    "fact_goals.assist_key": "dim_players.player_key",
+    "dim_matches.stadium": "venues.stadium_name",
+    "fact_team_match.team": "teams.team_name",
+    "fact_goals.team": "teams.team_name",
+}
+
+
+def star_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each relationship of the star is one-to-many and leaves no child unresolved."""
+    return quality.star_relationships(_star(spark, root).objects(), STAR_LINKS)
+
+
+def goal_team_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Team names of the goal file that the team table spells differently or does not hold."""
+    st = _star(spark, root)
+    return quality.goal_team_orphans(st.src.unique("goals"), st.teams)
+
+
+def team_match_repaired_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The team-match fact with statistics found under any spelling of the team.
+
+    Writes the fact, and beside it each edition's count of sides without
+    statistics before and after the repair.
+    """
+    st = _star(spark, root)
+    fact = publish.write_table(spark, model.fact_team_match_repaired(st.fixtures, st.src.unique("match_stats")), "team_match_repaired")
+    publish.write_table(spark, model.repair_coverage(fact), "team_match_repair_coverage")
+    return fact
+
+
 def _stats_with_edition(st: Star) -> DataFrame:
     return st.src.unique("match_stats").join(st.match_editions.select("match_no", "edition_id"), "match_no")
 

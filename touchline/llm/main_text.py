@@ -121,7 +121,7 @@ def parse_page(page: str) -> Page:
     end_block()
     close(1)
     best = max(regions, default=0)
-    before = [0, *accumulate(r == best for r in regions)]
+    before = list(accumulate((r == best for r in regions), initial=0))
     inside = [(name, before[first], before[end]) for name, first, end in subtrees if before[first] < before[end]]
     return Page([t for t, r in zip(texts, regions, strict=True) if r == best], inside)
 

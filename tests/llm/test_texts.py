@@ -103,6 +103,18 @@ def test_main_text_without_templates(spark):
     assert (got[3], got[50], got[51]) == ("Page 3 & more\nTwo lines 3", "", "T\n1 < 2")
 
 
+def test_articles_served_often_are_no_templates(spark):
+    menu, story = "<div>Home About</div>", "<p>A long story about a river</p><p>and the bridge that crosses it</p>"
+    forms = ["<article><div class='entry'>{}</div></article>", "<main><div>{}</div></main>", "<body>{}"]
+    rows = [(f"copy {f} {i}", f"http://a{f}.example/{i % 6}", form.format(story)) for f, form in enumerate(forms) for i in range(12)]
+    rows += [(f"dated {i}", "http://b.example/", f"<body>{story}<p>Seen {i} times") for i in range(12)]
+    rows += [(f"other {i}", f"http://c.example/{i}", f"<body>{menu}<p>Page {i} has words of its own") for i in range(12)]
+    got = {r.id: r.text for r in main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    text = "A long story about a river\nand the bridge that crosses it"
+    assert {got[f"copy {f} {i}"] for f in range(3) for i in range(12)} == {text}
+    assert got["dated 3"] == f"{text}\nSeen 3 times" and got["other 3"] == "Page 3 has words of its own"
+
+
 def test_fingerprints_feel_edits_and_order(spark):
     words = [f"w{i}" for i in range(300)]
     text = " ".join(words)

@@ -6,9 +6,13 @@ says that they are menus, forms, adverts, comments and the like.
 
 What markup does not say, repetition does.  Containers in the remaining text
 are hashed as whole subtrees and counted for each host; a subtree that stands
-on many pages of its host belongs to the template and is deleted.  Plain
-paragraphs of an element marked as the article are the page's own words and
-stay however often they are repeated.
+on a good share of its host's different pages belongs to the template and is
+deleted.  Pages with the same main text are copies and count as one, so an
+article does not turn into a template by being served or captured often.
+
+Plain paragraphs of an element marked as the article are the page's own words
+and stay however often they are repeated.  So does any stretch that holds most
+of a page's main text: copies of an article may differ in a date or a counter.
 """
 
 from __future__ import annotations
@@ -42,6 +46,7 @@ CONTAINERS = {"div", "section", "article", "main", "header", "ul", "ol", "dl", "
 CLOSED_BY_BLOCKS = {"p"}
 CLOSED_BY_ITSELF = {"li", "dt", "dd", "tr", "option"}
 LEAST_PAGES = 10
+LEAST_SHARE = 0.05
 
 
 @dataclass
@@ -55,10 +60,17 @@ class Element:
 
 @dataclass
 class Page:
-    """The text blocks of a page's main part, and (hash, first block, end) of the containers around them."""
+    """The text blocks of a page's main part, and the containers around them.
+
+    Each container has its hash, its first block and the one after its last, and the characters before either.
+    """
 
     texts: list[str] = field(default_factory=list)
-    subtrees: list[tuple[int, int, int]] = field(default_factory=list)
+    subtrees: list[tuple[int, int, int, int, int]] = field(default_factory=list)
+
+
+def _hash(parts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(parts).encode("utf-8", "replace")) - (1 << 63)
 
 
 def parse_page(page: str) -> Page:
@@ -79,8 +91,7 @@ def parse_page(page: str) -> Page:
         while len(open_elements) > depth:
             element = open_elements.pop()
             if element.counted and element.first < len(texts):
-                name = xxhash.xxh3_64_intdigest("\n".join([element.tag, *texts[element.first:]]).encode("utf-8", "replace"))
-                subtrees.append((name - (1 << 63), element.first, len(texts)))
+                subtrees.append((_hash([element.tag, *texts[element.first:]]), element.first, len(texts)))
 
     at, end = 0, len(page)
     while at < end:
@@ -123,7 +134,21 @@ def parse_page(page: str) -> Page:
     best = max(regions, default=0)
     before = list(accumulate((r == best for r in regions), initial=0))
     inside = [(name, before[first], before[end]) for name, first, end in subtrees if before[first] < before[end]]
-    return Page([t for t, r in zip(texts, regions, strict=True) if r == best], inside)
+    own = [t for t, r in zip(texts, regions, strict=True) if r == best]
+    chars = list(accumulate(map(len, own), initial=0))
+    return Page(own, [(name, first, end, chars[first], chars[end]) for name, first, end in inside])
+
+
+def template_runs(found: list[dict], chars: int) -> list[dict]:
+    """Stretches of neighbouring template subtrees, without those that hold most of a page's ``chars`` characters."""
+    runs: list[dict] = []
+    for part in sorted(found, key=lambda f: (f["first"], -f["end"])):
+        if runs and part["first"] <= runs[-1]["end"]:
+            if part["end"] > runs[-1]["end"]:
+                runs[-1] |= {"end": part["end"], "upto": part["upto"]}
+        else:
+            runs.append(dict(part))
+    return [{"first": r["first"], "end": r["end"]} for r in runs if 2 * (r["upto"] - r["begin"]) <= chars]
 
 
 def host(url_col: str):
@@ -131,34 +156,47 @@ def host(url_col: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_pages: int = LEAST_PAGES) -> DataFrame:
+def main_text(
+    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE,
+) -> DataFrame:
     """(id, url, text) of every page: blocks in page order joined by line breaks.
 
-    A subtree is part of the template if it stands on ``least_pages`` pages of
-    the host or more.  Pages whose html is NULL, empty or holds no main text
-    have an empty text.  Pages without a URL count as one host.
+    A subtree is part of the template if it stands on ``least_share`` of the
+    host's different pages and on ``least_pages`` of them at least.  Pages whose
+    html is NULL, empty or holds no main text have an empty text.  Pages without
+    a URL count as one host.
     """
+    places = ("first", "end", "begin", "upto")
 
-    @F.arrow_udf("struct<texts: array<string>, subtrees: array<struct<name: long, first: int, end: int>>>")
+    @F.arrow_udf("struct<texts: array<string>, content: long, chars: long, subtrees: array<struct<name: long, first: int, end: int, begin: int, upto: int>>>")
     def parse(pages: pa.Array) -> pa.Array:
         def rows() -> Iterator[dict]:
             for page in pages:
                 found = parse_page(page.as_py() or "")
-                yield {"texts": found.texts, "subtrees": [dict(zip(("name", "first", "end"), t, strict=True)) for t in found.subtrees]}
+                subtrees = [dict(zip(("name", *places), t, strict=True)) for t in found.subtrees]
+                yield {"texts": found.texts, "content": _hash(found.texts), "chars": sum(map(len, found.texts)), "subtrees": subtrees}
+
+        subtree = pa.struct([("name", pa.int64()), *((p, pa.int32()) for p in places)])
+        return pa.array(rows(), pa.struct([("texts", pa.list_(pa.string())), ("content", pa.int64()), ("chars", pa.int64()), ("subtrees", pa.list_(subtree))]))
 
-        subtree = pa.struct([("name", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
-        return pa.array(rows(), pa.struct([("texts", pa.list_(pa.string())), ("subtrees", pa.list_(subtree))]))
+    @F.arrow_udf("array<struct<first: int, end: int>>")
+    def runs(found: pa.Array, chars: pa.Array) -> pa.Array:
+        made = [template_runs(f, c) for f, c in zip(found.to_pylist(), chars.to_pylist(), strict=True)]
+        return pa.array(made, pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])))
 
     spark = pages.sparkSession
     parsed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host(url_col).alias("host"), parse(html_col).alias("page"))
-    parsed = parsed.select(F.monotonically_increasing_id().alias("row"), "id", "url", "host", "page.texts", "page.subtrees")
+    parsed = parsed.select(F.monotonically_increasing_id().alias("row"), "id", "url", "host", "page.*")
     parsed = write_table(spark, parsed, "page-blocks")
 
-    names = parsed.select("host", F.explode(F.array_distinct("subtrees.name")).alias("name"))
-    templates = names.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
-    placed = parsed.select("row", "host", F.inline("subtrees")).join(templates, ["host", "name"])
+    names = parsed.select("host", "content", F.explode("subtrees.name").alias("name")).distinct()
+    often = names.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    hosts = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+    templates = often.join(hosts, "host").where(F.col("pages") >= least_share * F.col("all_pages")).select("host", "name")
+    placed = parsed.select("row", "host", "chars", F.inline("subtrees")).join(templates, ["host", "name"])
+    found = placed.groupBy("row", "chars").agg(F.collect_set(F.struct(*places)).alias("found"))
     # Written first, so that Spark knows its size and moves the texts only if many pages have templates.
-    gone = write_table(spark, placed.groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("gone")), "page-templates")
+    gone = write_table(spark, found.select("row", runs("found", "chars").alias("gone")), "page-templates")
 
     own = F.filter("texts", lambda _, at: ~F.exists("gone", lambda g: (g["first"] <= at) & (at < g["end"])))
     kept = F.when(F.col("gone").isNull(), F.col("texts")).otherwise(own)

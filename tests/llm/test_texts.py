@@ -77,6 +77,19 @@ def test_benchmark_passages_are_found_in_spite_of_edits(spark):
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_quotes_of_parts_of_items_are_found(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(1, 11))) for _ in range(900)]
+    words = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = [words(45) for _ in range(60)]
+    quotes = [(i, at := rng.randrange(32), item[at:at + 13]) for i, item in enumerate(items)]
+    docs = [(i, " ".join([*words(80), *quote, *words(80)])) for i, _, quote in quotes] + [(100 + i, " ".join(words(200))) for i in range(60)]
+    docs.append((200, f"so {' '.join(words(9))} is brief text here"))
+    benchmark = spark.createDataFrame([*((i, " ".join(item)) for i, item in enumerate(items)), (60, "is brief text")], "item_id long, text string")
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.id, r.item_id) for r in found) == [*((i, i) for i in range(60)), (200, 60)]
+
+
 def test_personal_data_by_form():
     # Made-up addresses and numbers.
     text = "a.b@x.example.org, 10.0.0.255, 10.0.0.256, 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-9999"

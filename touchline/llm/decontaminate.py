@@ -1,11 +1,13 @@
 """Benchmark passages in documents, found in spite of small edits.
 
-Benchmark items are cut into overlapping windows.  A window occurs in a text
-with at most ``e`` edits only if the two share at least
+A window of a benchmark item begins at each word and is 13 words long, or as
+many as fit into 64 bytes, so that every quote of 13 words holds a whole one.
+Items with less text are one window.  A window occurs in a text with at most ``e`` edits only if the two share at least
 ``length + 1 - q (e + 1)`` substrings of ``q`` characters lying close to one
 diagonal (the q-gram lemma).  So shared q-grams are counted in overlapping
 bands of diagonals, bands with too few are dropped, and the others are
-verified by an alignment confined to the band.
+verified by an alignment confined to the band.  As windows overlap a lot, hits
+are first counted for whole items and looked up by window only where they crowd.
 
 Letters are compared without ASCII case and white space as blanks.  The
 benchmark is the query set: it goes over all documents in blocks of items.
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 from touchline.llm.token_hash import SPACES, row_slices, text_bytes
 
 Q = 8
-WINDOW = 120
-STEP = 60
+WINDOW = 64
+WINDOW_WORDS = 13
+STEP = 8  # between windows that begin inside a long word, as in scripts without blanks
 EDIT_SHARE = 0.1
-LEAST_BYTES = 3 * Q
 TABLE_BITS = 22
 BLOCK_ITEMS = 2_000
 MATCHES = "id long, item_id long, start long, end long, edits long"
@@ -62,39 +64,65 @@ def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
 
 
+def cut_windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows of an item begin and end, both in rising order."""
+    inside = np.concatenate([[False], data != ord(" "), [False]])
+    begins, ends = np.flatnonzero(inside[1:-1] & ~inside[:-2]), np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
+    if not len(begins) or ends[-1] - begins[0] < Q:
+        return begins[:0], ends[:0]
+    word = np.cumsum(inside[1:-1] & ~inside[:-2]) - 1
+    at = np.flatnonzero(inside[1:-1])
+    at = at[(at - begins[word[at]]) % STEP == 0]
+    last = word[at] + WINDOW_WORDS - 1
+    by_words = np.where(last < len(ends), ends[np.minimum(last, len(ends) - 1)], len(data) + 1)
+    upto = np.minimum(at + WINDOW, by_words)
+    whole = (upto <= ends[-1]) & (upto - at >= Q)
+    return (at[whole], upto[whole]) if whole.any() else (begins[:1], ends[-1:])
+
+
+def _spread(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value beside every number from its ``first`` up to its ``end``."""
+    counts = end - first
+    return np.repeat(values, counts), np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+
+
 @dataclass
 class PassageIndex:
-    """Windows of benchmark items, and where each q-gram stands in them."""
+    """Benchmark items one after the other, their windows, and where each q-gram stands in them."""
 
-    items: np.ndarray  # item id of each window
-    windows: list[np.ndarray]
+    ids: np.ndarray
+    text: np.ndarray
+    item: np.ndarray  # the item's number for each window
+    begin: np.ndarray  # of each window in the text
+    end: np.ndarray
     budgets: np.ndarray
     needed: np.ndarray  # shared q-grams that a window must have
     grams: np.ndarray  # distinct q-grams, sorted
     first: np.ndarray  # where the places of each q-gram begin
-    window: np.ndarray
-    offset: np.ndarray
+    place: np.ndarray
     demands: list[tuple[int, int]]  # numbers of q-grams needed, and the longest window that needs so few
 
     @classmethod
     def of(cls, items: list[tuple[int, str]]) -> PassageIndex:
-        ids, windows = [], []
-        for item, text in items:
-            data = FOLD[np.frombuffer(text.encode(), dtype=np.uint8)]
-            last = max(0, len(data) - WINDOW)
-            for start in sorted({*range(0, last, STEP), last}):
-                ids.append(item)
-                windows.append(data[start:start + WINDOW])
-        budgets = np.array([edit_budget(len(w)) for w in windows], dtype=np.int64)
-        needed = np.array([len(w) for w in windows], dtype=np.int64) + 1 - Q * (budgets + 1)
-        demands = sorted(dict(sorted(zip(needed.tolist(), map(len, windows), strict=True))).items())
-        found = [q_grams(w) for w in windows]
-        grams = np.concatenate([*found, np.zeros(0, dtype=np.uint64)])
-        order = np.argsort(grams, kind="stable")
-        distinct, first = np.unique(grams[order], return_index=True)
-        window = np.repeat(np.arange(len(windows)), [len(g) for g in found])
-        offset = np.concatenate([*(np.arange(len(g)) for g in found), np.zeros(0, dtype=np.int64)])
-        return cls(np.array(ids, dtype=np.int64), windows, budgets, needed, distinct, np.append(first, len(grams)), window[order], offset[order], demands)
+        texts = [FOLD[np.frombuffer(text.encode(), dtype=np.uint8)] for _, text in items]
+        bounds = np.cumsum([0, *map(len, texts)])
+        cuts = [cut_windows(t) for t in texts]
+        none = np.zeros(0, dtype=np.int64)
+        begin = np.concatenate([none, *(b + at for (b, _), at in zip(cuts, bounds, strict=False))])
+        end = np.concatenate([none, *(e + at for (_, e), at in zip(cuts, bounds, strict=False))])
+        item = np.repeat(np.arange(len(items)), [len(b) for b, _ in cuts])
+        lengths = end - begin
+        budgets = np.array([edit_budget(n) for n in lengths.tolist()], dtype=np.int64)
+        needed = lengths + 1 - Q * (budgets + 1)
+        demands = sorted({n: int(lengths[needed == n].max()) for n in np.unique(needed).tolist()}.items())
+        text = np.concatenate([np.zeros(0, dtype=np.uint8), *texts])
+        grams = q_grams(text)
+        place = np.arange(len(grams))
+        place = place[np.searchsorted(end, place + Q) < np.searchsorted(begin, place, side="right")]  # inside some window
+        place = place[np.argsort(grams[place], kind="stable")]
+        distinct, first = np.unique(grams[place], return_index=True)
+        ids = np.array([i for i, _ in items], dtype=np.int64)
+        return cls(ids, text, item, begin, end, budgets, needed, distinct, np.append(first, len(place)), place, demands)
 
     def table(self) -> np.ndarray:
         """A small table that rules most other q-grams out."""
@@ -111,15 +139,24 @@ class PassageIndex:
         place = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         exact = self.grams[place] == grams[at]
         at, place = at[exact], place[exact]
-        counts = self.first[place + 1] - self.first[place]
-        spread = np.arange(counts.sum()) + np.repeat(self.first[place] - (np.cumsum(counts) - counts), counts)
-        window = self.window[spread]
-        band = (np.repeat(at, counts) - self.offset[spread] + WINDOW) // width
-        span = len(data) // width + WINDOW + 2
-        keys, shared = np.unique(np.concatenate([window * span + band, window * span + np.maximum(band - 1, 0)]), return_counts=True)
+        at, places = _spread(at, self.first[place], self.first[place + 1])
+        places = self.place[places]
+
+        # An item's places are numbers of their own, so a diagonal of the joined text belongs to one item nearly always.
+        band = (at - places + len(self.text)) // width
+        band, at, places = np.concatenate([band, np.maximum(band - 1, 0)]), np.tile(at, 2), np.tile(places, 2)
+        apart = len(data) + 2 * WINDOW + 4 * width
+        order = np.argsort(band * apart + at, kind="stable")
+        band, at, places = band[order], at[order], places[order]
+        dense = self._crowded(band * apart + at)
+        band, places = band[dense], places[dense]
+
+        hit, window = _spread(np.arange(len(places)), np.searchsorted(self.end, places + Q), np.searchsorted(self.begin, places, side="right"))
+        span = (len(data) + len(self.text)) // width + 2
+        keys, shared = np.unique(window * span + band[hit], return_counts=True)
         window, band = keys // span, keys % span
         enough = shared >= self.needed[window]
-        return window[enough], band[enough] * width - WINDOW, width
+        return window[enough], band[enough] * width - len(self.text) + self.begin[window[enough]], width
 
     def _crowded(self, at: np.ndarray) -> np.ndarray:
         """Hits with enough others near them for some window."""
@@ -159,7 +196,7 @@ def find_passages(texts: pa.Array, index: PassageIndex, table: np.ndarray) -> It
         window, diagonal, width = index.candidates(part, table)
         best: dict[tuple[int, int], list[int]] = {}
         for w, d in zip(window.tolist(), diagonal.tolist(), strict=True):
-            wanted, slack = index.windows[w], int(index.budgets[w])
+            wanted, slack = index.text[index.begin[w]:index.end[w]], int(index.budgets[w])
             middle = min(max(d + width + len(wanted) // 2, 0), len(part) - 1)
             row = int(np.searchsorted(rows, middle, side="right")) - 1
             start = max(d - slack, int(rows[row]))
@@ -168,7 +205,7 @@ def find_passages(texts: pa.Array, index: PassageIndex, table: np.ndarray) -> It
             edits = 0 if at >= 0 else banded_edits(wanted, region, 2 * (width + slack), slack)
             if edits <= slack:
                 begin = start + max(at, 0)
-                found = best.setdefault((row, int(index.items[w])), [begin, begin, edits])
+                found = best.setdefault((row, int(index.ids[index.item[w]])), [begin, begin, edits])
                 found[:] = min(found[0], begin), max(found[1], min(begin + len(wanted), int(rows[row + 1]))), max(found[2], edits)
         for (row, item), (start, end, edits) in best.items():
             own = part[rows[row]:end]
@@ -177,9 +214,9 @@ def find_passages(texts: pa.Array, index: PassageIndex, table: np.ndarray) -> It
 
 
 def passage_indexes(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", block_items: int = BLOCK_ITEMS) -> Iterator[PassageIndex]:
-    """Indexes over blocks of benchmark items.  Items without an id or of under ``LEAST_BYTES`` bytes are left out."""
+    """Indexes over blocks of benchmark items.  Items without an id are left out, and those of under ``Q`` bytes, a word at most."""
     block: list[tuple[int, str]] = []
-    items = benchmark.select(F.col(item_col).cast("long"), F.col(text_col)).where(F.col(item_col).isNotNull() & (F.octet_length(text_col) >= LEAST_BYTES))
+    items = benchmark.select(F.col(item_col).cast("long"), F.col(text_col)).where(F.col(item_col).isNotNull() & (F.octet_length(text_col) >= Q))
     for item, text in items.toLocalIterator():
         block.append((item, text))
         if len(block) == block_items:

@@ -109,6 +109,15 @@ def test_terms_that_disclose_an_entity(spark):
     assert disclosing_spans(docs).where("id >= 100 AND size(terms) > 0").count() == 0
 
 
+def test_disclosing_terms_go_wherever_they_stand(spark):
+    # Made-up notes: the nickname also stands far from the number, in other notes and in an address.
+    notes = [(i, f"{w} asked Zörblatt at +1 (555) 010-1234 about {w}s") for i, w in enumerate(["car", "tree", "cat", "map"])]
+    notes += [(10, "é\n\nLater ZÖRBLATT left"), (11, ""), (12, "Write to zörblatt or a@zoo.example")]
+    others = [(100 + i, f"{w} asked the office about {w}s") for i, w in enumerate(["car", "tree", "cat", "map"] * 40)]
+    masked = {r.doc_id: r.text for r in sanitise(spark.createDataFrame([*notes, *others], "doc_id long, text string")).collect()}
+    assert (masked[10], masked[11]) == ("é\n\nLater <word> left", "") and masked[12] == "Write to <word> or <email>"
+
+
 def test_main_text_without_templates(spark):
     page = '<body><header>Site</header><div><ul><li>Home<li>About</ul></div><div><p title="a>b">Page {0} &amp; <b>m</b>ore<p>Two<br>lines {0}<p>Share this</div><div class="comments">no</div>'
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)] + [(50, None, None), (51, "http://b.example", "<article><h1>T</h1><nav>x</nav><p>1 < 2</article>")]

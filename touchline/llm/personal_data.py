@@ -10,7 +10,8 @@ as a share of all the information the entity carries:
 
 The counts come from the whole corpus.  Copies of a passage count as one
 observation, and a term needs several.  Terms above a threshold are
-generalised, and those that all but name the entity are removed.
+generalised, and those that all but name the entity are removed, in every text
+and wherever they stand: the nickname tells whose number it was without it too.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.token_hash import letter_classes, tokens
+from touchline.llm.token_hash import letter_classes, row_slices, text_bytes, tokens
 from touchline.plans.publish import write_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -132,11 +133,17 @@ def _term_hash(column: str):
     return hashed(column)
 
 
-def _document_counts(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFrame:
-    """(hash, docs): in how many texts each of ``terms(hash)`` stands, and chance others."""
+def _wanted(terms: DataFrame) -> np.ndarray:
+    """A small table that rules out most words other than ``terms(hash)``."""
     slots = [r.slot for r in terms.select(F.pmod("hash", F.lit(FILTER_SLOTS)).alias("slot")).distinct().collect()]
     wanted = np.zeros(FILTER_SLOTS, dtype=bool)
     wanted[slots] = True
+    return wanted
+
+
+def _document_counts(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFrame:
+    """(hash, docs): in how many texts each of ``terms(hash)`` stands, and chance others."""
+    wanted = _wanted(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,6 +157,30 @@ def _document_counts(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFr
     return docs.select(text_col).mapInArrow(count, "hash long, docs long").groupBy("hash").agg(F.sum("docs").alias("docs"))
 
 
+def _places(docs: DataFrame, id_col: str, text_col: str, terms: DataFrame) -> DataFrame:
+    """(id, start, end, disclosure): everywhere that ``terms(term, disclosure)`` stand, in small letters, capitals or with a capital."""
+    forms = terms.select(F.explode(F.array("term", F.initcap("term"), F.upper("term"))).alias("term"), "disclosure")
+    forms = forms.withColumn("hash", _term_hash("term")).groupBy("hash").agg(F.max("disclosure").alias("disclosure"))
+    wanted = _wanted(forms)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, offsets = text_bytes(batch.column(1))
+            for (first, _), found in zip(row_slices(offsets), tokens(batch.column(1), letter_classes()), strict=True):
+                at = np.flatnonzero(wanted[found.hashes.view(np.int64) % FILTER_SLOTS])
+                if len(at):
+                    row = first + np.searchsorted(found.rows, at, side="right") - 1
+                    letters = np.concatenate([[0], np.cumsum((found.data & 0xC0) != 0x80)])
+                    start = letters[found.starts[at]] - letters[offsets[row] - offsets[first]]
+                    end = start + letters[found.starts[at] + found.lengths[at]] - letters[found.starts[at]]
+                    columns = [batch.column(0).take(pa.array(row)), *map(pa.array, (found.hashes[at].view(np.int64), start, end))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "hash", "start", "end"])
+
+    rows = docs.select(F.col(id_col).alias("id"), text_col)
+    found = rows.mapInArrow(find, f"id {rows.schema['id'].dataType.simpleString()}, hash long, start long, end long")
+    return found.join(forms, "hash").select("id", "start", "end", "disclosure")
+
+
 def disclosures(docs: DataFrame, observed: DataFrame, text_col: str = "text", least: float = GENERALISE_FROM) -> DataFrame:
     """(entity, term, disclosure) for terms that disclose at least that share of an entity."""
     placed = observed.select("id", F.explode("near").alias("n")).select("id", "n.entity", "n.context", "n.term")
@@ -171,18 +202,22 @@ def disclosures(docs: DataFrame, observed: DataFrame, text_col: str = "text", le
 
 
 def disclosing_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, spans, terms): personal data by form, and disclosing terms next to it.
+    """(id, spans, terms): personal data by form, and the terms that disclose any of it, wherever they stand.
 
     ``terms`` has start, end and disclosure of each, in order of place.  NULL
     and empty texts have neither.  Rows that share an id share their terms.
     """
     observed = write_table(docs.sparkSession, observations(docs, id_col, text_col), "personal-data")
     near = observed.select("id", F.explode("near").alias("n")).select("id", "n.entity", "n.term", "n.start", "n.end")
-    told = near.join(disclosures(docs, observed, text_col), ["entity", "term"])
+    disclosing = write_table(docs.sparkSession, disclosures(docs, observed, text_col), "disclosing-terms")
+    told = near.join(disclosing, ["entity", "term"]).select("id", "start", "end", "disclosure")
+    told = told.unionAll(_places(docs, id_col, text_col, disclosing))
     told = told.groupBy("id", "start", "end").agg(F.max("disclosure").alias("disclosure"))
     told = told.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms"))
     none = F.expr("cast(array() as array<struct<start: long, end: long, disclosure: double>>)")
-    return observed.select("id", "spans").join(told, "id", "left").withColumn("terms", F.coalesce("terms", none))
+    # A name inside an address goes with the address.
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return observed.select("id", "spans").join(told, "id", "left").withColumn("terms", F.coalesce(apart, none))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -118,6 +118,16 @@ def test_disclosing_terms_go_wherever_they_stand(spark):
     assert (masked[10], masked[11]) == ("é\n\nLater <word> left", "") and masked[12] == "Write to <word> or <email>"
 
 
+def test_terms_on_other_lines_and_in_equal_lines_disclose(spark):
+    # Made-up notes that all end with the same contact block; the last ones are copies.
+    block = "Zorblatt\nSome Street\n+1 (555) 010-1234"
+    notes = [(i, f"the {w} is on\n{block}") for i, w in enumerate(["car", "tree", "cat", "map"])]
+    copies = [(10 + i, "the car is on\nQuibbish\n+1 (555) 010-9999") for i in range(4)]
+    others = [(100 + i, f"the {w} is on some street") for i, w in enumerate(["car", "tree", "cat", "map"] * 40)]
+    masked = {r.doc_id: r.text for r in sanitise(spark.createDataFrame([*notes, *copies, *others], "doc_id long, text string")).collect()}
+    assert masked[1] == "the tree is on\n\nSome Street\n<phone>" and masked[10] == "the car is on\nQuibbish\n<phone>"
+
+
 def test_main_text_without_templates(spark):
     page = '<body><header>Site</header><div><ul><li>Home<li>About</ul></div><div><p title="a>b">Page {0} &amp; <b>m</b>ore<p>Two<br>lines {0}<p>Share this</div><div class="comments">no</div>'
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)] + [(50, None, None), (51, "http://b.example", "<article><h1>T</h1><nav>x</nav><p>1 < 2</article>")]

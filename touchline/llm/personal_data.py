@@ -8,8 +8,8 @@ as a share of all the information the entity carries:
 
     log(p(entity, term) / (p(entity) p(term))) / -log p(entity)
 
-The counts come from the whole corpus.  Copies of a passage count as one
-observation, and a term needs several.  Terms above a threshold are
+The counts come from the whole corpus.  Copies of a passage, told by a wide
+stretch of text around the entity, count as one observation, and a term needs several.  Terms above a threshold are
 generalised, and those that all but name the entity are removed, in every text
 and wherever they stand: the nickname tells whose number it was without it too.
 """
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,8 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NEAR = re.compile(r"[A-Za-z\u0080-\U0010ffff]+")
-CONTEXT_CHARS = 100
-CONTEXT_TERMS = 8
+CONTEXT_CHARS = 200
+PASSAGE_CHARS = 500
 FILTER_SLOTS = 1 << 20
 LEAST_OBSERVATIONS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
@@ -84,24 +85,27 @@ def personal_data(text: str) -> list[Span]:
 
 
 def _context(text: str, span: Span, taken: list[Span]) -> list[tuple[str, int, int]]:
-    """The nearest words on either side on the same line, without personal data."""
-    _, start, end = span
-    low = max(text.rfind("\n", 0, start) + 1, start - CONTEXT_CHARS)
-    line = text.find("\n", end)
-    high = min(len(text) if line < 0 else line, end + CONTEXT_CHARS)
+    """The words on either side, on other lines too, without personal data."""
+    low, high = max(0, span[1] - CONTEXT_CHARS), min(len(text), span[2] + CONTEXT_CHARS)
+    taken = [s for s in taken if s[1] < high and low < s[2]]
     words = [(m[0].lower(), *m.span()) for m in NEAR.finditer(text, low, high)]
     words = [w for w in words if not any(w[1] < b and a < w[2] for _, a, b in taken)]
-    before, after = [w for w in words if w[2] <= start], [w for w in words if w[1] >= end]
-    if before and low and before[0][1] == low and text[low - 1] != "\n":
-        before = before[1:]  # it may be cut
-    if after and high < len(text) and after[-1][2] == high and text[high] != "\n":
-        after = after[:-1]
-    return before[-CONTEXT_TERMS:] + after[:CONTEXT_TERMS]
+    if words and low and words[0][1] == low and NEAR.match(text[low - 1]):
+        words = words[1:]  # it is cut
+    if words and words[-1][2] == high and NEAR.match(text[high:high + 1]):
+        words = words[:-1]
+    return words
+
+
+def _passage(text: str, span: Span) -> int:
+    """A number for the text far around, by which copies are told."""
+    around = text[max(0, span[1] - PASSAGE_CHARS):span[2] + PASSAGE_CHARS]
+    return xxhash.xxh3_64_intdigest(" ".join(around.lower().split()).encode("utf-8", "replace")) - (1 << 63)
 
 
 def observations(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, spans, near): the personal data of each whole text, and the words around each piece of it."""
-    near = "struct<entity: string, context: string, term: string, start: long, end: long>"
+    near = "struct<entity: string, passage: long, term: string, start: long, end: long>"
 
     @F.arrow_udf(f"struct<spans: array<{SPAN}>, near: array<{near}>>")
     def observe(texts: pa.Array) -> pa.Array:
@@ -112,13 +116,12 @@ def observations(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for span in spans:
                 value = text[span[1]:span[2]]
                 entity = f"{span[0]}:{value.lower() if span[0] in ('email', 'ip') else _digits(value)}"
-                found = _context(text, span, spans)
-                context = " ".join(w for w, _, _ in found)
-                words += [{"entity": entity, "context": context, "term": w, "start": a, "end": b} for w, a, b in found]
+                passage = _passage(text, span)
+                words += [{"entity": entity, "passage": passage, "term": w, "start": a, "end": b} for w, a, b in _context(text, span, spans)]
             rows.append({"spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans], "near": words})
         place = [("start", pa.int64()), ("end", pa.int64())]
-        strings = [(k, pa.string()) for k in ("entity", "context", "term")]
-        return pa.array(rows, pa.struct([("spans", pa.list_(pa.struct([("kind", pa.string()), *place]))), ("near", pa.list_(pa.struct([*strings, *place])))]))
+        names = [("entity", pa.string()), ("passage", pa.int64()), ("term", pa.string())]
+        return pa.array(rows, pa.struct([("spans", pa.list_(pa.struct([("kind", pa.string()), *place]))), ("near", pa.list_(pa.struct([*names, *place])))]))
 
     made = docs.select(F.col(id_col).alias("id"), observe(text_col).alias("o"))
     return made.select("id", "o.spans", "o.near")
@@ -183,9 +186,9 @@ def _places(docs: DataFrame, id_col: str, text_col: str, terms: DataFrame) -> Da
 
 def disclosures(docs: DataFrame, observed: DataFrame, text_col: str = "text", least: float = GENERALISE_FROM) -> DataFrame:
     """(entity, term, disclosure) for terms that disclose at least that share of an entity."""
-    placed = observed.select("id", F.explode("near").alias("n")).select("id", "n.entity", "n.context", "n.term")
+    placed = observed.select("id", F.explode("near").alias("n")).select("id", "n.entity", "n.passage", "n.term")
     near = placed.drop("id").distinct()
-    entities = near.groupBy("entity").agg(F.count_distinct("context").alias("seen")).where(F.col("seen") >= LEAST_OBSERVATIONS)
+    entities = near.groupBy("entity").agg(F.count_distinct("passage").alias("seen")).where(F.col("seen") >= LEAST_OBSERVATIONS)
     together = near.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_OBSERVATIONS)
     beside = placed.select("id", "term").distinct().groupBy("term").agg(F.count("*").alias("beside"))
     total = F.lit(float(max(observed.count(), 2)))

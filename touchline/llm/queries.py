@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from touchline.llm.bpe import encode_texts, tokenizer_file
 from touchline.llm.decontaminate import benchmark_matches
+from touchline.llm.filter_audit import filter_interactions, repeats
 from touchline.llm.language_id import held_out, identify_language, train_language_model, vocabulary
 from touchline.llm.line_dedup import build_index, remove_repeated_lines
 from touchline.llm.main_text import main_text
 from touchline.llm.near_duplicates import near_duplicate_groups
 from touchline.llm.personal_data import KINDS, TERM, disclosing_spans
 from touchline.llm.quality import score_quality, train_quality_model
+from touchline.llm.sharding import assign_shards
+from touchline.plans.publish import write_table
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +97,40 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each web page."""
     texts = main_text(spark.read.parquet(f"{root}/pages.parquet"))
     return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's shard and slot in a shuffle into 24 shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = _documents(spark, root).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    dealt = assign_shards(sizes, shards=24, order=["doc_id", "text_crc32", "size"])
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_faults(docs: DataFrame) -> DataFrame:
+    """(doc_id, part, digest, A, B, C, D): whether each text is short, repetitive, loud, or holds code-like marks."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[ \t\n\x0B\f\r]+"), "")
+    counted = docs.select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.sha2(text, 256).alias("digest"),
+        F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("different"),
+        F.length(text).alias("chars"), F.length(F.regexp_replace(text, "[^A-Z]+", "")).alias("capitals"),
+        text.rlike("[#$%&*|]").alias("D"),
+    )
+    return counted.select(
+        "doc_id", "part", "digest", (F.col("words") < 50).alias("A"), (100 * F.col("different").cast("long") < 65 * F.col("words").cast("long")).alias("B"),
+        (100 * F.col("capitals").cast("long") > 5 * F.col("chars").cast("long")).alias("C"), "D")
+
+
+def filter_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and the good and toxic documents lost.
+
+    The filters: under 50 words (A), under 65% different words (B), over 5% capitals (C),
+    any of ``#$%&*|`` (D), and the text of a document with a smaller id (E).
+    """
+    faults = write_table(spark, document_faults(_documents(spark, root)), "document-faults")
+    labels = spark.read.parquet(f"{root}/labels.parquet").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    judged = repeats(faults, "doc_id", "digest", "E").join(labels, "doc_id", "left")
+    return filter_interactions(judged, {c: c for c in "ABCDE"}, "part", {"good_lost": "good", "toxic_lost": "toxic"})

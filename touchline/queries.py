@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.text import name_key
-from touchline.operators import approx, clean, fit, history, measures, model, quality
-from touchline.plans import dashboard, publish
+from touchline.operators import approx, clean, fit, history, measures, model, quality, repairs, strength
+from touchline.plans import dashboard, intake, publish
 from touchline.plans.star import Star
 from touchline.plans.storage import VersionedStore, fresh_dir
 from touchline.sources.readers import Sources
@@ -54,6 +54,13 @@ def patch_misfiled_goals(spark: SparkSession, root: str) -> DataFrame:
     return patched.select("goal_no", "match_no_before", "match_no", "patched")
 
 
+def repair_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of the match and goal tables that cleaning changes, before and after."""
+    s = Sources(spark, root)
+    log = repairs.repair_log(s.unique("fixtures"), s.unique("goals"), s.unique("teams"), s.unique("venues"))
+    return publish.write_table(spark, log, "repair_log")
+
+
 # --- model ------------------------------------------------------------------
 
 def unpivot_sides(spark: SparkSession, root: str) -> DataFrame:
@@ -169,6 +176,11 @@ def team_form(spark: SparkSession, root: str) -> DataFrame:
     return measures.team_form(sides)
 
 
+def schedule_adjusted_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's goal difference in an edition, adjusted for the strength of its opponents."""
+    return strength.schedule_adjusted_strength(_star(spark, root).fixtures)
+
+
 # --- match and goal measures ------------------------------------------------
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -497,6 +509,12 @@ def load_sources(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that go on and rows set aside, counted by table and reason; writes both."""
+    _, counts = intake.quarantine_bad_rows(Sources(spark, root), _store(spark, "intake"))
+    return counts
+
+
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Repair, model and publish the star; one row per published object with its size."""
     _, counts = publish.build_star_schema(spark, Sources(spark, root), _store(spark, "star"))

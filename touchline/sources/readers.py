@@ -7,6 +7,9 @@ Catalyst can prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -115,6 +118,12 @@ class Sources:
         self._raw[name] = self.raw(name).where(condition)
         return self
 
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> Sources:
+        """These sources with ``tables`` in place of the files of their names; the original stays as it is."""
+        out = copy(self)
+        out._raw = {**self._raw, **tables}
+        return out
+
     def override(self, name: str, df: DataFrame) -> Sources:
         """Use ``df`` in place of the file for ``name`` (for built inputs)."""
         self._raw[name] = df

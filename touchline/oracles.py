@@ -7,7 +7,7 @@ dashboard and the streams have no restatement here: their results are
 checked against exact or brute-force versions in the tests instead.
 """
 
-from touchline.operators import clean, history, measures, model, quality, quarantine, repairs
+from touchline.operators import clean, cube, history, measures, model, quality, quarantine, repairs
 from touchline.plans import publish
 
 ORACLE_SQL: dict[str, str] = {
@@ -69,6 +69,7 @@ ORACLE_SQL: dict[str, str] = {
     "history_comparison": history.HISTORY_COMPARISON_SQL,
     "quarantine_bad_rows": quarantine.QUARANTINE_BAD_ROWS_SQL,
     "repair_log": repairs.REPAIR_LOG_SQL,
+    "dashboard_cube": cube.DASHBOARD_CUBE_SQL,
     "load_sources": publish.LOAD_SOURCES_SQL,
     "build_star_schema": publish.BUILD_STAR_SCHEMA_SQL,
     "full_reload": publish.FULL_RELOAD_SQL,

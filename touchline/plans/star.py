@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators import clean, model
+from touchline.operators import clean, cube, model
 from touchline.sources.readers import Sources
 
 # The nine objects a published star holds: three dimensions, three facts,
@@ -105,6 +105,13 @@ class Star:
         fpm = self.fact_player_match.where(F.col("player_key").isNotNull())
         return fpm.join(self.match_editions, "match_no", "inner")
 
+    @cached_property
+    def player_views(self) -> DataFrame:
+        """Each player's totals under each choice of team, position and stage."""
+        rows = clean.clean_team_names(self.player_match_by_edition, self.teams, ("team_name",), mapping=self.team_map)
+        named = rows.withColumnsRenamed({"team_name": "team", "match_type": "stage", "gk_saves": "saves"})
+        return cube.player_views(named, self.src.raw("players"))
+
     @cached_property
     def goals_by_edition(self) -> DataFrame:
         """Goal-fact rows of known matches, plus edition_id."""

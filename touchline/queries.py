@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.text import name_key
-from touchline.operators import approx, clean, fit, history, measures, model, quality, repairs, strength
+from touchline.operators import approx, clean, cube, fit, history, measures, model, quality, repairs, strength
 from touchline.plans import dashboard, intake, publish
 from touchline.plans.star import Star
 from touchline.plans.storage import VersionedStore, fresh_dir
@@ -530,3 +530,8 @@ def full_reload(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard measure of the whole star, with each page's headline."""
     return dashboard.refresh(_star(spark, root))
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Stored totals and leading player for every choice of team, position and stage."""
+    return publish.write_table(spark, cube.dashboard_cube(_star(spark, root).player_views), "dashboard_cube")

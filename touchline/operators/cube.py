@@ -25,7 +25,7 @@ def player_positions(players: DataFrame) -> DataFrame:
     return roles.groupBy("edition_id", "player_key").agg(F.collect_set("playing_role").alias("positions"))
 
 
-def _choices(values: Column) -> Column:
+def choices(values: Column) -> Column:
     """The filter values that select a row: its own ones and ``All``."""
     return F.explode(F.array_distinct(F.array_append(F.coalesce(values, F.array().cast("array<string>")), F.lit(ALL))))
 
@@ -41,9 +41,9 @@ def player_views(player_match: DataFrame, players: DataFrame) -> DataFrame:
     sums = [F.sum(c).cast(t).alias(c) for c, t in SUMS.items()]
     totals = player_match.groupBy("edition_id", "team", "stage", "player_key").agg(F.count("*").alias("appearances"), *sums)
     placed = totals.join(player_positions(players), ["edition_id", "player_key"], "left")
-    dealt = placed.withColumn("position", _choices(F.col("positions")))
+    dealt = placed.withColumn("position", choices(F.col("positions")))
     for c in ("team", "stage"):
-        dealt = dealt.withColumn(c, _choices(F.array(c)))
+        dealt = dealt.withColumn(c, choices(F.array(c)))
     return dealt.groupBy("edition_id", *FILTERS, "player_key").agg(F.sum("appearances").alias("appearances"), *sums)
 
 

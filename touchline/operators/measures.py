@@ -23,26 +23,38 @@ def _sum0(col: str, cast: str = "bigint"):
     return F.coalesce(F.sum(F.col(col).cast(cast)), F.lit(0).cast(cast))
 
 
+def labels(totals: DataFrame) -> list[str]:
+    """The columns that say whose totals these are: the edition, and the stage and position if kept apart."""
+    return [c for c in ("stage", "position", "edition_id") if c in totals.columns]
+
+
 def _ratio(num, den):
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
 # --- team measures over the team-match fact -------------------------------
 
+def possession_totals(ftm: DataFrame, bands=POSSESSION_BANDS, by=()) -> DataFrame:
+    """Decided and won team-matches per possession band."""
+    rows = ftm.where(F.col("possession").isNotNull()).select(*by, range_band("possession", bands).alias("band"), "outcome")
+    return rows.where(F.col("band").isNotNull()).groupBy(*by, "band").agg(
+        F.count_if(F.col("outcome") != "Draw").alias("decided"),
+        F.count_if(F.col("outcome") == "Win").alias("wins"),
+    )
+
+
+def win_rate(totals: DataFrame) -> DataFrame:
+    """``possession_totals`` with the share of decided matches won."""
+    return totals.withColumn("win_rate", _ratio(F.col("wins"), F.col("decided")))
+
+
 def win_rate_by_possession(ftm: DataFrame, bands=POSSESSION_BANDS) -> DataFrame:
     """Share of decided team-matches won, per possession band.
 
     A decided row is any outcome but Draw (a shoot-out is a Draw; a missing
     score is a decided Loss).  Rows without possession are left out.
     """
-    rows = ftm.where(F.col("possession").isNotNull()).select(
-        range_band("possession", bands).alias("band"), "outcome"
-    ).where(F.col("band").isNotNull())
-    agg = rows.groupBy("band").agg(
-        F.count_if(F.col("outcome") != "Draw").alias("decided"),
-        F.count_if(F.col("outcome") == "Win").alias("wins"),
-    )
-    return agg.select("band", "decided", "wins", _ratio(F.col("wins"), F.col("decided")).alias("win_rate"))
+    return win_rate(possession_totals(ftm, bands))
 
 
 def possession_slice(ftm: DataFrame, match_type: str = "Knockouts", bands=POSSESSION_BANDS) -> DataFrame:
@@ -61,55 +73,61 @@ def possession_slice(ftm: DataFrame, match_type: str = "Knockouts", bands=POSSES
     )
 
 
-def team_totals(ftm: DataFrame) -> DataFrame:
-    """Per (edition_id, team): matches, goals, conceded, shots, fouls and xg."""
-    return ftm.groupBy("edition_id", "team").agg(
+def team_totals(ftm: DataFrame, by=("edition_id",)) -> DataFrame:
+    """Per team of an edition: matches, goals, conceded, shots, fouls and xg, and goals in matches with xg."""
+    return ftm.groupBy(*by, "team").agg(
         F.count("*").alias("matches"),
         _sum0("goals_for").alias("goals"),
         _sum0("goals_against").alias("conceded"),
         _sum0("shots").alias("shots"),
         _sum0("fouls").alias("fouls"),
         F.sum("xg").cast("decimal(18,2)").alias("xg"),
+        F.sum(F.when(F.col("xg").isNotNull(), F.col("goals_for"))).alias("xg_goals"),
     )
 
 
+def conversion(totals: DataFrame) -> DataFrame:
+    """Goals over shots from ``team_totals``; NULL without shots."""
+    ratio = F.when(F.col("shots") != 0, _ratio(F.col("goals"), F.col("shots")))
+    return totals.select(*labels(totals), "team", "goals", "shots", ratio.alias("conversion"))
+
+
 def shot_conversion(ftm: DataFrame) -> DataFrame:
     """Goals over shots per team and edition (NULL for no shots)."""
-    t = team_totals(ftm)
-    return t.select(
-        "edition_id", "team", "goals", "shots",
-        F.when(F.col("shots") != 0, _ratio(F.col("goals"), F.col("shots"))).alias("conversion"),
-    )
+    return conversion(team_totals(ftm))
+
+
+def finishing(totals: DataFrame, who: str = "team") -> DataFrame:
+    """Goals minus expected goals from team or player totals, in exact decimals."""
+    delta = (F.col("goals").cast("decimal(18,0)") - F.col("xg")).cast("decimal(18,2)")
+    return totals.select(*labels(totals), who, "goals", "xg", delta.alias("delta"))
 
 
 def team_finishing(ftm: DataFrame) -> DataFrame:
     """Goals minus expected goals per team and edition, in exact decimals."""
-    t = team_totals(ftm)
-    return t.select(
-        "edition_id", "team", "goals", "xg",
-        (F.col("goals").cast("decimal(18,0)") - F.col("xg")).cast("decimal(18,2)").alias("delta"),
-    )
+    return finishing(team_totals(ftm))
+
+
+def foul_rate(totals: DataFrame) -> DataFrame:
+    """Fouls per match from ``team_totals``."""
+    rate = _ratio(F.col("fouls"), F.col("matches"))
+    return totals.select(*labels(totals), "team", "matches", "fouls", rate.alias("fouls_per_match"))
 
 
 def fouls_per_match(ftm: DataFrame) -> DataFrame:
     """Fouls per match per team and edition; rows without statistics still count."""
-    t = team_totals(ftm)
-    return t.select(
-        "edition_id", "team", "matches", "fouls",
-        _ratio(F.col("fouls"), F.col("matches")).alias("fouls_per_match"),
-    )
+    return foul_rate(team_totals(ftm))
 
 
-def attack_defence_quadrants(ftm: DataFrame) -> DataFrame:
-    """Each team's scored and conceded goals against its edition's team means.
+def quadrants(totals: DataFrame) -> DataFrame:
+    """Scored and conceded goals from ``team_totals`` against the means of the edition's teams.
 
     Equal to the mean counts as high.  The means come from a window over
     the edition's teams (a few dozen rows per edition partition).
     """
-    t = team_totals(ftm)
-    w = Window.partitionBy("edition_id")
-    return t.select(
-        "edition_id", "team",
+    w = Window.partitionBy(*labels(totals))
+    return totals.select(
+        *labels(totals), "team",
         F.col("goals").alias("scored"),
         "conceded",
         F.when(F.col("goals") >= F.avg("goals").over(w), "high").otherwise("low").alias("attack"),
@@ -117,6 +135,11 @@ def attack_defence_quadrants(ftm: DataFrame) -> DataFrame:
     )
 
 
+def attack_defence_quadrants(ftm: DataFrame) -> DataFrame:
+    """Each team's scored and conceded goals against its edition's team means."""
+    return quadrants(team_totals(ftm))
+
+
 def leader(df: DataFrame, label: str, value: str, by=("edition_id",), title=None) -> DataFrame:
     """The row with the largest ``value`` in each ``by`` group, ties to the smallest ``label``.
 
@@ -129,21 +152,24 @@ def leader(df: DataFrame, label: str, value: str, by=("edition_id",), title=None
     return best if title is None else best.withColumn("title", title)
 
 
-def top_finding(ftm: DataFrame) -> DataFrame:
-    """Per edition, the team furthest above its expected goals, with a title.
+def best_finisher(totals: DataFrame) -> DataFrame:
+    """From ``team_totals``, the team furthest above its expected goals, with a title.
 
-    Only rows with expected goals count; ties go to the team first in binary
+    Only matches with expected goals count; ties go to the team first in binary
     order.  The title is ``<team> scored <delta> goals above expected``, the
     delta written exactly with two decimals (the text of a decimal(18,2)).
     """
-    rows = ftm.where(F.col("xg").isNotNull())
-    per_team = rows.groupBy("edition_id", "team").agg(
-        (F.sum(F.col("goals_for")).cast("decimal(18,0)") - F.sum("xg")).cast("decimal(18,2)").alias("delta")
-    )
+    delta = (F.col("xg_goals").cast("decimal(18,0)") - F.col("xg")).cast("decimal(18,2)")
+    per_team = totals.where(F.col("xg").isNotNull()).withColumn("delta", delta)
     title = F.concat(
         F.col("team"), F.lit(" scored "), F.col("delta").cast("string"), F.lit(" goals above expected"),
     )
-    return leader(per_team, "team", "delta", title=title).select("edition_id", "team", "delta", "title")
+    return leader(per_team, "team", "delta", by=labels(totals), title=title).select(*labels(totals), "team", "delta", "title")
+
+
+def top_finding(ftm: DataFrame) -> DataFrame:
+    """Per edition, the team furthest above its expected goals, with a title."""
+    return best_finisher(team_totals(ftm))
 
 
 def knockout_path(ftm: DataFrame) -> DataFrame:
@@ -199,49 +225,62 @@ def scored_matches(fixtures: DataFrame) -> DataFrame:
     return fixtures.where(F.col("htg").isNotNull() & F.col("atg").isNotNull())
 
 
-def headline_kpis(fixtures: DataFrame) -> DataFrame:
-    """Matches, goals and goals per match (2 places) per edition.
-
-    Editions whose matches all lack a score still appear, with 0 matches and
-    a NULL rate.
-    """
+def match_totals(fixtures: DataFrame, by=("edition_id",)) -> DataFrame:
+    """Scored matches and their goals per round (groups pooled); rounds without a score have 0."""
     scored = F.col("htg").isNotNull() & F.col("atg").isNotNull()
-    agg = fixtures.groupBy("edition_id").agg(
+    rounds = F.when(F.col("match_type") == "Group Stage", F.lit("Group Stage")).otherwise(F.col("group_name"))
+    return fixtures.groupBy(*by, rounds.alias("round")).agg(
         F.count_if(scored).alias("matches"),
         F.coalesce(F.sum(F.when(scored, F.col("htg") + F.col("atg")).cast("bigint")), F.lit(0).cast("bigint")).alias("goals"),
     )
+
+
+def kpis(totals: DataFrame) -> DataFrame:
+    """Matches, goals and goals per match (2 places) from ``match_totals``."""
+    agg = totals.groupBy(*labels(totals)).agg(F.sum("matches").alias("matches"), F.sum("goals").alias("goals"))
     return agg.select(
-        "edition_id", "matches", "goals",
+        *labels(totals), "matches", "goals",
         F.round(F.try_divide(F.col("goals").cast("decimal(20,0)"), F.col("matches").cast("decimal(20,0)")), 2)
         .cast("decimal(10,2)").alias("goals_per_match"),
     )
 
 
+def headline_kpis(fixtures: DataFrame) -> DataFrame:
+    """Matches, goals and goals per match (2 places) per edition.
+
+    Editions whose matches all lack a score still appear, with 0 matches and
+    a NULL rate.
+    """
+    return kpis(match_totals(fixtures))
+
+
+def round_averages(totals: DataFrame, min_matches: int = 2) -> DataFrame:
+    """Mean goals per match of each round with enough matches, from ``match_totals``."""
+    enough = totals.where(F.col("matches") >= min_matches)
+    return enough.select(*labels(totals), "round", "matches", _ratio(F.col("goals"), F.col("matches")).alias("avg_goals"))
+
+
 def goals_by_stage(fixtures: DataFrame, min_matches: int = 2) -> DataFrame:
     """Mean goals per match by stage (groups pooled), stages with enough matches."""
-    m = scored_matches(fixtures)
-    stage = F.when(F.col("match_type") == "Group Stage", F.lit("Group Stage")).otherwise(F.col("group_name"))
-    agg = m.groupBy("edition_id", stage.alias("stage")).agg(
-        F.count("*").alias("matches"),
-        F.avg((F.col("htg") + F.col("atg")).cast("double")).alias("avg_goals"),
-    )
-    return agg.where(F.col("matches") >= min_matches)
+    return round_averages(match_totals(fixtures), min_matches).withColumnRenamed("round", "stage")
 
 
 # --- goal measures over the goal fact -------------------------------------
 
-def goal_timing(goals_ed: DataFrame, n_bands: int = 7) -> DataFrame:
-    """Goals per band and edition, each against the edition's mean band.
+def goal_totals(goals_ed: DataFrame, by=("edition_id",)) -> DataFrame:
+    """Goals per fifteen-minute band."""
+    return goals_ed.groupBy(*by, "minute_bucket").agg(F.count("*").alias("goals"))
 
-    The mean is over all ``n_bands`` bands, empty ones included.
-    """
-    per_band = goals_ed.groupBy("edition_id", "minute_bucket").agg(F.count("*").alias("goals"))
-    w = Window.partitionBy("edition_id")
-    mean = F.sum("goals").over(w) / F.lit(float(n_bands))
-    return per_band.select(
-        "edition_id", "minute_bucket", "goals",
-        (F.col("goals") / mean - F.lit(1.0)).alias("vs_average"),
-    )
+
+def timing(totals: DataFrame, n_bands: int = 7) -> DataFrame:
+    """``goal_totals`` with each band against the mean over all ``n_bands`` bands, empty ones included."""
+    mean = F.sum("goals").over(Window.partitionBy(*labels(totals))) / F.lit(float(n_bands))
+    return totals.select(*labels(totals), "minute_bucket", "goals", (F.col("goals") / mean - F.lit(1.0)).alias("vs_average"))
+
+
+def goal_timing(goals_ed: DataFrame, n_bands: int = 7) -> DataFrame:
+    """Goals per band and edition, each against the edition's mean band."""
+    return timing(goal_totals(goals_ed), n_bands)
 
 
 def corrected_band():
@@ -283,30 +322,31 @@ def player_totals(fpm_ed: DataFrame) -> DataFrame:
 
 
 def _top_k(df: DataFrame, k: int, order) -> DataFrame:
-    """Rows ranked 1..k within each edition by ``order``.
+    """Rows ranked 1..k within each edition (and filter choice) by ``order``.
 
     ``row_number`` under a rank filter lets Spark keep only the top k per
     edition before the window's shuffle (a group limit), so no edition's
     whole ranking is materialised.
     """
-    w = Window.partitionBy("edition_id").orderBy(*order)
+    w = Window.partitionBy(*labels(df)).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def top_contributors(totals: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` players with the most goals plus assists, from ``player_totals``."""
+    t = totals.withColumn("contributions", F.col("goals") + F.col("assists"))
+    top = _top_k(t, k, [F.col("contributions").desc(), F.col("goals").desc(), F.col("player_key").asc()])
+    return top.select(*labels(totals), F.col("rank").cast("int"), "player_key", "goals", "assists", "contributions")
+
+
 def goal_contributions(fpm_ed: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` players of each edition by goals plus assists."""
-    t = player_totals(fpm_ed).withColumn("contributions", F.col("goals") + F.col("assists"))
-    top = _top_k(t, k, [F.col("contributions").desc(), F.col("goals").desc(), F.col("player_key").asc()])
-    return top.select("edition_id", F.col("rank").cast("int"), "player_key", "goals", "assists", "contributions")
+    return top_contributors(player_totals(fpm_ed), k)
 
 
 def goals_above_expected(fpm_ed: DataFrame) -> DataFrame:
     """Goals minus expected goals per player and edition, exact decimals."""
-    t = player_totals(fpm_ed)
-    return t.select(
-        "edition_id", "player_key", "goals", "xg",
-        (F.col("goals").cast("decimal(18,0)") - F.col("xg")).cast("decimal(18,2)").alias("delta"),
-    )
+    return finishing(player_totals(fpm_ed), "player_key")
 
 
 def group_vs_knockout(fpm_ed: DataFrame) -> DataFrame:
@@ -327,12 +367,16 @@ def role_keys(players: DataFrame, role: str) -> DataFrame:
     )
 
 
+def top_savers(totals: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` players with the most saves, from ``player_totals`` of goalkeepers."""
+    top = _top_k(totals, k, [F.col("saves").desc(), F.col("player_key").asc()])
+    return top.select(*labels(totals), F.col("rank").cast("int"), "player_key", "saves")
+
+
 def goalkeeper_saves(fpm_ed: DataFrame, players: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` goalkeepers of each edition by saves."""
     keepers = fpm_ed.join(role_keys(players, "Goalkeeper"), ["edition_id", "player_key"], "left_semi")
-    t = keepers.groupBy("edition_id", "player_key").agg(_sum0("gk_saves").alias("saves"))
-    top = _top_k(t, k, [F.col("saves").desc(), F.col("player_key").asc()])
-    return top.select("edition_id", F.col("rank").cast("int"), "player_key", "saves")
+    return top_savers(player_totals(keepers), k)
 
 
 def per_match_rates(fpm_ed: DataFrame) -> DataFrame:

@@ -1,126 +1,130 @@
-"""Refreshing every dashboard measure under the active filters.
-
-The dashboard has three pages (tournament overview, team performance,
-player performance).  Filters on team, playing position and stage flow
-from the dimensions to the facts only, as semi joins, and every measure is
-recomputed under them, together with each page's headline sentence, so a
-title can never contradict the filtered figures.  The result is one long
-table: page, measure, edition, item, metric and value.
+"""Refreshing every dashboard measure, for every choice of filters.
+
+The dashboard has three pages: tournament overview, team performance and
+player performance.  All can be filtered by team and stage, the last one by
+playing position too.  The facts are read once, into totals for each filter
+choice; every measure and every headline is then worked out from these
+small tables.  A headline thus never contradicts the figures below it, and
+changing a filter reads no fact again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import name_key
-from touchline.operators import measures
+from touchline.operators import clean, history, measures
+from touchline.operators.cube import ALL, choices
+from touchline.plans.publish import write_table
 from touchline.plans.star import Star
-from touchline.plans.storage import shared_dir
 
-LONG_COLUMNS = ("page", "measure", "edition_id", "item", "metric", "value", "text")
+LONG_COLUMNS = ("page", "measure", "stage", "position", "edition_id", "item", "metric", "value", "text")
+
+
+def dashboard_totals(star: Star) -> dict[str, DataFrame]:
+    """The small tables behind the dashboard, by name, not yet stored.
+
+    Each but ``standings`` and ``history`` has a row for every ``stage``, and
+    for every ``team`` that can be chosen, ``All`` included.
+    """
+    stage = choices(F.array("match_type"))
+    sides = star.fact_team_match.withColumn("stage", stage)
+    matches = star.fixtures.withColumn("stage", stage).withColumn("team", choices(F.array("home_team", "away_team")))
+    goals = clean.clean_team_names(star.fact_goals, star.teams, ("team",), mapping=star.team_map).join(star.match_editions, "match_no")
+    by = ("stage", "team", "edition_id")
+    return {
+        "matches": measures.match_totals(matches, by),
+        "teams": measures.team_totals(sides, ("stage", "edition_id")),
+        "possession": measures.possession_totals(sides.withColumn("team", choices(F.array("team"))), by=("stage", "team")),
+        "goals": measures.goal_totals(goals.withColumn("stage", stage).withColumn("team", choices(F.array("team"))), by),
+        "players": star.player_views,
+        "standings": star.dim_podium,
+        "history": star.edition_history,
+    }
+
 
+def store_totals(star: Star) -> dict[str, DataFrame]:
+    """``dashboard_totals`` written under the shared folder and read back."""
+    return {name: write_table(star.src.spark, df, f"dashboard-{name}") for name, df in dashboard_totals(star).items()}
 
-def _long(df: DataFrame, page: str, measure: str, item: str | None, metrics: list[str]) -> DataFrame:
-    """Stack ``metrics`` of a measure into (page, measure, edition, item, metric, value)."""
-    item_col = F.col(item).cast("string") if item else F.lit(None).cast("string")
-    edition = F.col("edition_id") if "edition_id" in df.columns else F.lit(None).cast("bigint")
-    stacked = df.select(
-        edition.alias("edition_id"), item_col.alias("item"),
-        F.inline(F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics
-        ])),
-    )
-    return stacked.select(
-        F.lit(page).alias("page"), F.lit(measure).alias("measure"), "edition_id", "item", "metric", "value",
-        F.lit(None).cast("string").alias("text"),
-    )
 
+def _page(df: DataFrame, page: str, measure: str, item: Column, values: Column, text: Column) -> DataFrame:
+    """The columns of the long form; ``values`` is an array of (metric, value)."""
+    def own(column: str, otherwise: Column) -> Column:
+        return (F.col(column) if column in df.columns else otherwise).alias(column)
 
-def _headline(df: DataFrame, page: str, text) -> DataFrame:
     return df.select(
-        F.lit(page).alias("page"), F.lit("headline").alias("measure"), "edition_id",
-        F.lit(None).cast("string").alias("item"), F.lit(None).cast("string").alias("metric"),
-        F.lit(None).cast("double").alias("value"), text.alias("text"),
-    )
+        F.lit(page).alias("page"), F.lit(measure).alias("measure"), own("stage", F.lit(ALL)), own("position", F.lit(ALL)),
+        own("edition_id", F.lit(None).cast("bigint")), item.cast("string").alias("item"), F.inline(values), text.alias("text"),
+    ).select(*LONG_COLUMNS)
 
 
-def refresh(star: Star, team: str | None = None, position: str | None = None, stage: str | None = None,
-            materialize: bool = True) -> DataFrame:
-    """All measures of the three pages under the given filters, long format.
+def _figures(df: DataFrame, page: str, measure: str, item: str | None, metrics: list[str], text: Column | None = None) -> DataFrame:
+    """One row for each of ``metrics``."""
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    none = F.lit(None).cast("string")
+    return _page(df, page, measure, F.col(item) if item else none, values, none if text is None else text)
 
-    ``team`` keeps the team's rows of the team, player and goal facts;
-    ``position`` keeps player rows whose key belongs to a registered player
-    of that role in the edition; ``stage`` keeps matches of that match type.
-    With ``materialize`` the filtered facts are checkpointed first, which
-    also cuts their lineage.
+
+def _headline(df: DataFrame, page: str, text: Column) -> DataFrame:
+    nothing = F.array(F.struct(F.lit(None).cast("string").alias("metric"), F.lit(None).cast("double").alias("value")))
+    return _page(df, page, "headline", F.lit(None), nothing, text)
+
+
+def _stage_split(players: DataFrame) -> DataFrame:
+    """Goal contributions of each player in the group stage and in the knockouts, under each choice of stage."""
+    own = players.where(F.col("stage") != ALL).withColumn("__own", F.col("stage")).withColumn("stage", choices(F.array("stage")))
+    contributions = F.col("goals") + F.col("assists")
+    return own.groupBy(*measures.labels(own), "player_key").agg(*[
+        F.coalesce(F.sum(F.when(F.col("__own") == stage, contributions)), F.lit(0)).alias(name)
+        for name, stage in (("group_stage", "Group Stage"), ("knockouts", "Knockouts"))])
+
+
+def refresh(totals: Mapping[str, DataFrame], team: str = ALL) -> DataFrame:
+    """All measures and headlines of the three pages, for every stage and position.
+
+    ``totals`` are those of ``dashboard_totals``; ``team`` chooses a team in any
+    spelling.  The result is one long table; its columns ``stage`` and
+    ``position`` say which choice a row belongs to.  A team's quadrant always
+    compares it with all teams of the edition.
     """
-    ftm = star.fact_team_match
-    fpm = star.player_match_by_edition
-    goals = star.goals_by_edition
-    fixtures = star.fixtures
-    if stage is not None:
-        stage_matches = star.dim_matches.where(F.col("match_type") == stage).select("match_no")
-        ftm = ftm.where(F.col("match_type") == stage)
-        fpm = fpm.where(F.col("match_type") == stage)
-        goals = goals.join(stage_matches, "match_no", "left_semi")
-        fixtures = fixtures.where(F.col("match_type") == stage)
-    # a quadrant compares a team with its whole edition, so the team filter comes after it
-    quadrants = measures.attack_defence_quadrants(ftm)
-    if team is not None:
-        # the player and goal files spell teams in several ways; the name key is the same for all
-        def of_team(column: str):
-            return name_key(column) == name_key(F.lit(team))
-
-        ftm = ftm.where(of_team("team"))
-        quadrants = quadrants.where(of_team("team"))
-        fpm = fpm.where(of_team("team_name"))
-        goals = goals.where(of_team("team"))
-        fixtures = fixtures.where(of_team("home_team") | of_team("away_team"))
-    if position is not None:
-        fpm = fpm.join(measures.role_keys(star.src.raw("players"), position), ["edition_id", "player_key"], "left_semi")
-    if materialize:
-        # every page reads these three filtered facts; store them once in the
-        # shared checkpoint folder instead of recomputing them per measure
-        shared_dir(ftm.sparkSession)
-        ftm, fpm, goals, fixtures = (df.checkpoint(eager=True) for df in (ftm, fpm, goals, fixtures))
-
-    kpis = measures.headline_kpis(fixtures)
-    top_team = measures.top_finding(ftm)
-    contrib = measures.goal_contributions(fpm)
+    def chosen(df: DataFrame) -> DataFrame:
+        return df.where(name_key("team") == name_key(F.lit(team)))
+
+    matches, goals, players, possession = (chosen(totals[n]).drop("team") for n in ("matches", "goals", "players", "possession"))
+    teams, quadrants, standings = totals["teams"], measures.quadrants(totals["teams"]), totals["standings"]
+    if team != ALL:
+        teams, quadrants, standings = chosen(teams), chosen(quadrants), chosen(standings)
+    kpis = measures.kpis(matches)
+    rates = kpis.where(F.col("stage") == ALL).select("edition_id", F.col("goals_per_match").alias("rate"))
+    leaders = measures.top_contributors(players)
+    keepers = players.join(players.where("position = 'Goalkeeper'").select("edition_id", "player_key").distinct(), ["edition_id", "player_key"], "left_semi")
     parts = [
-        # page 1: tournament overview
-        _long(kpis, "overview", "headline_kpis", None, ["matches", "goals", "goals_per_match"]),
-        _long(measures.goals_by_stage(fixtures), "overview", "goals_by_stage", "stage", ["matches", "avg_goals"]),
-        _long(measures.shot_conversion(ftm), "overview", "shot_conversion", "team", ["goals", "shots", "conversion"]),
-        _long(measures.goal_timing(goals), "overview", "goal_timing", "minute_bucket", ["goals", "vs_average"]),
         _headline(kpis, "overview", F.format_string(
-            "Edition %d: %d goals in %d matches, %s per match",
-            F.col("edition_id"), F.col("goals"), F.col("matches"), F.col("goals_per_match").cast("string"))),
-        # page 2: team performance
-        _long(measures.team_finishing(ftm), "teams", "team_finishing", "team", ["goals", "xg", "delta"]),
-        _long(measures.win_rate_by_possession(ftm), "teams", "win_rate_by_possession", "band",
-              ["decided", "wins", "win_rate"]),
-        _long(quadrants, "teams", "attack_defence_quadrants", "team", ["scored", "conceded"]),
-        quadrants.select(
-            F.lit("teams").alias("page"), F.lit("attack_defence_quadrants").alias("measure"), "edition_id",
-            F.col("team").alias("item"), F.lit("quadrant").alias("metric"), F.lit(None).cast("double").alias("value"),
-            F.concat_ws("/", "attack", "defence_load").alias("text"),
-        ),
-        _long(measures.fouls_per_match(ftm), "teams", "fouls_per_match", "team", ["matches", "fouls", "fouls_per_match"]),
-        _headline(top_team, "teams", F.col("title")),
-        # page 3: player performance
-        _long(contrib, "players", "goal_contributions", "player_key", ["rank", "goals", "assists", "contributions"]),
-        _long(measures.goals_above_expected(fpm), "players", "goals_above_expected", "player_key",
-              ["goals", "xg", "delta"]),
-        _long(measures.group_vs_knockout(fpm), "players", "group_vs_knockout", "player_key",
-              ["group_stage", "knockouts"]),
-        _long(measures.goalkeeper_saves(fpm, star.src.raw("players")), "players", "goalkeeper_saves", "player_key",
-              ["rank", "saves"]),
-        _headline(contrib.where(F.col("rank") == 1), "players", F.format_string(
-            "%s led with %d goal contributions", F.col("player_key"), F.col("contributions"))),
+            "Edition %d: %d goals in %d matches, %s per match", "edition_id", "goals", "matches", F.col("goals_per_match").cast("string"))),
+        _figures(kpis, "overview", "headline_kpis", None, ["matches", "goals", "goals_per_match"]),
+        _figures(measures.round_averages(matches), "overview", "goals_by_stage", "round", ["matches", "avg_goals"]),
+        _figures(measures.conversion(teams), "overview", "shot_conversion", "team", ["goals", "shots", "conversion"]),
+        _figures(measures.timing(goals), "overview", "goal_timing", "minute_bucket", ["goals", "vs_average"]),
+        _figures(standings, "overview", "final_standings", "team", ["pos_order"], F.col("position")).withColumn("position", F.lit(ALL)),
+        _figures(totals["history"], "overview", "past_editions", "year", ["matches", "goals", "goals_per_match"], F.col("champion")),
+        _figures(history.history_comparison(rates, totals["history"]), "overview", "history_comparison", None,
+                 ["goals_per_match", "highest_since", "era_rate", "all_time_rate"]),
+        _headline(measures.best_finisher(teams), "teams", F.col("title")),
+        _figures(measures.finishing(teams), "teams", "team_finishing", "team", ["goals", "xg", "delta"]),
+        _figures(measures.win_rate(possession), "teams", "win_rate_by_possession", "band", ["decided", "wins", "win_rate"]),
+        _figures(quadrants, "teams", "attack_defence_quadrants", "team", ["scored", "conceded"], F.concat_ws("/", "attack", "defence_load")),
+        _figures(measures.foul_rate(teams), "teams", "fouls_per_match", "team", ["matches", "fouls", "fouls_per_match"]),
+        _headline(leaders.where("rank = 1"), "players", F.format_string("%s led with %d goal contributions", "player_key", "contributions")),
+        _figures(leaders, "players", "goal_contributions", "player_key", ["rank", "goals", "assists", "contributions"]),
+        _figures(measures.finishing(players, "player_key"), "players", "goals_above_expected", "player_key", ["goals", "xg", "delta"]),
+        _figures(_stage_split(players), "players", "group_vs_knockout", "player_key", ["group_stage", "knockouts"]),
+        _figures(measures.top_savers(keepers), "players", "goalkeeper_saves", "player_key", ["rank", "saves"]),
     ]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*LONG_COLUMNS)
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -528,8 +528,8 @@ def full_reload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Every dashboard measure of the whole star, with each page's headline."""
-    return dashboard.refresh(_star(spark, root))
+    """Every dashboard measure and headline, for all data and for every stage and position."""
+    return dashboard.refresh(dashboard.store_totals(_star(spark, root)))
 
 
 def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.llm.bpe import Run, decode_ids, encode_texts, encoder, join_runs, tokenizer_file
 from touchline.llm.decontaminate import benchmark_matches, without_benchmark
 from touchline.llm.language_id import Pieces, Words, held_out, identify_language, train_language_model, vocabulary
-from touchline.llm.main_text import main_text
+from touchline.llm.main_text import main_text, parse_page
 from touchline.llm.order_minhash import fingerprint, likeness
 from touchline.llm.personal_data import disclosing_spans, personal_data, sanitise
 from touchline.llm.quality import score_quality, train_quality_model
@@ -147,6 +147,32 @@ def test_articles_served_often_are_no_templates(spark):
     assert got["dated 3"] == f"{text}\nSeen 3 times" and got["other 3"] == "Page 3 has words of its own"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='page right-sidebar'><div>{}</div>", "<body><article class='post comments-open'>{}</article>",
+    "<body><div class='elementor-widget-container'>{}</div>", "<body><div class='has-sidebar'>{}</div><div class='sidebar'>x</div>",
+    "<body><div class='sidebar'><main>{}</main></div>", "<body><div><svg/>{}</div><div class='site-footer'>x</div>",
+    "<body><article>{}</article><div id='comments' class='comments-area'><article class='comment'><p>Nice, and longer than the story itself</p></article></div>",
+    "<body><div class='right-sidebar'>x</div><p>{}</p><div class='cookie-notice'>y</div><svg><text>z</text></svg>",
+    "<body><nav>x</nav><main><header><h1>{}</h1></header><form>y</form></main>", "<body><div class='notice'>{}</div>",
+])
+def test_classes_never_take_the_article(page):
+    assert parse_page(page.format("A short story")).texts == ["A short story"]
+
+
+def test_a_menu_longer_than_the_article_is_a_template(spark):
+    links = "".join(f"<li><a href='/{i}'>Chapter {i} of the long guide</a>" for i in range(20))
+    rows = [(i, f"http://a.example/{i}", f"<body><div><ul>{links}</ul></div><div><p>Page {i} is short</div>") for i in range(30)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"Page {i} is short" for i in range(30)}
+    assert main_text(spark.createDataFrame(rows, "page_id long, url string, html string").limit(0)).count() == 0
+
+
+def test_very_long_pages_stay_whole(spark):
+    page = "<body><article>" + "<p>word &lt; word</p>\n" * 60_000
+    text = main_text(spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")).first().text
+    assert text == "\n".join(["word < word"] * 60_000)
+
+
 def test_fingerprints_feel_edits_and_order(spark):
     words = [f"w{i}" for i in range(300)]
     text = " ".join(words)

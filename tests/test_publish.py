@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from builders import frame, match
 from pyspark.sql import functions as F
@@ -129,6 +131,44 @@ def test_merge_replaces_whole_editions(spark, small, scratch):
         assert once[n] == _rows(getattr(full, n))
 
 
+def _files(folder):
+    return {str(p): p.stat().st_mtime_ns for p in pathlib.Path(folder).rglob("*.parquet")}
+
+
+def test_merge_writes_only_the_groups_it_touches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(publish, "EDITIONS_PER_GROUP", 2)
+    # Made-up editions 1 to 6 of one match and one goal each; the corrected batch holds edition 3 alone.
+    def star(editions, score):
+        tables = {
+            "fixtures": [match(e, "Ösland", "Varnia", score, 0, edition_id=e) for e in editions],
+            "goals": [dict(goal_no=e, match_no=e, scored_for="Ösland", scored_ag="Varnia", minute=score) for e in editions],
+            "players": [dict(player_id=e, player_name=f"Ana {score}", edition_id=e) for e in editions],
+            "teams": [dict(team_id=1, team_name="Ösland")], "venues": [], "edition_history": [], "match_stats": [],
+            "attack_stats": [dict(player_name="Ana", match_no=e, goals=score) for e in editions], "defencestats": [],
+        }
+        sources = Sources(spark, "unused")
+        for name, rows in tables.items():
+            sources.override(name, frame(spark, name, rows))
+        return Star(sources)
+
+    store = VersionedStore(spark, scratch)
+    version = publish.new_version()
+    store.commit(version, publish.write_star(star(range(1, 7), 1), store, version))
+    before, first = _files(scratch), version
+    merged = publish.merge_editions(spark, store, star([3], 5))
+    after = _files(scratch)
+    assert {f: t for f, t in after.items() if f in before} == before
+    written = {p.rsplit("stored_group=")[1].split("/")[0] for p in after if merged in p and "stored_group=" in p}
+    assert written == {"1"}  # editions 2 and 3
+    for name in publish.EDITION_SCOPED:
+        assert {p.group for p in store.parts(merged) if p.table == name and p.stored == first} <= {0, 2, 3}
+    fresh = VersionedStore(spark, scratch)
+    assert {r.match_no: r.total_goals for r in fresh.read("dim_matches").collect()} == {1: 1, 2: 1, 3: 5, 4: 1, 5: 1, 6: 1}
+    assert {r.match_no: r.minute for r in fresh.read("fact_goals").collect()} == {1: 1, 2: 1, 3: 5, 4: 1, 5: 1, 6: 1}
+    assert fresh.read("fact_player_match").where("goals = 5").count() == 1 and fresh.read("fact_player_match").count() == 6
+    assert fresh.read("dim_podium").count() == 0 and fresh.read("dim_matches", first).where("total_goals = 5").count() == 0
+
+
 def test_merge_keeps_rows_of_no_known_match(spark, small, scratch):
     first = publish.edition_batch(Sources(spark, small), F.col("edition_id") <= 1)
     lost = first.raw("goals").limit(1).withColumns({"match_no": F.lit(-99).cast("long"), "goal_no": F.lit(-1).cast("long")})

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import sqltext
 from touchline.functions.text import has_non_ascii
 from touchline.operators.quality import anti_count
 from touchline.plans.star import PUBLISHED, Star
-from touchline.plans.storage import VersionedStore, fresh_dir, new_version, shared_dir
+from touchline.plans.storage import GROUP, NO_ROWS, VersionedStore, fresh_dir, new_version, shared_dir
 from touchline.sources.readers import Sources, read_source
 from touchline.sources.schemas import SOURCES
 
@@ -106,11 +106,49 @@ class StoredSources(Sources):
 
 # --- building the star ------------------------------------------------------
 
+# How each published object finds its edition: directly by edition_id, or
+# through its match number.
+EDITION_SCOPED = {
+    "dim_players": "edition_id",
+    "dim_matches": "edition_id",
+    "fact_team_match": "edition_id",
+    "dim_podium": "edition_id",
+    "fact_goals": "match_no",
+    "fact_player_match": "match_no",
+}
+EDITIONS_PER_GROUP = 16
+NO_EDITION = -1  # group of the rows that belong to no known edition
+
+
+def edition_group(edition_id: str = "edition_id") -> Column:
+    """The group of neighbouring editions that an edition is stored in."""
+    return F.coalesce(F.floor(F.col(edition_id) / EDITIONS_PER_GROUP).cast("int"), F.lit(NO_EDITION))
+
+
+def with_group(name: str, df: DataFrame, matches: DataFrame) -> DataFrame:
+    """``df`` with the group that each row of the published object ``name`` is stored in.
+
+    ``matches`` has the edition of every match.  Objects that belong to no
+    edition come back as they are.
+    """
+    how = EDITION_SCOPED.get(name)
+    if how is None:
+        return df
+    if how == "edition_id":
+        return df.withColumn(GROUP, edition_group())
+    groups = matches.select("match_no", edition_group().alias("__group"))
+    joined = df.join(groups, "match_no", "left")
+    return joined.select(*df.columns, F.coalesce("__group", F.lit(NO_EDITION)).alias(GROUP))
+
+
 def write_star(star: Star, store: VersionedStore, version: str) -> dict[str, DataFrame]:
-    """Write the nine published objects into ``version`` and return them as stored."""
+    """Write the nine published objects into ``version`` and return them as stored.
+
+    Dimensions and facts are stored by groups of editions.
+    """
     out = {}
     for name, df in star.objects().items():
-        store.write(version, name, df)
+        store.write(version, name, with_group(name, df, out.get("dim_matches")))
         out[name] = store.read(name, version)
     return out
 
@@ -186,32 +224,20 @@ def full_reload(spark: SparkSession, root: str, store: VersionedStore, fmt: str
 
 # --- merging editions -------------------------------------------------------
 
-# How each published object finds its edition: directly by edition_id, or
-# through its match number.
-EDITION_SCOPED = {
-    "dim_players": "edition_id",
-    "dim_matches": "edition_id",
-    "fact_team_match": "edition_id",
-    "dim_podium": "edition_id",
-    "fact_goals": "match_no",
-    "fact_player_match": "match_no",
-}
-
-
 def merge_editions(spark: SparkSession, store: VersionedStore, batch: Star) -> str:
     """Replace whole editions of the published star with the batch's rows.
 
-    Editions are those of the batch's matches and players.  In every
-    edition-scoped object the rows of those editions are removed (an anti
-    join on edition_id, or on match_no through the old match dimension) and
-    the batch's rows of the same editions are added; all other rows, those
-    of no known edition included, are kept.  The result is committed as a new version, so repeating a
-    merge gives the same rows and a stopped merge leaves the old version.
+    Editions are those of the batch's matches and players.  Only the groups of
+    editions that hold one of them are read and written anew; the new version
+    takes over the files of all others.  Within a group the rows of the batch's
+    editions are removed (an anti join on edition_id, or on match_no through
+    the old match dimension) and the batch's rows added; all other rows, those
+    of no known edition included, are kept.  Repeating a merge gives the same
+    rows, and a stopped merge leaves the old version.
     """
     old_version = store.current()
     if old_version is None:
         raise FileNotFoundError("merge needs a published star")
-    old = {n: store.read(n, old_version) for n in PUBLISHED}
     new = batch.objects()
     # the batch's editions are read by every object's merge: compute them once
     shared_dir(spark)
@@ -220,24 +246,24 @@ def merge_editions(spark: SparkSession, store: VersionedStore, batch: Star) -> s
         .unionByName(new["dim_players"].select("edition_id"))
         .where(F.col("edition_id").isNotNull()).distinct()
     ).checkpoint(eager=True)
+    touched = {r[0] for r in editions.select(edition_group()).distinct().collect()}
+    old = {n: store.read(n, old_version, touched) for n in EDITION_SCOPED}
     old_matches = old["dim_matches"].join(editions, "edition_id", "left_semi").select("match_no")
     new_matches = new["dim_matches"].join(editions, "edition_id", "left_semi").select("match_no")
-    version = new_version()
-    written = {}
+    version, matches = new_version(), None
     for name in PUBLISHED:
-        how = EDITION_SCOPED.get(name)
-        if how is None:
-            df = new[name]
-        elif how == "edition_id":
-            keep = old[name].join(editions, "edition_id", "left_anti")
-            df = keep.unionByName(new[name].join(editions, "edition_id", "left_semi"))
-        else:
-            keep = old[name].join(old_matches, "match_no", "left_anti")
-            df = keep.unionByName(new[name].join(new_matches, "match_no", "left_semi"))
-        df = df.select(*new[name].columns)
-        store.write(version, name, df)
-        written[name] = df
-    store.commit(version, PUBLISHED)
+        key, gone, come = EDITION_SCOPED.get(name), editions, editions
+        df = new[name]
+        if key == "match_no":
+            gone, come = old_matches, new_matches
+        if key:
+            kept = old[name].join(gone, key, "left_anti").select(*df.columns)
+            df = kept.unionByName(df.join(come, key, "left_semi").select(*df.columns))
+        store.write(version, name, with_group(name, df, matches))
+        if name == "dim_matches":
+            matches = store.read(name, version)
+    kept = [p for p in store.parts(old_version) if p.table in EDITION_SCOPED and p.group not in (*touched, NO_ROWS)]
+    store.commit(version, PUBLISHED, kept)
     return version
 
 

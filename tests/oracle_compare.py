@@ -15,7 +15,7 @@ import duckdb
 
 TABLES = (
     "teams", "venues", "edition_history", "fixtures", "match_stats", "goals", "players",
-    "attack_stats", "defencestats", "teamstats", "playersstats",
+    "attack_stats", "defencestats", "teamstats", "playersstats", "goal_reports",
 )
 
 

@@ -199,6 +199,23 @@ def knockout_path(ftm: DataFrame) -> DataFrame:
     )
 
 
+def podium_profile(podium: DataFrame, ftm: DataFrame) -> DataFrame:
+    """How each edition's top four rank among all its teams in attack and in defence.
+
+    Ranks are by goals scored (most first) and conceded (fewest first) per match;
+    equal rates share a rank.  Sides without a score are left out.
+    """
+    teams = ftm.dropna(subset=["goals_for", "goals_against"]).groupBy("edition_id", "team").agg(
+        F.count("*").alias("matches"), F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"))
+    edition = Window.partitionBy("edition_id")
+    ranked = teams.withColumns({
+        "attack_rank": F.rank().over(edition.orderBy(_ratio(F.col("goals_for"), F.col("matches")).desc())).cast("bigint"),
+        "defence_rank": F.rank().over(edition.orderBy(_ratio(F.col("goals_against"), F.col("matches")))).cast("bigint"),
+    })
+    return podium.join(ranked, ["edition_id", "team"], "left").select(
+        "edition_id", "pos_order", "position", "team", F.coalesce("matches", F.lit(0)).alias("matches"), "goals_for", "goals_against", "attack_rank", "defence_rank")
+
+
 def team_form(sides: DataFrame) -> DataFrame:
     """Each team's matches of an edition in kickoff order, with running totals.
 
@@ -524,6 +541,22 @@ WHERE match_type = 'Knockouts' AND EXISTS (
   SELECT 1 FROM players p WHERE p.edition_id = f.edition_id AND p.playing_role = 'Forward'
     AND {sqltext.key_sql('p.player_name')} = f.player_key)"""
 
+PODIUM_PROFILE_SQL = f"""
+WITH {sqltext.FTM},
+last AS (SELECT * FROM fxc WHERE group_name IN ('Final', '3rd Place')),
+podium AS (
+  SELECT edition_id, CASE group_name WHEN 'Final' THEN 1 ELSE 3 END AS pos_order, CASE group_name WHEN 'Final' THEN 'Champion' ELSE 'Third' END AS position,
+    winner AS team FROM last
+  UNION ALL SELECT edition_id, CASE group_name WHEN 'Final' THEN 2 ELSE 4 END, CASE group_name WHEN 'Final' THEN 'Runner-up' ELSE 'Fourth' END,
+    CASE WHEN winner = home_team THEN away_team ELSE home_team END FROM last),
+t AS (
+  SELECT edition_id, team, count(*) AS matches, sum(goals_for)::BIGINT AS goals_for, sum(goals_against)::BIGINT AS goals_against
+  FROM ftm WHERE goals_for IS NOT NULL AND goals_against IS NOT NULL GROUP BY ALL)
+SELECT p.*, coalesce(matches, 0) AS matches, goals_for, goals_against,
+  CASE WHEN t.team IS NOT NULL THEN (SELECT 1 + count(*) FROM t o WHERE o.edition_id = t.edition_id AND o.goals_for * t.matches > t.goals_for * o.matches) END AS attack_rank,
+  CASE WHEN t.team IS NOT NULL THEN (SELECT 1 + count(*) FROM t o WHERE o.edition_id = t.edition_id AND o.goals_against * t.matches < t.goals_against * o.matches) END AS defence_rank
+FROM podium p LEFT JOIN t USING (edition_id, team)"""
+
 KNOCKOUT_PATH_SQL = f"""
 WITH {sqltext.FTM},
 o AS (SELECT *, CASE group_name WHEN 'RO32' THEN 2 WHEN 'RO16' THEN 3 WHEN 'QF' THEN 4 WHEN 'SF' THEN 5

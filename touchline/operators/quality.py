@@ -446,6 +446,26 @@ def reconcile_event_counts(parents: DataFrame, events: DataFrame, key: str = "ma
 
 # --- profiling and audits ---------------------------------------------------
 
+def reconcile_player_events(fact_goals: DataFrame, attack: DataFrame) -> DataFrame:
+    """Players whose goals or assists in a match differ between the goal fact and the player statistics.
+
+    ``attack`` holds distinct rows.  Namesakes in one match are summed on both
+    sides, blank names and own goals left out; a player missing on one side
+    has 0 there.  Both sides are stacked and summed once, so no join is needed.
+    """
+    def events(key: str, metric: str, condition: Column) -> DataFrame:
+        return fact_goals.where(condition).select("match_no", F.col(key).alias("player_key"), F.lit(metric).alias("metric"), F.lit(1).alias("n"))
+
+    scored = ~F.coalesce("is_own_goal", F.lit(False))
+    stats = attack.select("match_no", name_key("player_name").alias("player_key"), F.inline(F.array(*[
+        F.struct(F.lit(f"stats_{c}").alias("metric"), F.col(c).alias("n")) for c in ("goals", "assists")])))
+    rows = events("scorer_key", "event_goals", scored).unionByName(events("assist_key", "event_assists", F.lit(True))).unionByName(stats)
+    sums = rows.where("player_key != ''").groupBy("match_no", "player_key").agg(*[
+        F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("n"))), F.lit(0)).cast("bigint").alias(m)
+        for m in ("event_goals", "stats_goals", "event_assists", "stats_assists")])
+    return sums.where("event_goals != stats_goals OR event_assists != stats_assists")
+
+
 def profile_categories(columns: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Per (column, value): rows holding it, and spellings sharing its name key.
 
@@ -573,6 +593,15 @@ c AS (SELECT match_no, count(DISTINCT goal_no) AS counted FROM goals GROUP BY 1)
 SELECT fx.match_no, coalesce(c.counted, 0) AS counted, (fx.htg + fx.atg)::BIGINT AS declared
 FROM fx LEFT JOIN c ON c.match_no = fx.match_no WHERE coalesce(c.counted, 0) <> fx.htg + fx.atg"""
 
+RECONCILE_PLAYER_EVENTS_SQL = f"""
+WITH {sqltext.FACT_GOALS},
+n AS (
+  SELECT match_no, scorer_key AS player_key, 1 AS eg, 0 AS sg, 0 AS ea, 0 AS sa FROM fg WHERE is_own_goal IS NOT TRUE
+  UNION ALL SELECT match_no, assist_key, 0, 0, 1, 0 FROM fg
+  UNION ALL SELECT match_no, {sqltext.key_sql('player_name')}, 0, goals, 0, assists FROM (SELECT DISTINCT * FROM attack_stats))
+SELECT match_no, player_key, sum(eg)::BIGINT AS event_goals, sum(sg)::BIGINT AS stats_goals, sum(ea)::BIGINT AS event_assists,
+  sum(sa)::BIGINT AS stats_assists FROM n WHERE player_key <> '' GROUP BY ALL HAVING sum(eg) <> sum(sg) OR sum(ea) <> sum(sa)"""
+
 PLAYER_FILE_TEAM_ORPHANS_SQL = f"""
 WITH {sqltext.TEAM_MAP},
 r AS (SELECT 'attack_stats' AS table_name, team_name FROM attack_stats

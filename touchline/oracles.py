@@ -7,7 +7,7 @@ dashboard and the streams have no restatement here: their results are
 checked against exact or brute-force versions in the tests instead.
 """
 
-from touchline.operators import clean, cube, history, measures, model, quality, quarantine, repairs
+from touchline.operators import clean, cube, history, measures, model, quality, quarantine, repairs, resolution
 from touchline.plans import publish
 
 ORACLE_SQL: dict[str, str] = {
@@ -70,6 +70,10 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_bad_rows": quarantine.QUARANTINE_BAD_ROWS_SQL,
     "repair_log": repairs.REPAIR_LOG_SQL,
     "dashboard_cube": cube.DASHBOARD_CUBE_SQL,
+    "podium_profile": measures.PODIUM_PROFILE_SQL,
+    "reconcile_player_events": quality.RECONCILE_PLAYER_EVENTS_SQL,
+    "scorer_resolution_by_edition": resolution.SCORER_RESOLUTION_BY_EDITION_SQL,
+    "suggest_registered_players": resolution.SUGGEST_REGISTERED_PLAYERS_SQL,
     "load_sources": publish.LOAD_SOURCES_SQL,
     "build_star_schema": publish.BUILD_STAR_SCHEMA_SQL,
     "full_reload": publish.FULL_RELOAD_SQL,

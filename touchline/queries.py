@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.text import name_key
-from touchline.operators import approx, clean, cube, fit, history, measures, model, quality, repairs, strength
+from touchline.operators import approx, clean, confidence, cube, fit, history, measures, model, quality, repairs, resolution, strength
 from touchline.plans import dashboard, intake, publish
 from touchline.plans.star import Star
 from touchline.plans.storage import VersionedStore, fresh_dir
@@ -181,6 +181,18 @@ def schedule_adjusted_strength(spark: SparkSession, root: str) -> DataFrame:
     return strength.schedule_adjusted_strength(_star(spark, root).fixtures)
 
 
+def podium_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How the top four of every edition rank among its teams in attack and in defence."""
+    st = _star(spark, root)
+    return measures.podium_profile(st.dim_podium, st.fact_team_match)
+
+
+def possession_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Win rate of each possession band with a 95% interval."""
+    st = _star(spark, root)
+    return confidence.possession_confidence(st.fact_team_match, st.match_editions.count())
+
+
 # --- match and goal measures ------------------------------------------------
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -281,6 +293,27 @@ def player_reference_resolution(spark: SparkSession, root: str) -> DataFrame:
     }, st.src.raw("players"))
 
 
+def _unresolved(st: Star) -> DataFrame:
+    return resolution.unresolved_names(st.fact_goals, st.src.unique("goal_reports"), st.match_editions, st.src.raw("players"))
+
+
+def scorer_resolution_by_edition(spark: SparkSession, root: str) -> DataFrame:
+    """Scorers and assisters of each edition that match no registered player, as the files spell them."""
+    return resolution.resolution_report(_unresolved(_star(spark, root)))
+
+
+def suggest_registered_players(spark: SparkSession, root: str) -> DataFrame:
+    """The registered players whose names are nearest to each unresolved scorer or assister."""
+    st = _star(spark, root)
+    return resolution.nearest_players(_unresolved(st), st.src.unique("fixtures"), st.src.raw("players"))
+
+
+def reconcile_player_events(spark: SparkSession, root: str) -> DataFrame:
+    """Players whose goals or assists in a match differ between the goal file and their statistics."""
+    st = _star(spark, root)
+    return quality.reconcile_player_events(st.fact_goals, st.src.unique("attack_stats"))
+
+
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per edition, team-match rows and those the match statistics left without values."""
     return quality.join_coverage(_star(spark, root).fact_team_match)

@@ -13,7 +13,7 @@ from copy import copy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from touchline.sources.schemas import SOURCES, TableSpec
+from touchline.sources.schemas import TABLES, TableSpec
 
 
 class SchemaMismatch(ValueError):
@@ -50,7 +50,7 @@ def read_source(spark: SparkSession, root: str, name: str, verify: bool = False,
     header): columns bind by position and a value that does not parse fails
     the read.
     """
-    spec = SOURCES[name]
+    spec = TABLES[name]
     path = source_path(root, name, fmt)
     if fmt == "csv":
         return load_csv_typed(spark, path, spec.schema)
@@ -101,7 +101,7 @@ class Sources:
         return self._raw[name]
 
     def unique(self, name: str) -> DataFrame:
-        spec = SOURCES[name]
+        spec = TABLES[name]
         df = self.raw(name)
         if spec.rows_unique:
             return df

@@ -161,3 +161,12 @@ SOURCES: dict[str, TableSpec] = {
         ),
     )
 }
+
+# Tables beside the eleven sources of the star: goals as the match officials typed them.
+GOAL_REPORTS = TableSpec(
+    "goal_reports",
+    _schema("report_no BIGINT;match_no BIGINT;team STRING;scored_by STRING;assist_by STRING"),
+    ("report_no",),
+    copies_by=("report_no",),
+)
+TABLES: dict[str, TableSpec] = {**SOURCES, GOAL_REPORTS.name: GOAL_REPORTS}

@@ -188,3 +188,13 @@ def test_lists_apply_as_of_the_fetch(spark):
     made = apply_lists(spark.createDataFrame(captures, "id long, url string, fetched_at long"), spark.createDataFrame(changes, "entry string, action string, changed_at long"))
     got = sorted((r.id, r.blocked, r.entry) for r in made.collect())
     assert got == [(1, False, None), (2, True, "bad.example"), (2, True, "bad.example"), (3, False, None), (4, False, "ok.bad.example"), (5, True, "site.example/ads"), (6, False, None), (7, False, None), (8, False, None)]
+
+
+def test_entries_cover_deeper_paths_and_subdomains(spark):
+    changes = [("x.example/a/b/", "block", 1), ("x.example/ads", "block", 1), ("x.example/a/b/open", "allow", 1)]
+    urls = ["http://x.example/a/b/c?q", "http://x.example/a/bc", "http://www.x.example/ads#1", "http://x.example/A/b/open/1", "http://x.example/a", "http://x.example", "http://y.example/ads"]
+    captures = spark.createDataFrame([(u, 5, "clash") for u in urls], "url string, fetched_at long, entry string")
+    made = {r.url: (r.blocked, r.entry) for r in apply_lists(captures, spark.createDataFrame(changes, "entry string, action string, changed_at long")).collect()}
+    assert [made[u] for u in urls] == [(True, "x.example/a/b"), (False, None), (True, "x.example/ads"), (False, "x.example/a/b/open"), (False, None), (False, None), (False, None)]
+    nothing = spark.createDataFrame([], "entry string, action string, changed_at long")
+    assert apply_lists(captures, nothing).where("blocked").count() == 0 and apply_lists(captures.limit(0), nothing).count() == 0

@@ -192,8 +192,9 @@ def train_language_model(
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id")).where("lang IS NOT NULL AND text IS NOT NULL")
     # One row for each language, so that the texts left out are never shuffled.
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample_docs * 1_000_000 // n)])
-    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < (shares[F.col("lang")] if sizes else F.lit(0))
+    # Of n documents those are drawn whose hash falls into sample_docs of n slots: all of a small language, some of any.
+    slots = F.create_map(*[F.lit(x) for item in sizes.items() for x in item])
+    drawn = F.pmod(F.xxhash64("id"), slots[F.col("lang")]) < sample_docs if sizes else F.lit(False)
     sample = labelled.where(drawn).select("lang", "text")
 
     def fit(key: tuple, rows: pa.Table) -> pa.Table:

@@ -93,6 +93,13 @@ def score_results(
     )
 
 
+SIDE_COLUMNS = (
+    "match_no", "edition_id", "match_type", "group_name", "team", "opponent",
+    "goals_for", "goals_against", "goal_diff", "outcome", "points", "advanced", "is_home",
+    "stadium", "city", "referee", "result_in",
+)
+
+
 def team_match_sides(fixtures: DataFrame) -> DataFrame:
     """Scored sides of distinct, cleaned matches (no match statistics yet)."""
     carry = (
@@ -117,11 +124,7 @@ def fact_team_match(fixtures_clean: DataFrame, match_stats: DataFrame) -> DataFr
         (sides["match_no"] == stats["match_no"]) & (sides["team"] == stats["__stat_team"]),
         "left",
     ).drop(stats["match_no"])
-    return joined.select(
-        "match_no", "edition_id", "match_type", "group_name", "team", "opponent",
-        "goals_for", "goals_against", "goal_diff", "outcome", "points", "advanced", "is_home",
-        "stadium", "city", "referee", "result_in", *MATCH_STAT_COLUMNS,
-    )
+    return joined.select(*SIDE_COLUMNS, *MATCH_STAT_COLUMNS)
 
 
 def fact_team_match_repaired(fixtures_clean: DataFrame, match_stats: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def fact_team_match_repaired(fixtures_clean: DataFrame, match_stats: DataFrame)
     rows are never mixed.  ``repaired`` marks sides whose statistics stand
     under another spelling.
     """
-    fact = fact_team_match(fixtures_clean, match_stats).drop(*MATCH_STAT_COLUMNS)
+    fact = team_match_sides(fixtures_clean).select(*SIDE_COLUMNS)
     stats = match_stats.select(
         F.col("match_no").alias("__match"), name_key("team").alias("__key"), F.col("team").alias("__spelling"), *MATCH_STAT_COLUMNS)
     sides = fact.select("match_no", F.col("team").alias("__side")).withColumn("__side_key", name_key("__side"))

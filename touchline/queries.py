@@ -247,10 +247,12 @@ def slice_star(spark: SparkSession, root: str) -> DataFrame:
     """Forwards' appearances in knockout matches: the player-match fact filtered through its dimensions.
 
     The stage filter is applied to the raw match rows, so it reaches the
-    scan; fact rows of other matches find no match and drop out at the join.
+    scan, and both player files are cut to these matches before they are
+    de-duplicated and merged.
     """
     src = Sources(spark, root).restrict("fixtures", F.col("match_type") == "Knockouts")
-    st = Star(src)
+    matches = src.raw("fixtures").select("match_no").distinct()
+    st = Star(src.with_tables({n: src.raw(n).join(matches, "match_no", "left_semi") for n in ("attack_stats", "defencestats")}))
     return measures.slice_star(st.player_match_by_edition, st.src.raw("players"))
 
 
@@ -322,10 +324,12 @@ def join_coverage(spark: SparkSession, root: str) -> DataFrame:
 def fk_report(spark: SparkSession, root: str) -> DataFrame:
     """One row: unresolved child rows on each of the star's four foreign keys."""
     st = _star(spark, root)
+    # two keys of the merged player fact are checked; it is merged once
+    player_match = publish.write_table(spark, st.fact_player_match.select("match_no", "player_key"), "player_match_keys")
     return quality.fk_report({
         "ftm_bad_match": (st.fact_team_match, "match_no", st.dim_matches, "match_no"),
-        "fpm_bad_match": (st.fact_player_match, "match_no", st.dim_matches, "match_no"),
-        "fpm_bad_player": (st.fact_player_match, "player_key", st.dim_players, "player_key"),
+        "fpm_bad_match": (player_match, "match_no", st.dim_matches, "match_no"),
+        "fpm_bad_player": (player_match, "player_key", st.dim_players, "player_key"),
         "dim_bad_venue": (st.dim_matches, "stadium", st.venues, "stadium_name"),
     })
 

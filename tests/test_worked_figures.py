@@ -101,3 +101,14 @@ def test_checks(spark, matches):
     assert {tuple(r) for r in quality.forbidden_values(goals, spelled, teams).collect()} == {("goals", 1, "goal_type", "Own goal"), ("fixtures", 1, "home_team", "Elan")}
     audit = quality.row_count_audit(matches.union(matches.limit(1)), matches, {"goals": goals, "match_stats": names}, {"fixtures": 4})
     assert rows(audit, "table_name") == {"fixtures": (5, 4, 1), "goals": (2, 5, -3), "match_stats": (4, 8, -4)}
+
+
+def test_goals_that_decide_matches(spark):
+    # A 1-0, 1-1, 2-1 (own goal of B), 3-1, 3-2; then a level game of the same number between other teams.
+    data = [(1, "A", "B", "1", 10), (2, "B", "a", "1", 46), (3, "A", "B", "2", 50), (4, "A", "B", "2", None), (5, "B", "A", "ET-1", 95), (6, "C", "D", "1", 5), (7, "D", "C", "x", 1)]
+    goals = spark.createDataFrame([(n, 1, t, o, "", n == 3, h, m) for n, t, o, h, m in data],
+                                  "goal_no long, match_no long, team string, opponent string, scorer_key string, is_own_goal boolean, half string, minute int")
+    got = {r.goal_no: (r.goal_order, r.team_goals, r.opponent_goals, r.effect, r.decisive) for r in measures.goal_impact(goals).collect()}
+    assert got == {
+        1: (1, 1, 0, "ahead", False), 2: (2, 1, 1, "level", False), 3: (3, 2, 1, "ahead", True), 4: (4, 3, 1, "further ahead", False), 5: (5, 2, 3, "closer", False),
+        6: (1, 1, 0, "ahead", False), 7: (2, 1, 1, "level", False)}

@@ -323,6 +323,34 @@ def corrected_goal_timing(goals_ed: DataFrame) -> DataFrame:
     return goals_ed.groupBy("edition_id", corrected_band().alias("band")).agg(F.count("*").alias("goals"))
 
 
+HALVES = ("1", "2", "ET-1", "ET-2")
+
+
+def goal_impact(goals: DataFrame) -> DataFrame:
+    """The score after every goal, what the goal changed, and whether it decided the match.
+
+    A game is all goals of one match number between the same two teams, by name
+    key.  An own goal counts for the team credited.  The last goal that put a
+    team ahead decides a game that does not end level.  Windows hold one game's
+    few goals each.
+    """
+    team, opponent = name_key("team"), name_key("opponent")
+    half = F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, HALVES)), F.coalesce("half", F.lit(""))), F.lit(0)), F.lit(len(HALVES) + 1))
+    rows = goals.withColumns({"__team": team, "__a": F.least(team, opponent), "__b": F.greatest(team, opponent), "__half": half})
+    game = Window.partitionBy("match_no", "__a", "__b")
+    order = ["__half", F.col("minute").asc_nulls_last(), "goal_no"]
+    own = Window.partitionBy("match_no", "__a", "__b", "__team")
+    scored = rows.withColumns({"goal_order": F.row_number().over(game.orderBy(*order)), "team_goals": F.row_number().over(own.orderBy(*order))})
+    scored = scored.withColumn("opponent_goals", F.col("goal_order") - F.col("team_goals"))
+    lead = F.col("team_goals") - F.col("opponent_goals")
+    scored = scored.withColumn("effect", F.when(lead == 1, "ahead").when(lead > 1, "further ahead").when(lead == 0, "level").otherwise("closer"))
+    last_lead = F.max(F.when(F.col("effect") == "ahead", F.col("goal_order"))).over(game)
+    decided = F.max_by("effect", "goal_order").over(game) != "level"
+    return scored.select(
+        "goal_no", "match_no", "scorer_key", "is_own_goal", "goal_order", "team_goals", "opponent_goals", "effect",
+        (decided & F.coalesce(F.col("goal_order") == last_lead, F.lit(False))).alias("decisive"))
+
+
 # --- player measures over the player-match fact ---------------------------
 
 def player_totals(fpm_ed: DataFrame) -> DataFrame:
@@ -499,6 +527,19 @@ SELECT edition_id, band, count(*) AS goals FROM (
     WHEN half = '1' AND minute > 45 THEN '45+' WHEN half = '2' AND minute > 90 THEN '90+'
     ELSE {sqltext.band_sql('minute')} END AS band FROM fg_ed) GROUP BY 1, 2"""
 
+GOAL_IMPACT_SQL = f"""
+WITH {sqltext.FACT_GOALS},
+g2 AS (SELECT *, {sqltext.key_sql('team')} AS t, {sqltext.key_sql('opponent')} AS o,
+  CASE half WHEN '1' THEN 1 WHEN '2' THEN 2 WHEN 'ET-1' THEN 3 WHEN 'ET-2' THEN 4 ELSE 5 END AS h FROM fg),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY match_no, least(t, o), greatest(t, o) ORDER BY h, minute NULLS LAST, goal_no) AS n FROM g2),
+scored AS (
+  SELECT a.*, (SELECT count(*) FROM ranked b WHERE b.match_no = a.match_no AND least(b.t, b.o) = least(a.t, a.o) AND greatest(b.t, b.o) = greatest(a.t, a.o)
+    AND b.n <= a.n AND b.t = a.t) AS own FROM ranked a),
+effects AS (SELECT *, CASE WHEN 2 * own - n = 1 THEN 'ahead' WHEN 2 * own > n THEN 'further ahead' WHEN 2 * own = n THEN 'level' ELSE 'closer' END AS effect FROM scored)
+SELECT goal_no, match_no, scorer_key, is_own_goal, n AS goal_order, own AS team_goals, n - own AS opponent_goals, effect,
+  effect = 'ahead' AND n = max(n) FILTER (WHERE effect = 'ahead') OVER game AND arg_max(effect, n) OVER game <> 'level' AS decisive
+FROM effects WINDOW game AS (PARTITION BY match_no, least(t, o), greatest(t, o))"""
+
 _PLAYER_TOTALS_SQL = f"""
 WITH {sqltext.FPM_ED},
 t AS (SELECT edition_id, player_key, count(*) AS appearances, sum(goals)::BIGINT AS goals,

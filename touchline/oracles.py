@@ -70,6 +70,7 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_bad_rows": quarantine.QUARANTINE_BAD_ROWS_SQL,
     "repair_log": repairs.REPAIR_LOG_SQL,
     "dashboard_cube": cube.DASHBOARD_CUBE_SQL,
+    "goal_impact": measures.GOAL_IMPACT_SQL,
     "podium_profile": measures.PODIUM_PROFILE_SQL,
     "reconcile_player_events": quality.RECONCILE_PLAYER_EVENTS_SQL,
     "scorer_resolution_by_edition": resolution.SCORER_RESOLUTION_BY_EDITION_SQL,

@@ -215,6 +215,11 @@ def corrected_goal_timing(spark: SparkSession, root: str) -> DataFrame:
     return measures.corrected_goal_timing(_star(spark, root).goals_by_edition)
 
 
+def goal_impact(spark: SparkSession, root: str) -> DataFrame:
+    """The score after every goal, what the goal changed, and the one that won the match."""
+    return measures.goal_impact(_star(spark, root).fact_goals)
+
+
 # --- player measures --------------------------------------------------------
 
 def goal_contributions(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline import queries as jobs
 from touchline.functions.text import name_key
 from touchline.operators.cube import ALL, dashboard_cube
-from touchline.plans.dashboard import dashboard_totals, refresh
+from touchline.plans.dashboard import refresh, store_totals
 from touchline.plans.star import Star
 from touchline.sources.readers import Sources
 
@@ -42,6 +42,11 @@ def small_cup(spark) -> Star:
     return Star(sources)
 
 
+@pytest.fixture(scope="module")
+def small_totals(small_cup):
+    return store_totals(small_cup)
+
+
 def test_cube_of_a_small_cup(small_cup):
     cube = {(r.team, r.position, r.stage): tuple(r)[4:] for r in dashboard_cube(small_cup.player_views).collect()}
     number = {k: (n, p, g, a, float(x), s, who, c) for k, (n, p, g, a, x, s, who, c) in cube.items()}
@@ -59,8 +64,8 @@ def view(df, page_measure, **choice):
     return {(r.item, r.metric): r.value for r in rows.collect()}
 
 
-def test_figures_of_every_stage(small_cup):
-    out = refresh(dashboard_totals(small_cup)).cache()
+def test_figures_of_every_stage(small_totals):
+    out = refresh(small_totals).cache()
     assert view(out, "headline_kpis") == {(None, "matches"): 3, (None, "goals"): 7, (None, "goals_per_match"): 2.33}
     assert view(out, "headline_kpis", stage="Knockouts") == {(None, "matches"): 1, (None, "goals"): 4, (None, "goals_per_match"): 4}
     assert view(out, "shot_conversion", stage="Group Stage")["Élan", "conversion"] == 0.5
@@ -79,8 +84,8 @@ def test_figures_of_every_stage(small_cup):
     out.unpersist()
 
 
-def test_a_team_in_any_spelling(small_cup):
-    out = refresh(dashboard_totals(small_cup), team="ELAN").cache()
+def test_a_team_in_any_spelling(small_totals):
+    out = refresh(small_totals, team="ELAN").cache()
     assert view(out, "goals_above_expected") == {("ANA", "goals"): 3, ("ANA", "xg"): 1.5, ("ANA", "delta"): 1.5}
     assert view(out, "headline_kpis")[None, "matches"] == 3 and view(out, "final_standings") == {("Élan", "pos_order"): 1}
     quadrant = out.where("measure = 'attack_defence_quadrants' AND stage = 'All'").select("item", "text").distinct().collect()
@@ -89,7 +94,7 @@ def test_a_team_in_any_spelling(small_cup):
 
 
 def test_views_equal_the_measures_over_filtered_facts(spark, small):
-    out = refresh(dashboard_totals(Star(Sources(spark, small)))).cache()
+    out = refresh(store_totals(Star(Sources(spark, small)))).cache()
     pages = out.select("page", "measure").distinct()
     assert pages.count() == 18
     for name, item, metric in (("shot_conversion", "team", "conversion"), ("goals_above_expected", "player_key", "delta"), ("goalkeeper_saves", "player_key", "saves"),

@@ -1,9 +1,8 @@
 """Cleaning: name keys, canonical spellings, category case and key-based patches.
 
 Each operator is a ``DataFrame -> DataFrame`` function.  Lookups against the
-small lookup tables (teams, venues) are joins against a
-broadcast of a key -> canonical map, so the large side is never shuffled for
-them; every repair is idempotent.
+small lookup tables (teams, venues) are joins with a key -> canonical map, which
+Spark broadcasts if it is small enough; every repair is idempotent.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from builders import frame, match
 from touchline.sources.readers import read_source
 from touchline.streaming.goal_feed import goal_fact_rows, read_goal_fact, start_goal_feed
 from touchline.streaming.group_tables import group_table_totals, read_group_tables, start_group_tables
+from touchline.streaming.match_check import read_corrected_goals, read_match_check, start_match_check
 from touchline.operators.clean import clean_team_names
 
 
@@ -62,3 +63,26 @@ def test_group_tables_count_missing_scores_as_losses(spark):
     rows = {r.team: r for r in group_table_totals(clean_team_names(fx, teams)).collect()}
     t = rows["Ösland"]
     assert (t.played, t.won, t.drawn, t.lost, t.goals_for, t.goals_against, t.points) == (2, 0, 1, 1, 1, 1, 1)
+
+
+def test_misfiled_goals_move_once_their_match_arrives(spark, scratch):
+    goals, matches, target, ckpt = (os.path.join(scratch, p) for p in ("goals", "matches", "log", "ckpt"))
+
+    def goal(no, match_no, team="A", against="B"):
+        return dict(_goal(no, match_no, 1), scored_for=team, scored_ag=against)
+
+    def advance():
+        start_match_check(spark, goals, matches, target, ckpt, files_per_batch=100).awaitTermination()
+        return {r.match_no: (r.goals_sent, r.goals_corrected, r.declared, r.agrees) for r in read_match_check(spark, target).collect()}
+
+    # goals 1 and 2 belong to match 7; 2 was filed under 8, as was 3, whose teams play in 7 and 9
+    frame(spark, "goals", [goal(1, 7), goal(2, 8, "Á", "b"), goal(3, 8, "B", "A"), goal(4, 50)]).write.parquet(goals)
+    frame(spark, "fixtures", [match(8, "C", "D", 0, 0)]).write.parquet(matches)
+    frame(spark, "fixtures", [match(9, "A", "B", None, None), match(8, "C", "D", 0, 0)]).coalesce(1).write.mode("append").parquet(matches)
+    assert advance() == {8: (2, 0, 0, True), 9: (0, 2, None, None)}
+    frame(spark, "fixtures", [match(7, "B", "A", 1, 2)]).write.mode("append").parquet(matches)
+    frame(spark, "goals", [goal(1, 7), goal(5, 10)]).write.mode("append").parquet(goals)
+    expected = {7: (1, 3, 3, True), 8: (2, 0, 0, True), 9: (0, 0, None, None)}
+    assert advance() == expected
+    moved = {r.goal_no: (r.sent_match_no, r.match_no) for r in read_corrected_goals(spark, target).collect()}
+    assert moved == {1: (7, 7), 2: (8, 7), 3: (8, 7), 4: (50, 50), 5: (10, 10)}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.text import name_key
-from touchline.operators import approx, clean, confidence, cube, fit, history, measures, model, quality, repairs, resolution, strength
+from touchline.operators import approx, clean, confidence, cube, fit, history, measures, model, quality, repairs, resolution, similar, strength
 from touchline.plans import dashboard, intake, publish
 from touchline.plans.star import Star
 from touchline.plans.storage import VersionedStore, fresh_dir
@@ -187,6 +187,12 @@ def podium_profile(spark: SparkSession, root: str) -> DataFrame:
     return measures.podium_profile(st.dim_podium, st.fact_team_match)
 
 
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The five players of any edition who played most like each player."""
+    st = _star(spark, root)
+    return similar.similar_players(st.fact_player_match.join(st.match_editions.select("match_no", "edition_id"), "match_no"))
+
+
 def possession_confidence(spark: SparkSession, root: str) -> DataFrame:
     """Win rate of each possession band with a 95% interval."""
     st = _star(spark, root)

@@ -7,6 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchline.llm.bpe import Run, decode_ids, encode_texts, encoder, join_runs, tokenizer_file
 from touchline.llm.decontaminate import benchmark_matches, without_benchmark
 from touchline.llm.language_id import Pieces, Words, held_out, identify_language, train_language_model, vocabulary
@@ -198,3 +199,29 @@ def test_entries_cover_deeper_paths_and_subdomains(spark):
     assert [made[u] for u in urls] == [(True, "x.example/a/b"), (False, None), (True, "x.example/ads"), (False, "x.example/a/b/open"), (False, None), (False, None), (False, None)]
     nothing = spark.createDataFrame([], "entry string, action string, changed_at long")
     assert apply_lists(captures, nothing).where("blocked").count() == 0 and apply_lists(captures.limit(0), nothing).count() == 0
+
+
+def test_short_items_match_whole_words_only(spark):
+    texts = ["in New  York today", "in New Yorkshire", "bathe cat sats", "Renew York, new york", "new york", "énew york", "von 北京大学生物系 aus", "new yorké", None]
+    docs = spark.createDataFrame(list(enumerate(t.replace("  ", " ") if t else t for t in texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "New York"), (2, "the cat sat"), (3, "京大学生")], "item_id long, text string")
+    found = {(r.id, r.item_id): (r.start, r.end) for r in benchmark_matches(docs, benchmark).collect()}
+    assert found == {(0, 1): (3, 11), (3, 1): (12, 20), (4, 1): (0, 8), (6, 3): (5, 9)}
+    assert {r.doc_id for r in without_benchmark(docs, benchmark).collect()} == {1, 2, 5, 7, 8}
+
+
+def test_corpus_pipeline_keeps_clean_documents_once(spark, tmp_path):
+    words = {"en": "the river ran under old bridges while many people walked home from work and talked about rain",
+             "de": "der Fluss lief unter alten Brücken hindurch und viele Leute gingen nach Hause und sprachen vom Regen"}
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(words[lang].split(), k=60)), lang) for i, lang in enumerate(["en", "de"] * 20)]
+    rows += [(40, rows[0][1], "en"), (41, rows[1][1] + " " + PASSAGE, "de"), (42, None, "en"), (43, "12 34", None), (44, "", None)]
+    full = [(i, None, lang, t, len(t or "")) for i, t, lang in rows]
+    spark.createDataFrame(full, "doc_id long, source string, lang string, text string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    made = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(made) == set(range(40))  # neither the copy, nor the benchmark passage, nor texts without letters
+    library = encoder(tokenizer_file()).tokenizer
+    for i, text, _ in rows[:40]:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert (made[i].ids, made[i].n_tokens, made[i].decoded) == (ids, len(ids), library.decode(ids, skip_special_tokens=False))

@@ -9,7 +9,8 @@ bands of diagonals, bands with too few are dropped, and the others are
 verified by an alignment confined to the band.  As windows overlap a lot, hits
 are first counted for whole items and looked up by window only where they crowd.
 
-Letters are compared without ASCII case and white space as blanks.  The
+A window too short for any edit counts only between word ends: "New York" is
+not in "New Yorkshire".  Letters are compared without ASCII case and white space as blanks.  The
 benchmark is the query set: it goes over all documents in blocks of items.
 """
 
@@ -187,6 +188,21 @@ def banded_edits(window: np.ndarray, region: np.ndarray, band: int, budget: int)
     return int(row.min())
 
 
+def _inside_word(data: np.ndarray, at: int) -> bool:
+    """Whether a cut at ``at`` would part two letters or digits, in scripts that put blanks between words."""
+    sides = data[max(at - 4, 0):at].tobytes().decode(errors="ignore")[-1:], data[at:at + 4].tobytes().decode(errors="ignore")[:1]
+    return all(c.isalnum() and c < "\u0e00" for c in sides)
+
+
+def find_exact(wanted: np.ndarray, text: np.ndarray, first: int, last: int, whole_words: bool) -> int:
+    """Where ``wanted`` first stands in ``text`` between ``first`` and ``last``, or -1."""
+    region, sought = text[first:last].tobytes(), wanted.tobytes()
+    at = region.find(sought)
+    while whole_words and at >= 0 and (_inside_word(text, first + at) or _inside_word(text, first + at + len(wanted))):
+        at = region.find(sought, at + 1)
+    return first + at if at >= 0 else -1
+
+
 def find_passages(texts: pa.Array, index: PassageIndex, table: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """(row, item id, start, end, edits) of each item in each text; positions are code points."""
     data, offsets = text_bytes(texts)
@@ -199,12 +215,14 @@ def find_passages(texts: pa.Array, index: PassageIndex, table: np.ndarray) -> It
             wanted, slack = index.text[index.begin[w]:index.end[w]], int(index.budgets[w])
             middle = min(max(d + width + len(wanted) // 2, 0), len(part) - 1)
             row = int(np.searchsorted(rows, middle, side="right")) - 1
-            start = max(d - slack, int(rows[row]))
-            region = part[start:min(d + 2 * width + slack + len(wanted), int(rows[row + 1]))]
-            at = region.tobytes().find(wanted.tobytes())
-            edits = 0 if at >= 0 else banded_edits(wanted, region, 2 * (width + slack), slack)
+            own = part[rows[row]:rows[row + 1]]
+            start, stop = max(d - slack - int(rows[row]), 0), max(d + 2 * width + slack + len(wanted) - int(rows[row]), 0)
+            at = find_exact(wanted, own, start, stop, whole_words=slack == 0)
+            if at < 0 and slack == 0:
+                continue
+            edits = 0 if at >= 0 else banded_edits(wanted, own[start:stop], 2 * (width + slack), slack)
             if edits <= slack:
-                begin = start + max(at, 0)
+                begin = int(rows[row]) + (at if at >= 0 else start)
                 found = best.setdefault((row, int(index.ids[index.item[w]])), [begin, begin, edits])
                 found[:] = min(found[0], begin), max(found[1], min(begin + len(wanted), int(rows[row + 1]))), max(found[2], edits)
         for (row, item), (start, end, edits) in best.items():

@@ -58,3 +58,17 @@ def test_stage_filter_reaches_the_scan(spark, small, name):
     df = getattr(jobs, name)(spark, small)
     df.collect()
     assert "EqualTo(match_type,Knockouts)" in _physical(df)
+
+
+def _above_first(plan: str, marker: str) -> str:
+    """The part of a plan between its top and the first ``marker``, in the plan that adaptive execution starts from."""
+    return plan[:plan.index(marker)]
+
+
+@pytest.mark.parametrize("name", ["fact_player_match"])
+def test_player_rows_are_shuffled_once_for_copies_and_join(spark, small, name):
+    s = Sources(spark, small)
+    df = Star(s).fact_player_match if name == "fact_player_match" else jobs.one_sided_rows(spark, small)
+    plan = _physical(df)
+    assert plan.count("REPARTITION_BY_COL") == 2
+    assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in _above_first(plan, "REPARTITION_BY_COL")

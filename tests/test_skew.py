@@ -28,6 +28,14 @@ def test_hot_group_of_copies_collapses(spark):
     assert got.count() == 6001
 
 
+def test_copies_in_a_crowded_match_collapse_first(spark, monkeypatch):
+    # made-up appearances: one row sent 500 times; other matches, and rows without a match, stay as they are
+    monkeypatch.setattr(clean, "CROWDED_MATCH", 100)
+    rows = [("ANA", 1, 5)] * 500 + [("ANA", 1, 6), ("ANA", 2, 5), ("ANA", 2, 5), ("BEA", None, 1), ("BEA", None, 1)]
+    got = clean.distinct_by_player(spark.createDataFrame(rows, "k string, m long, goals int"), "k", "m")
+    assert _rows(got) == sorted(set(rows), key=repr)
+
+
 def test_common_name_across_many_matches(spark):
     # made-up squad lists: one mononym appears in every match, several times per side
     attack = frame(spark, "attack_stats", [dict(player_name=n, team_name="T", match_no=m, goals=1, assists=0, xg=0)

@@ -65,7 +65,7 @@ def _above_first(plan: str, marker: str) -> str:
     return plan[:plan.index(marker)]
 
 
-@pytest.mark.parametrize("name", ["fact_player_match"])
+@pytest.mark.parametrize("name", ["fact_player_match", "one_sided_rows"])
 def test_player_rows_are_shuffled_once_for_copies_and_join(spark, small, name):
     s = Sources(spark, small)
     df = Star(s).fact_player_match if name == "fact_player_match" else jobs.one_sided_rows(spark, small)

@@ -72,3 +72,12 @@ def test_player_rows_are_shuffled_once_for_copies_and_join(spark, small, name):
     plan = _physical(df)
     assert plan.count("REPARTITION_BY_COL") == 2
     assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in _above_first(plan, "REPARTITION_BY_COL")
+
+
+def _joins(df, column: str) -> list[str]:
+    return [line for line in _physical(df).splitlines() if "Join" in line and column in line]
+
+
+def test_match_statistics_are_not_broadcast(spark, small):
+    joins = _joins(Star(Sources(spark, small)).fact_team_match, "__stat_team")
+    assert joins and all("SortMergeJoin" in line for line in joins), joins

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from touchline import queries as jobs
+from touchline.operators import cube
 from touchline.oracles import ORACLE_SQL
 from touchline.plans.star import Star
 from touchline.sources.readers import Sources
@@ -74,6 +75,12 @@ def test_player_rows_are_shuffled_once_for_copies_and_join(spark, small, name):
     assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in _above_first(plan, "REPARTITION_BY_COL")
 
 
+def test_dashboard_cube_never_shuffles_the_dealt_rows(spark, small):
+    plan = _physical(cube.dashboard_cube(Star(Sources(spark, small)).player_views))
+    dealt = _above_first(plan, "Generate explode")
+    assert "HashAggregate" in dealt and "Exchange" not in dealt
+
+
 def _joins(df, column: str) -> list[str]:
     return [line for line in _physical(df).splitlines() if "Join" in line and column in line]
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 from touchline import queries as jobs
-from touchline.operators import cube
+from touchline.operators import cube, quality
 from touchline.oracles import ORACLE_SQL
+from touchline.plans.publish import with_group
 from touchline.plans.star import Star
 from touchline.sources.readers import Sources
 
@@ -88,3 +89,12 @@ def _joins(df, column: str) -> list[str]:
 def test_match_statistics_are_not_broadcast(spark, small):
     joins = _joins(Star(Sources(spark, small)).fact_team_match, "__stat_team")
     assert joins and all("SortMergeJoin" in line for line in joins), joins
+
+
+def test_matches_are_not_broadcast(spark, small):
+    star = Star(Sources(spark, small))
+    joins = _joins(star.goals_patched, "__goal_match")
+    assert joins and all("SortMergeJoin" in line for line in joins), joins
+    assert "SortMergeJoin [match_no" in _physical(with_group("fact_goals", star.fact_goals, star.dim_matches))
+    counted = _physical(quality.anti_count(star.fact_team_match, "match_no", star.dim_matches, "match_no"))
+    assert "SortMergeJoin" in counted and "LeftAnti" in counted and "BroadcastHashJoin [match_no" not in counted

@@ -76,6 +76,13 @@ def test_player_rows_are_shuffled_once_for_copies_and_join(spark, small, name):
     assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in _above_first(plan, "REPARTITION_BY_COL")
 
 
+@pytest.mark.parametrize("name", ["fact_player_match", "one_sided_rows"])
+def test_player_rows_are_shuffled_without_their_name_key(spark, small, name):
+    df = Star(Sources(spark, small)).fact_player_match if name == "fact_player_match" else jobs.one_sided_rows(spark, small)
+    placed = [line for line in _physical(df).splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(placed) == 2 and all("translate(" in line for line in placed), placed
+
+
 def test_dashboard_cube_never_shuffles_the_dealt_rows(spark, small):
     plan = _physical(cube.dashboard_cube(Star(Sources(spark, small)).player_views))
     dealt = _above_first(plan, "Generate explode")

@@ -89,6 +89,10 @@ def test_dashboard_cube_never_shuffles_the_dealt_rows(spark, small):
     assert "HashAggregate" in dealt and "Exchange" not in dealt
 
 
+def test_dashboard_of_all_teams_reads_only_their_totals(spark, small):
+    assert "EqualTo(team,All)" in _physical(jobs.dashboard_refresh(spark, small))
+
+
 def _joins(df, column: str) -> list[str]:
     return [line for line in _physical(df).splitlines() if "Join" in line and column in line]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.operators import measures, model, quality
 from touchline.operators.confidence import possession_confidence, redrawn_rates
 from touchline.operators.resolution import nearest_players, resolution_report, unresolved_names
-from touchline.plans.deliveries import COMPARED, changed_rows, reload_changes
+from touchline.plans.deliveries import COMPARED, changed_rows, differing, reload_changes
 from touchline.sources.readers import Sources
 
 
@@ -34,6 +34,12 @@ def test_changes_between_deliveries(spark):
     assert (row.old.potm, row.new.potm) == ("Someone", None)
 
 
+def test_only_matches_that_differ_are_compared_by_row(spark):
+    rows = [(1, "Ana", False), (1, "Ana", True), (2, "Bo", False), (2, "Cy", True), (3, "Di", True), (None, "Ed", False)]
+    both = spark.createDataFrame(rows, "match_no long, player_name string, __new boolean")
+    assert {r[0] for r in differing(both, "match_no", ["match_no", "player_name"]).collect()} == {2, 3, None}
+
+
 @pytest.fixture(scope="module")
 def scorers(spark):
     """Made-up goals and reports; Ana Silva plays for A, Anna Sylva for B, and Cy for C in another match."""

@@ -2,8 +2,8 @@
 
 Comparing row by row would move both deliveries through the network whole.
 So the deliveries are compared in two steps: first by a checksum for each
-edition, which the scan adds up on the spot, then by row in those editions
-only whose checksums differ.
+match (for players: each edition), which the scan adds up on the spot, then by
+row in those only whose checksums differ.
 """
 
 from __future__ import annotations
@@ -31,17 +31,17 @@ def _row_hash(columns: list[str]) -> Column:
     return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
 
-def differing_editions(both: DataFrame, columns: list[str]) -> DataFrame:
-    """``__edition`` of every edition whose rows may differ between the deliveries in ``both``.
+def differing(both: DataFrame, by: str, columns: list[str]) -> DataFrame:
+    """``__suspect``: every value of ``by`` whose rows may differ between the deliveries in ``both``.
 
-    Rows of the new delivery add their hash to the edition's sum and those of
-    the old one take it away, so equal deliveries leave 0.  An edition that
-    only repeats a row more often is named too; the comparison by row clears it.
+    Rows of the new delivery add their hash to the sum and those of the old one
+    take it away, so equal deliveries leave 0.  A value that only repeats a row
+    more often is named too; the comparison by row clears it.
     """
     h, sign = _row_hash(columns), F.when(F.col("__new"), 1).otherwise(-1)
     halves = {"low": h.bitwiseAND(F.lit(0xFFFFFFFF)), "high": F.shiftrightunsigned(h, 32)}
-    sums = both.groupBy("__edition").agg(F.sum(sign).alias("rows"), *[F.sum(half * sign).alias(name) for name, half in halves.items()])
-    return sums.where("rows != 0 OR low != 0 OR high != 0").select("__edition")
+    sums = both.groupBy(by).agg(F.sum(sign).alias("rows"), *[F.sum(half * sign).alias(name) for name, half in halves.items()])
+    return sums.where("rows != 0 OR low != 0 OR high != 0").select(F.col(by).alias("__suspect"))
 
 
 def changed_rows(name: str, old: DataFrame, new: DataFrame, editions: DataFrame) -> DataFrame:
@@ -53,10 +53,11 @@ def changed_rows(name: str, old: DataFrame, new: DataFrame, editions: DataFrame)
     """
     columns = SOURCES[name].columns
     key = list(SOURCES[name].copies_by or columns)
-    both = _with_edition(old.select(*columns), editions).withColumn("__new", F.lit(False)).unionByName(
-        _with_edition(new.select(*columns), editions).withColumn("__new", F.lit(True)))
-    suspects = differing_editions(both, columns).withColumnRenamed("__edition", "__suspect")
-    rows = both.join(suspects, F.col("__edition").eqNullSafe(F.col("__suspect")), "left_semi")
+    both = old.select(*columns).withColumn("__new", F.lit(False)).unionByName(new.select(*columns).withColumn("__new", F.lit(True)))
+    by = "match_no" if "match_no" in columns else "edition_id"
+    # once written, the few that differ are known to be few, and the rows are picked where they are read
+    suspects = write_table(both.sparkSession, differing(both, by, columns), f"differing-{name}")
+    rows = _with_edition(both.join(suspects, F.col(by).eqNullSafe(F.col("__suspect")), "left_semi"), editions)
     row = F.struct(*columns)
     pairs = rows.groupBy(*[F.col(c).alias(f"__{c}") for c in key]).agg(
         F.any_value("__edition", True).alias("edition_id"),

@@ -6,6 +6,9 @@ from builders import frame, match
 from pyspark.sql import functions as F
 
 from touchline.operators import clean, measures, model, quality
+from touchline.plans.publish import edition_batch
+from touchline.plans.star import Star
+from touchline.sources.readers import Sources
 
 
 def _rows(df):
@@ -36,6 +39,18 @@ def test_copies_in_a_crowded_match_collapse_first(spark, monkeypatch):
     assert _rows(got) == sorted(set(rows), key=repr)
 
 
+def test_more_player_rows_make_more_parts_not_larger_ones(spark, small, monkeypatch):
+    sources = Sources(spark, small)
+    few = Star(sources).fact_player_match
+    rows = sources.raw("attack_stats").count() + sources.raw("defencestats").count()
+    assert edition_batch(sources, F.col("edition_id") < 0).rows("attack_stats") == sources.raw("attack_stats").count()
+    assert clean.player_parts(spark, rows) is None
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", rows // (2 * spark.sparkContext.defaultParallelism))
+    many = Star(sources).fact_player_match
+    assert many.rdd.getNumPartitions() == clean.player_parts(spark, rows) >= 2 * spark.sparkContext.defaultParallelism
+    assert _rows(many) == _rows(few)
+
+
 def test_common_name_across_many_matches(spark):
     # made-up squad lists: one mononym appears in every match, several times per side
     attack = frame(spark, "attack_stats", [dict(player_name=n, team_name="T", match_no=m, goals=1, assists=0, xg=0)

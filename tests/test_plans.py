@@ -83,6 +83,11 @@ def test_player_rows_are_shuffled_without_their_name_key(spark, small, name):
     assert len(placed) == 2 and all("translate(" in line for line in placed), placed
 
 
+def test_control_rows_are_shuffled_once(spark, small):
+    above = _above_first(_physical(jobs.reconcile_by_name(spark, small)), "REPARTITION_BY_COL")
+    assert "SortMergeJoin" in above and "ENSURE_REQUIREMENTS" not in above, above
+
+
 def test_dashboard_cube_never_shuffles_the_dealt_rows(spark, small):
     plan = _physical(cube.dashboard_cube(Star(Sources(spark, small)).player_views))
     dealt = _above_first(plan, "Generate explode")

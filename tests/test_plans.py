@@ -88,6 +88,10 @@ def test_control_rows_are_shuffled_once(spark, small):
     assert "SortMergeJoin" in above and "ENSURE_REQUIREMENTS" not in above, above
 
 
+def test_key_check_does_not_shuffle_players_to_remove_copies(spark, small):
+    assert "player_id" not in _physical(jobs.fk_report(spark, small))
+
+
 def test_dashboard_cube_never_shuffles_the_dealt_rows(spark, small):
     plan = _physical(cube.dashboard_cube(Star(Sources(spark, small)).player_views))
     dealt = _above_first(plan, "Generate explode")

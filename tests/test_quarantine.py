@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from builders import frame, match
 
+from touchline.operators import clean
+from touchline.operators.quarantine import RAW_REFERENCES, counted_by_match, route_rows
 from touchline.plans.intake import accepted_sources, quarantine_bad_rows
 from touchline.plans.star import Star
 from touchline.plans.storage import VersionedStore
@@ -66,3 +70,19 @@ def test_the_star_is_built_from_accepted_rows(spark, scratch):
     assert [(r.match_no, r.stadium) for r in star.dim_matches.collect()] == [(1, "Harbour Park")]
     assert {(r.team, r.opponent) for r in star.fact_team_match.collect()} == {("Élan", "Boro"), ("Boro", "Élan")}
     assert {r.goal_no for r in star.fact_goals.collect()} == {1, 3}
+
+
+def test_copies_are_counted_in_crowded_matches_and_without_a_match(spark, monkeypatch):
+    monkeypatch.setattr(clean, "CROWDED_MATCH", 3)
+    rows = [(1, "a"), (1, None)] * 3 + [(2, "a"), (2, "a"), (2, "b")] + [(None, "a")] * 4 + [(None, "b")]
+    counted = counted_by_match(spark.createDataFrame(rows, "match_no long, team string"), "match_no").collect()
+    assert len(counted) == len(set(rows)) and {(r.match_no, r.team): r["__copies"] for r in counted} == Counter(rows)
+
+
+def test_the_look_up_of_the_match_moves_no_row_again(spark):
+    raw = delivery(spark).raw
+    many, few = raw("fixtures").hint("merge"), raw("teams").hint("broadcast")
+    routed = route_rows(raw("match_stats"), RAW_REFERENCES["match_stats"], many, few, raw("venues"), raw("players"))
+    plan = routed._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("REPARTITION_BY_COL")]
+    assert "SortMergeJoin" in above and "ENSURE_REQUIREMENTS" not in above, above

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import sqltext
 from touchline.functions.text import name_key
+from touchline.operators import clean
 
 ACCEPTED = "accepted"
 REPEAT = "repeat"
@@ -55,18 +56,32 @@ def with_match(df: DataFrame, out: str, parents: DataFrame, keys: Mapping[str, C
     return joined.drop("__found", *[f"__key_{k}" for k in keys])
 
 
+def counted_by_match(df: DataFrame, match: str) -> DataFrame:
+    """The distinct rows of ``df`` with ``__copies``, placed by ``match`` so that a look-up of the match moves none of them again.
+
+    Rows go straight to their place and are counted there.  Only in a match with
+    very many rows are they counted before the shuffle as well, so that a row
+    sent millions of times never lands whole in one task.
+    """
+    crowded = df.groupBy(F.col(match).alias("__crowded")).agg(F.count("*").alias("n")).where(F.col("n") > clean.CROWDED_MATCH)
+    here, crowded = F.col(match).eqNullSafe(F.col("__crowded")), F.broadcast(crowded.select("__crowded"))
+    thinned = df.join(crowded, here, "left_semi").groupBy(*df.columns).agg(F.count("*").alias("__rows"))
+    placed = df.join(crowded, here, "left_anti").withColumn("__rows", F.lit(1).cast("long")).unionByName(thinned).repartition(match)
+    return placed.groupBy(*df.columns).agg(F.sum("__rows").alias("__copies"))
+
+
 def route_rows(df: DataFrame, refs: References, fixtures: DataFrame, teams: DataFrame, venues: DataFrame, players: DataFrame) -> DataFrame:
     """The distinct rows of ``df`` with their ``status`` and ``rows``, how many rows that stands for.
 
     Of exact copies one is judged by the other rules and the rest are
     ``repeat``; they stay one row with a number, so a row sent a million
-    times is collapsed before any shuffle.  Then, in this order:
+    times never crosses a shuffle so often.  Then, in this order:
     ``unknown_match``, ``unknown_team`` (by name key), ``unknown_stadium``
     (ignoring case), ``unknown_player`` (no player of the match's edition has
     the name key, or it is blank), else ``accepted``.
     """
     columns = df.columns
-    out = df.groupBy(*columns).agg(F.count("*").alias("__copies"))
+    out = counted_by_match(df, refs.match) if refs.match else df.groupBy(*columns).agg(F.count("*").alias("__copies"))
     status = F
     if refs.match:
         editions = fixtures.select(F.col("match_no").alias("match"), F.col("edition_id").alias("__edition"))
